@@ -75,8 +75,12 @@ def ratio_half_up(num: Column, den: Column, places: int) -> Column:
 
 
 def round_half_up(c: Column, places: int) -> Column:
-    """Round half away from zero to ``places`` on the value's decimal form."""
-    return F.round(c.cast(T.DecimalType(38, 12)), places).cast(T.DoubleType())
+    """Round a double half away from zero to ``places``.
+
+    Spark rounds a double on its shortest decimal text (1.005 → 1.01), which
+    is the value a reader sees, not its binary neighbour.
+    """
+    return F.round(c.cast(T.DoubleType()), places)
 
 
 def plain_number(c: Column) -> Column:

@@ -2,20 +2,46 @@
 
 ``root`` holds one ``<table>.parquet`` per table. Parameters that a real run
 would pass (periods, ``as_of``) default to values derived from the tables
-themselves, so every query works on whatever data the folder holds.
+themselves, so every query works on whatever data the folder holds. Queries
+that write go to the bonus store named by the session (see ``store_root``).
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierpay.functions.text import epoch_millis, iso_instant
+from tierpay.operators import advisor as _advisor
+from tierpay.operators import audits as _audits
 from tierpay.operators import bonus as _bonus
 from tierpay.operators import company as _company
+from tierpay.operators import graph as _graph
 from tierpay.operators import individual as _individual
+from tierpay.operators import reports as _reports
+from tierpay.operators import stats as _stats
+from tierpay.plans import ingest as _ingest
+from tierpay.plans import jobs as _jobs
+from tierpay.session import checkpoint_root
+from tierpay.sources import payloads as _payloads
 from tierpay.sources.tables import tables
+from tierpay.streaming import bookings as _bookings
+from tierpay.streaming import time_entries as _time_entries
+
+STORE_SETTING = "spark.tierpay.store"
+
+
+# ---------------------------------------------------------------- parameters
+
+
+def store_root(spark: SparkSession, root: str) -> str:
+    """Store for results computed from ``root``: the ``spark.tierpay.store`` setting,
+    else a folder under the session's checkpoint directory, one per input root."""
+    base = spark.conf.get(STORE_SETTING, None) or f"{checkpoint_root(spark).rstrip('/')}/tierpay-store"
+    return f"{base.rstrip('/')}/{hashlib.sha1(root.encode()).hexdigest()[:12]}"
 
 
 def default_as_of(spark: SparkSession, root: str) -> _dt.datetime:
@@ -29,6 +55,19 @@ def default_as_of(spark: SparkSession, root: str) -> _dt.datetime:
     return _dt.datetime(d.year, d.month, d.day, tzinfo=_dt.timezone.utc) + _dt.timedelta(days=1)
 
 
+def latest_active_period(spark: SparkSession, root: str) -> tuple[int, int]:
+    t = tables(spark, root).time_master
+    row = _company.active_periods(t).orderBy(F.col("year").desc(), F.col("quarter").desc()).first()
+    return (int(row["year"]), int(row["quarter"])) if row else (1970, 1)
+
+
+def _results(spark: SparkSession, root: str) -> DataFrame:
+    return quarterly_bonuses(spark, root)
+
+
+# ---------------------------------------------------------------- bonus
+
+
 def quarterly_bonuses(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Bonus results of every eligible consultant in every active period."""
     t = tables(spark, root)
@@ -39,6 +78,23 @@ def quarterly_bonuses(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     )
 
 
+def bonus_with_period_targets(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """What-if: company bonuses and totals with each period's own targets from ``time_master``."""
+    t = tables(spark, root)
+    as_of = default_as_of(spark, root) if as_of is None else as_of
+    spine = t.time_master.where(F.coalesce("active", F.lit(False))).select(
+        "year", "quarter", "company_booking_target", "recurring_target_pct")
+    r = _bonus.quarterly_bonuses(
+        t.consultant_master, t.deals_report, t.consultant_report, t.consultant_projects_master,
+        t.customer_satisfaction, spine, as_of=as_of, period_targets=True,
+    )
+    target = _company.company_metrics(spine, t.deals_report, t.customer_satisfaction, period_targets=True) \
+        .select("year", "quarter", "company_target")
+    return r.join(F.broadcast(target), ["year", "quarter"]).select(
+        "consultant_id", "plan_type", "year", "quarter", "company_target", "company_target_achievement_pct",
+        "company_booking_bonus", "recurring_business_bonus", "total_bonus")
+
+
 def company_metrics_by_period(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     return _company.company_metrics_by_period(t.time_master, t.deals_report, t.customer_satisfaction)
@@ -59,3 +115,321 @@ def timeline_adherence(spark: SparkSession, root: str) -> DataFrame:
 
 def eligible_consultants(spark: SparkSession, root: str) -> DataFrame:
     return _individual.eligible_consultants(tables(spark, root).consultant_master)
+
+
+def run_bonus_period(spark: SparkSession, root: str, year=None, quarter=None, as_of=None) -> DataFrame:
+    """Recompute one period (default: the latest active one) into the store; read it back."""
+    if year is None or quarter is None:
+        year, quarter = latest_active_period(spark, root)
+    as_of = default_as_of(spark, root) if as_of is None else as_of
+    return _jobs.run_bonus_period(spark, root, store_root(spark, root), year, quarter, as_of)
+
+
+def rebuild_bonus_history(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Recompute and store every active period in one job; read the stored rows back."""
+    as_of = default_as_of(spark, root) if as_of is None else as_of
+    return _jobs.rebuild_bonus_history(spark, root, store_root(spark, root), as_of)
+
+
+# ---------------------------------------------------------------- advisor
+
+
+def latest_bonus(spark: SparkSession, root: str, ids=None, quarter=None, year=None) -> DataFrame:
+    return _advisor.latest_bonus(_results(spark, root), ids, quarter, year)
+
+
+def bonus_breakdown(spark: SparkSession, root: str, ids=None, quarter=None, year=None) -> DataFrame:
+    return _advisor.bonus_breakdown(_results(spark, root), ids, quarter, year)
+
+
+def improvement_recommendations(spark: SparkSession, root: str, ids=None, plan_type=None) -> DataFrame:
+    return _advisor.improvement_recommendations(_results(spark, root), ids, plan_type)
+
+
+def plan_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    return _advisor.plan_dashboard(_results(spark, root))
+
+
+def compare_to_plan(spark: SparkSession, root: str) -> DataFrame:
+    return _advisor.compare_to_plan(_results(spark, root))
+
+
+def bonus_history_trend(spark: SparkSession, root: str) -> DataFrame:
+    return _advisor.bonus_history_trend(_results(spark, root))
+
+
+def payout_cost_by_period(spark: SparkSession, root: str) -> DataFrame:
+    return _advisor.payout_cost_by_period(_results(spark, root))
+
+
+def next_tier_gap(spark: SparkSession, root: str) -> DataFrame:
+    return _advisor.next_tier_gap(_results(spark, root))
+
+
+def payout_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return _advisor.payout_forecast(_results(spark, root))
+
+
+def payout_report(spark: SparkSession, root: str) -> DataFrame:
+    return _reports.payout_report(_results(spark, root))
+
+
+# ---------------------------------------------------------------- reports
+
+
+def consultant_roster(spark: SparkSession, root: str) -> DataFrame:
+    return _reports.consultant_roster(tables(spark, root).consultant_master)
+
+
+def consultant_status(spark: SparkSession, root: str) -> DataFrame:
+    return _reports.consultant_status(tables(spark, root).consultant_master)
+
+
+def tcv_by_consultant(spark: SparkSession, root: str) -> DataFrame:
+    return _reports.tcv_by_consultant(tables(spark, root).deals_report)
+
+
+def hours_by_consultant(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    return _reports.hours_by_consultant(t.consultant_report, t.consultant_master)
+
+
+def hours_detail(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    return _reports.hours_detail(t.consultant_report, t.consultant_master)
+
+
+def project_hours_vs_sow(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    return _reports.project_hours_vs_sow(t.consultant_projects_master, t.consultant_report)
+
+
+def sow_status(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    return _reports.sow_status(t.consultant_projects_master, t.consultant_master, t.consultant_report)
+
+
+def booking_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return _company.booking_reconciliation(tables(spark, root).deals_report)
+
+
+def satisfaction_listing(spark: SparkSession, root: str) -> DataFrame:
+    return _reports.satisfaction_listing(tables(spark, root).customer_satisfaction)
+
+
+def tcv_detail(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    return _reports.tcv_detail(t.deals_report, t.consultant_master)
+
+
+def company_booking_summary(spark: SparkSession, root: str) -> DataFrame:
+    return _company.company_booking_summary(tables(spark, root).deals_report)
+
+
+def deal_participants(spark: SparkSession, root: str) -> DataFrame:
+    return _reports.deal_participants(tables(spark, root).deals_report)
+
+
+def executive_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    return _reports.executive_summary(t.consultant_master, t.deals_report, t.consultant_report, t.time_master)
+
+
+BONUS_STORE_INPUTS = ["deals_report", "consultant_master", "consultant_report",
+                      "consultant_projects_master", "customer_satisfaction", "time_master"]
+
+
+def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    return _reports.table_row_counts({name: getattr(t, name) for name in BONUS_STORE_INPUTS})
+
+
+# ---------------------------------------------------------------- audits and statistics
+
+
+def unassigned_hours(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    return _audits.unassigned_hours(t.consultant_report, t.consultant_projects_master)
+
+
+def unknown_id_share(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    return _audits.unknown_id_share(t.consultant_report, t.deals_report, t.customer_satisfaction)
+
+
+def orphan_consultant_ids(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    return _audits.orphan_consultant_ids(t.consultant_master, t.deals_report, t.consultant_report,
+                                         t.consultant_projects_master)
+
+
+def duplicate_time_entries(spark: SparkSession, root: str) -> DataFrame:
+    return _audits.duplicate_time_entries(tables(spark, root).consultant_report)
+
+
+def duplicate_assignments(spark: SparkSession, root: str) -> DataFrame:
+    return _audits.duplicate_assignments(tables(spark, root).consultant_projects_master)
+
+
+def deal_amount_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return _audits.deal_amount_conflicts(tables(spark, root).deals_report)
+
+
+def master_plan_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return _audits.master_plan_conflicts(tables(spark, root).consultant_master)
+
+
+def inactive_eligible_consultants(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    return _audits.inactive_eligible_consultants(t.consultant_master, t.deals_report, t.consultant_report,
+                                                 t.time_master)
+
+
+def missing_timesheet_weeks(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    return _audits.missing_timesheet_weeks(spark, t.consultant_master, t.consultant_report, t.time_master)
+
+
+def projects_at_risk(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t = tables(spark, root)
+    as_of = (default_as_of(spark, root) - _dt.timedelta(days=1)).date() if as_of is None else as_of
+    return _audits.projects_at_risk(t.consultant_projects_master, t.consultant_report, as_of)
+
+
+def weekly_timesheet_completeness(spark: SparkSession, root: str) -> DataFrame:
+    return _audits.weekly_timesheet_completeness(tables(spark, root).consultant_report)
+
+
+def project_hours_by_period(spark: SparkSession, root: str) -> DataFrame:
+    return _audits.project_hours_by_period(tables(spark, root).consultant_report)
+
+
+def project_satisfaction(spark: SparkSession, root: str) -> DataFrame:
+    return _stats.project_satisfaction(tables(spark, root).customer_satisfaction)
+
+
+def client_satisfaction_trend(spark: SparkSession, root: str) -> DataFrame:
+    return _stats.client_satisfaction_trend(tables(spark, root).customer_satisfaction)
+
+
+def survey_rating_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return _stats.survey_rating_distribution(tables(spark, root).customer_satisfaction)
+
+
+def top_clients_by_booking(spark: SparkSession, root: str) -> DataFrame:
+    return _stats.top_clients_by_booking(tables(spark, root).deals_report)
+
+
+def top_sellers_per_period(spark: SparkSession, root: str) -> DataFrame:
+    return _stats.top_sellers_per_period(tables(spark, root).deals_report)
+
+
+def hours_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    return _stats.hours_quantiles_approx(tables(spark, root).consultant_report)
+
+
+def distinct_deals_approx(spark: SparkSession, root: str) -> DataFrame:
+    return _stats.distinct_deals_approx(tables(spark, root).deals_report)
+
+
+def channel_bookings(spark: SparkSession, root: str) -> DataFrame:
+    return _company.channel_bookings(tables(spark, root).deals_report)
+
+
+def booking_definition_drift(spark: SparkSession, root: str) -> DataFrame:
+    return _company.booking_definition_drift(tables(spark, root).deals_report)
+
+
+def collaboration_groups(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_root(spark)
+    return _graph.collaboration_groups(tables(spark, root).deals_report)
+
+
+# ---------------------------------------------------------------- landed payloads
+
+
+def deal_records(spark: SparkSession, root: str) -> DataFrame:
+    return _payloads.deal_records(tables(spark, root).deal_pages)
+
+
+def time_entry_records(spark: SparkSession, root: str) -> DataFrame:
+    return _payloads.time_entry_records(tables(spark, root).time_entry_pages)
+
+
+def survey_question_map(spark: SparkSession, root: str) -> DataFrame:
+    return _payloads.survey_question_map(tables(spark, root).survey_forms)
+
+
+def survey_answer_records(spark: SparkSession, root: str) -> DataFrame:
+    return _payloads.survey_answer_records(tables(spark, root).survey_responses)
+
+
+def ingestion_rejects(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    return _ingest.ingestion_rejects(t.deal_pages, t.time_entry_pages, t.survey_responses, t.survey_forms)
+
+
+def late_time_entries(spark: SparkSession, root: str, max_lag_days: int = 7) -> DataFrame:
+    """Entries first landed more than ``max_lag_days`` after they started."""
+    e = _payloads.time_entry_records(tables(spark, root).time_entry_pages)
+    start = F.col("start_ms").try_cast("long")
+    e = e.withColumn("start_int", F.when(F.col("start_ms").rlike(r"^[+-]?[0-9]+$"), start))
+    first = e.groupBy("entry_id").agg(F.min_by(
+        F.struct("fetched_at", "start_int", "email"),
+        F.struct("fetched_at", F.col("start_int").isNull(), "start_int")).alias("f"))
+    f = first.select("entry_id", F.col("f.email").alias("email"), F.col("f.fetched_at").alias("first_fetched_at"),
+                     F.col("f.start_int").alias("start_int")).where(F.col("start_int").isNotNull())
+    lag_us = F.unix_micros("first_fetched_at") - F.col("start_int") * F.lit(1000)
+    return f.where(lag_us > F.lit(max_lag_days * 86_400_000_000)).select(
+        "entry_id", "email", F.timestamp_millis("start_int").alias("start_time"), "first_fetched_at",
+        F.floor(lag_us / F.lit(86_400_000_000)).cast("long").alias("lag_days"))
+
+
+def periods_to_recompute(spark: SparkSession, root: str, since=None) -> DataFrame:
+    """Periods whose landed records arrived after ``since`` (default: the last bonus run)."""
+    t = tables(spark, root)
+    since = default_as_of(spark, root) if since is None else since
+    after = F.col("fetched_at") > F.lit(since)
+    te = _payloads.time_entry_records(t.time_entry_pages).where(after) \
+        .select(epoch_millis(F.col("start_ms")).alias("ts"), F.lit("time_entry").alias("source"))
+    de = _payloads.deal_records(t.deal_pages).where(after & (F.col("dealstage") == "closedwon")) \
+        .select(iso_instant(F.col("closedate")).alias("ts"), F.lit("deal").alias("source"))
+    su = _payloads.survey_response_records(t.survey_responses).where(after) \
+        .select(iso_instant(F.col("submitted")).alias("ts"), F.lit("survey").alias("source"))
+    allr = te.unionByName(de).unionByName(su).where(F.col("ts").isNotNull())
+    day = _ingest.utc_date_of_instant(F.col("ts"))
+    return allr.select(F.year(day).cast("long").alias("year"), F.quarter(day).cast("long").alias("quarter"),
+                       "source").groupBy("year", "quarter", "source").agg(F.count(F.lit(1)).alias("records"))
+
+
+def overlapping_time_entries(spark: SparkSession, root: str) -> DataFrame:
+    from tierpay.operators.overlaps import overlapping_entries
+    return overlapping_entries(_payloads.time_entry_records(tables(spark, root).time_entry_pages))
+
+
+def sync_surveys(spark: SparkSession, root: str) -> DataFrame:
+    """Reload all survey responses into the store's ``customer_satisfaction``."""
+    return _jobs.sync_surveys(spark, root, store_root(spark, root))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream_paths(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    dst = store_root(spark, root)
+    return dst, f"{dst}/_checkpoints/{name}"
+
+
+def weekly_hours_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Run the weekly-hours stream over the landed fetches until caught up; read its table."""
+    dst, cp = _stream_paths(spark, root, "weekly_hours")
+    _time_entries.weekly_hours_stream(spark, root, tables(spark, root).lookup_rules, dst, cp,
+                                      pattern="time_entry_pages.parquet")
+    return _time_entries.read_weekly_hours(spark, dst)
+
+
+def bookings_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Run the bookings stream over the landed deal pages until caught up; read its table."""
+    dst, cp = _stream_paths(spark, root, "bookings")
+    _bookings.bookings_stream(spark, root, dst, cp, pattern="deal_pages.parquet")
+    return _bookings.read_bookings(spark, dst)
