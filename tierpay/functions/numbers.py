@@ -44,6 +44,15 @@ def sum_hours(c: Column) -> Column:
     return F.round(F.sum(hours(c)), 6)
 
 
+def times_count(h: Column, n: Column) -> Column:
+    """Exact ``h × n`` for an hours sum and a row count, keeping 12 decimal places.
+
+    Without narrowing, a 36-digit sum times a 20-digit count overflows
+    Spark's 38-digit limit and the product silently loses scale.
+    """
+    return h.cast(T.DecimalType(26, 12)) * n.cast(T.DecimalType(10, 0))
+
+
 def as_double(c: Column) -> Column:
     return c.cast(T.DoubleType())
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierpay.functions.numbers import as_double, hours, money, sum_hours, sum_money
+from tierpay.functions.numbers import as_double, hours, money, sum_hours, sum_money, times_count
 
 PERIOD = ["year", "quarter"]
 CONSULTANT_PERIOD = ["consultant_id", "year", "quarter"]
@@ -59,7 +59,7 @@ def project_utilization_exact(report: DataFrame, projects: DataFrame) -> DataFra
     n = assignment_multiplicity(projects)
     j = per_project.join(n, ["project_id", "consultant_id"], "left")
     return j.groupBy(*CONSULTANT_PERIOD).agg(
-        F.round(F.sum(F.col("h") * F.col("n")), 6).alias("project_hours"),
+        F.round(F.sum(times_count(F.col("h"), F.col("n"))), 6).alias("project_hours"),
         F.round(F.sum("h"), 6).alias("total_quarter_hours"),
         F.max(F.col("n").isNotNull()).alias("matched"),
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierpay.functions.numbers import (
-    as_double, dec, hours, money, plain_number, ratio_half_up, round_half_up, sum_hours, sum_money,
+    as_double, dec, hours, money, plain_number, ratio_half_up, round_half_up, sum_hours, sum_money, times_count,
 )
 from tierpay.operators.individual import eligible_consultants
 from tierpay.rules import DELIVERY, HYBRID, SALES
@@ -61,7 +61,7 @@ def _hours_by_consultant(report: DataFrame, master: DataFrame, with_weeks: bool)
     m = F.col("m")
     g = j.groupBy(*IDENTITY, *PERIOD).agg(
         F.sum(F.col("rows") * m).alias("weeks_reported"),
-        F.sum(F.col("h") * m).alias("h"),
+        F.sum(times_count(F.col("h"), m)).alias("h"),
         F.sum(F.col("hn") * m).alias("hn"),
         *([F.min("first_week").alias("first_week"), F.max("last_week").alias("last_week")] if with_weeks else []),
     )
@@ -106,7 +106,7 @@ def project_hours_vs_sow(projects: DataFrame, report: DataFrame) -> DataFrame:
     """
     groups = projects.groupBy(*ASSIGNMENT_GROUP).agg(F.count(F.lit(1)).alias("k"))
     j = groups.join(pair_hours(report), ["project_id", "consultant_id"], "left")
-    logged = as_double(F.round(F.col("pair_h") * F.col("k"), 6))
+    logged = as_double(F.round(times_count(F.col("pair_h"), F.col("k")), 6))
     return j.select(
         *ASSIGNMENT_GROUP,
         logged.alias("hours_logged"),
@@ -120,7 +120,7 @@ def sow_status(projects: DataFrame, master: DataFrame, report: DataFrame) -> Dat
     groups = projects.groupBy(*group).agg(F.count(F.lit(1)).alias("k"))
     names = master.groupBy("consultant_id", "consultant_name").agg(F.count(F.lit(1)).alias("m"))
     j = groups.join(names, "consultant_id").join(pair_hours(report), ["project_id", "consultant_id"], "left")
-    logged_dec = F.coalesce(F.round(F.col("pair_h") * F.col("k") * F.col("m"), 6), dec(0))
+    logged_dec = F.coalesce(F.round(times_count(F.col("pair_h"), F.col("k") * F.col("m")), 6), dec(0))
     sow = F.col("assigned_sow_hours")
     over = logged_dec > sow.cast("decimal(38,12)")
     excess = as_double(logged_dec - sow.cast("decimal(38,12)"))
