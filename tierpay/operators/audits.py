@@ -83,7 +83,10 @@ def orphan_consultant_ids(master: DataFrame, deals: DataFrame, report: DataFrame
 def duplicate_time_entries(report: DataFrame) -> DataFrame:
     """Report ids stored more than once, how many versions exist and the hours double counting adds."""
     cols = report.columns
-    g = report.groupBy("report_id").agg(
+    # Most ids occur once: find the repeated ones with a cheap count, then build
+    # the per-id value sets only for those rows.
+    repeated = report.groupBy("report_id").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1)
+    g = report.join(repeated.select("report_id"), "report_id", "left_semi").groupBy("report_id").agg(
         F.count(F.lit(1)).alias("copies"),
         distinct_values(*cols).alias("versions"),
         distinct_values("logged_hours").alias("hour_values"),
