@@ -53,6 +53,27 @@ def times_count(h: Column, n: Column) -> Column:
     return h.cast(T.DecimalType(26, 12)) * n.cast(T.DecimalType(10, 0))
 
 
+def exceeds_share(part: Column, whole: Column, share, strict: bool = False) -> Column:
+    """``part / whole >= share`` (``>`` when strict), tested without division or rounding.
+
+    ``share`` is a number (used as the exact fraction ``n / d``) or a column
+    (taken at 12 decimal places). A zero or NULL ``whole`` gives false;
+    a negative ``whole`` flips the comparison.
+    """
+    if isinstance(share, Column):
+        n = (share.cast(T.DecimalType(38, 12)) * F.lit(10 ** 12)).cast(T.DecimalType(26, 0))
+        d = F.lit(10 ** 12).cast(T.DecimalType(13, 0))
+    else:
+        num, den = Decimal(str(share)).as_integer_ratio()
+        n = F.lit(num).cast(T.DecimalType(20, 0))
+        d = F.lit(den).cast(T.DecimalType(20, 0))
+    lhs, rhs = part * d, whole * n
+
+    def cmp(a, b):
+        return a > b if strict else a >= b
+    return F.coalesce(F.when(whole > 0, cmp(lhs, rhs)).when(whole < 0, cmp(rhs, lhs)), F.lit(False))
+
+
 def as_double(c: Column) -> Column:
     return c.cast(T.DoubleType())
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierpay.functions.numbers import as_double, dec, ratio_half_up
+from tierpay.functions.numbers import as_double, dec, exceeds_share, ratio_half_up
 from tierpay.operators.company import PERIOD, company_metrics
 from tierpay.operators.individual import (
     eligible_consultants, individual_tcv_exact, project_utilization_exact, timeline_counts,
@@ -71,11 +71,7 @@ def bonus_components(base: DataFrame, rules: BonusRules) -> DataFrame:
         .when(is_delivery, rules.utilization[DELIVERY].value(ph))
         .otherwise(F.lit(0.0))
     )
-    efficient = F.coalesce(
-        F.when(th > 0, ph >= dec(rules.efficiency_share) * th)
-        .when(th < 0, ph <= dec(rules.efficiency_share) * th),
-        F.lit(False),
-    )
+    efficient = exceeds_share(ph, th, rules.efficiency_share)
     efficiency = (
         F.when(is_hybrid & efficient, F.lit(rules.efficiency_bonus[HYBRID]))
         .when(is_delivery & efficient, F.lit(rules.efficiency_bonus[DELIVERY]))
@@ -86,7 +82,7 @@ def bonus_components(base: DataFrame, rules: BonusRules) -> DataFrame:
     timeline_pct = F.when(done > 0, on_time / done * F.lit(100.0)).otherwise(F.lit(0.0))
 
     def on_time_at_least(pct) -> Column:
-        return (done > 0) & (on_time * F.lit(100) >= dec(pct) * done)
+        return exceeds_share(on_time * F.lit(100), done, pct)
 
     timeline = (
         F.when(is_hybrid & on_time_at_least(rules.timeline_pct[HYBRID]), F.lit(rules.timeline_bonus[HYBRID]))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierpay.functions.numbers import as_double, dec, money, ratio_half_up, sum_money
+from tierpay.functions.numbers import as_double, dec, exceeds_share, money, ratio_half_up, sum_money
 from tierpay.rules import DEFAULT_RULES, BonusRules
 
 PERIOD = ["year", "quarter"]
@@ -36,11 +36,7 @@ def recurring_amount(flag: Column, amount: Column) -> Column:
 
 def share_at_least(part: Column, whole: Column, share) -> Column:
     """``part / whole >= share`` without dividing; false when whole is 0 or NULL."""
-    s = share if isinstance(share, Column) else dec(share)
-    return F.coalesce(
-        F.when(whole > 0, part >= s * whole).when(whole < 0, part <= s * whole),
-        F.lit(False),
-    )
+    return exceeds_share(part, whole, share)
 
 
 def booking_by_period(deals: DataFrame, key=BONUS_DEAL_KEY) -> DataFrame:
@@ -63,10 +59,7 @@ def satisfaction_by_period(surveys: DataFrame) -> DataFrame:
 
 def satisfaction_achieved(stars_sum: Column, stars_n: Column, rules: BonusRules) -> Column:
     """Mean stars strictly above the threshold, tested as ``sum > threshold * n``."""
-    return F.coalesce(
-        (stars_n > 0) & (stars_sum.cast("decimal(38,0)") > dec(rules.satisfaction_threshold) * stars_n),
-        F.lit(False),
-    )
+    return exceeds_share(stars_sum, stars_n, rules.satisfaction_threshold, strict=True)
 
 
 def booking_bonus(booking: Column, target: Column, rules: BonusRules) -> Column:
@@ -102,7 +95,7 @@ def company_metrics(periods: DataFrame, deals: DataFrame, surveys: DataFrame,
         share = F.col("recurring_target_pct").cast("decimal(38,12)")
     else:
         target = dec(rules.company_target)
-        share = dec(rules.recurring_share)
+        share = rules.recurring_share
     b, r = F.col("booking"), F.col("recurring")
     return m.select(
         *PERIOD,
