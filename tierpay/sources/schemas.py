@@ -128,7 +128,7 @@ PAYLOADS = {
     "lookup_rules": LOOKUP_RULES,
 }
 
-ALL_SCHEMAS = {**TYPED_TABLES, **PAYLOADS}
+ALL_SCHEMAS = {**TYPED_TABLES, **PAYLOADS, "ingestion_rejects": REJECTS}
 
 # Tables partitioned by period when this library writes them.
 PERIOD_PARTITIONED = {
