@@ -12,35 +12,8 @@ from tierpay.sources import store
 from tierpay.sources.schemas import ALL_SCHEMAS
 from tierpay.sources.tables import read_table
 from tierpay.streaming import bookings, time_entries
-
-WEEKLY_SQL = """
-WITH e AS (SELECT x.id AS id, x.time AS t, x.start AS s, x.user.email AS email, fetched_at
-           FROM (SELECT unnest(data) AS x, fetched_at FROM time_entry_pages)),
-  first AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at,
-              COALESCE(TRY_CAST(CASE WHEN regexp_full_match(t, '[+-]?[0-9]+') THEN t END AS BIGINT), -1)) AS rn
-            FROM e WHERE id IS NOT NULL) WHERE rn = 1),
-  ok AS (SELECT * FROM first WHERE regexp_full_match(t, '[+-]?[0-9]+') AND CAST(t AS BIGINT) >= 0
-           AND regexp_full_match(s, '[+-]?[0-9]+')),
-  m AS (SELECT COALESCE(r.value, 'UNKNOWN') AS consultant_id,
-          CAST(to_timestamp(CAST(s AS BIGINT) / 1000) AT TIME ZONE 'UTC' AS DATE) AS d, CAST(t AS BIGINT) AS t
-        FROM ok LEFT JOIN (SELECT key, min(value) AS value FROM lookup_rules WHERE rule_set = 'email' GROUP BY key) r
-          ON r.key = ok.email)
-SELECT consultant_id, CAST(d - (isodow(d) - 1) * INTERVAL 1 DAY AS DATE) AS week_start_date, COUNT(*) AS entries,
-  SUM(t) / 3600000.0 AS hours FROM m GROUP BY ALL
-"""
-
-BOOKINGS_SQL = """
-WITH r AS (SELECT x.id AS id, x.properties AS p, fetched_at FROM (SELECT unnest(results) AS x, fetched_at FROM deal_pages)),
-  latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) AS rn FROM r
-             WHERE id IS NOT NULL) WHERE rn = 1),
-  ok AS (SELECT *, TRY_CAST(p.closedate AS TIMESTAMPTZ) AS ts FROM latest WHERE p.dealstage = 'closedwon'
-           AND regexp_full_match(p.closedate, '[0-9]{4}-[0-9]{2}-[0-9]{2}T.*(Z|[+-][0-9]{2}:?[0-9]{2})')
-           AND (p.amount IS NULL OR p.amount = '' OR regexp_full_match(p.amount, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')))
-SELECT year(ts AT TIME ZONE 'UTC') AS year, quarter(ts AT TIME ZONE 'UTC') AS quarter, COUNT(*) AS deals,
-  CAST(SUM(COALESCE(CAST(NULLIF(p.amount, '') AS DECIMAL(30,6)), 0)) AS DOUBLE) AS booking
-FROM ok GROUP BY ALL
-"""
-
+from tierpay.streaming.streams_sql import BOOKINGS_STREAM_SQL as BOOKINGS_SQL
+from tierpay.streaming.streams_sql import WEEKLY_HOURS_STREAM_SQL as WEEKLY_SQL
 
 def land(spark, src_root, name, folder, parts):
     """Split a landed table into ``parts`` files by fetch time, as a landing folder would hold them."""

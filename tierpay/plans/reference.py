@@ -17,6 +17,8 @@ SQL_MODULES = [
     "tierpay.operators.audits_sql",
     "tierpay.operators.stats_sql",
     "tierpay.sources.payloads_sql",
+    "tierpay.streaming.streams_sql",
+    "tierpay.plans.ingest_sql",
 ]
 
 
