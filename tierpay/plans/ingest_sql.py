@@ -48,3 +48,65 @@ WITH e AS (SELECT x.id AS id, x.user.email AS email, fetched_at,
 SELECT a.email, a.id AS entry_a, b.id AS entry_b, least(a.s + a.t, b.s + b.t) - greatest(a.s, b.s) AS overlap_ms
 FROM k a JOIN k b ON a.email = b.email AND a.id < b.id AND a.s < b.s + b.t AND b.s < a.s + a.t
 """
+
+_NUM = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'"
+
+_SURVEY_VALUES = """
+  qs AS (SELECT form_id, pos - 1 AS position, item.questionItem.question.questionId AS qid, lower(item.title) AS title
+         FROM (SELECT form_id, unnest(items) AS item, unnest(generate_series(1, len(items))) AS pos FROM survey_forms)
+         WHERE item.questionItem IS NOT NULL),
+  pick AS (SELECT f.form_id,
+             (SELECT arg_min(qid, position) FROM qs WHERE qs.form_id = f.form_id
+                AND contains(title, lower('Nombre del Proyecto'))) AS q_project,
+             (SELECT arg_min(qid, position) FROM qs WHERE qs.form_id = f.form_id
+                AND contains(title, lower('Cliente'))) AS q_client,
+             (SELECT arg_min(qid, position) FROM qs WHERE qs.form_id = f.form_id
+                AND contains(title, lower('Calificación General'))) AS q_stars
+           FROM survey_forms f),
+  resp AS (SELECT form_id, fetched_at, r.responseId AS response_id, r.lastSubmittedTime AS submitted,
+             r.answers AS answers FROM (SELECT form_id, fetched_at, unnest(responses) AS r FROM survey_responses)),
+  vals AS (SELECT resp.*,
+             COALESCE(answers[q_project].textAnswers.answers[1].value, answers[q_project].scaleAnswer.answer,
+                      answers[q_project].choiceAnswers.answers[1].value, '') AS project_name,
+             COALESCE(answers[q_client].textAnswers.answers[1].value, answers[q_client].scaleAnswer.answer,
+                      answers[q_client].choiceAnswers.answers[1].value, '') AS client_name,
+             COALESCE(answers[q_stars].textAnswers.answers[1].value, answers[q_stars].scaleAnswer.answer,
+                      answers[q_stars].choiceAnswers.answers[1].value, '0') AS stars_text
+           FROM resp LEFT JOIN pick USING (form_id))"""
+
+INGESTION_REJECTS_SQL = f"""
+WITH {_SURVEY_VALUES},
+  deals AS (SELECT x.id AS id, x.properties AS p FROM (SELECT unnest(results) AS x FROM deal_pages)
+            WHERE x.properties.dealstage = 'closedwon'),
+  entries AS (SELECT x.id AS id, x.time AS t, x.start AS s FROM (SELECT unnest(data) AS x FROM time_entry_pages))
+SELECT DISTINCT * FROM (
+  SELECT 'deal' AS source, id AS record_id, 'bad_amount' AS reason FROM deals
+  WHERE NOT (p.amount IS NULL OR p.amount = '' OR COALESCE(regexp_full_match(p.amount, {_NUM}), false))
+  UNION ALL SELECT 'deal', id, 'bad_close_time' FROM deals
+  WHERE NOT COALESCE(regexp_full_match(p.closedate, {_ISO}), false)
+  UNION ALL SELECT 'time_entry', id, 'bad_time' FROM entries WHERE NOT COALESCE(regexp_full_match(t, {_INT}), false)
+  UNION ALL SELECT 'time_entry', id, 'running_timer' FROM entries
+  WHERE COALESCE(regexp_full_match(t, {_INT}), false) AND TRY_CAST(t AS BIGINT) < 0
+  UNION ALL SELECT 'time_entry', id, 'bad_start' FROM entries WHERE NOT COALESCE(regexp_full_match(s, {_INT}), false)
+  UNION ALL SELECT 'survey', response_id, 'bad_rating' FROM vals
+  WHERE NOT COALESCE(regexp_full_match(trim(stars_text), {_INT}), false)
+  UNION ALL SELECT 'survey', response_id, 'bad_submit_time' FROM vals
+  WHERE NOT COALESCE(regexp_full_match(submitted, {_ISO}), false))
+"""
+
+SYNC_SURVEYS_SQL = f"""
+WITH {_SURVEY_VALUES},
+  latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY response_id
+               ORDER BY fetched_at DESC, submitted DESC NULLS LAST) AS rn FROM vals) WHERE rn = 1),
+  ok AS (SELECT *, CAST(submitted AS TIMESTAMPTZ) AS ts FROM latest
+         WHERE COALESCE(regexp_full_match(trim(stars_text), {_INT}), false)
+           AND COALESCE(regexp_full_match(submitted, {_ISO}), false)),
+  kw AS (SELECT lower(key) AS k, position, value FROM lookup_rules WHERE rule_set = 'survey_project'),
+  proj AS (SELECT ok.response_id, arg_min(kw.value, (kw.position, kw.value)) AS project_id
+           FROM ok JOIN kw ON contains(lower(ok.project_name), kw.k) GROUP BY ok.response_id)
+SELECT 'SAT_' || ok.response_id AS satisfaction_id, COALESCE(proj.project_id, 'PROJ_UNKNOWN') AS project_id,
+  client_name, project_name, CAST(trim(stars_text) AS BIGINT) AS satisfaction_stars,
+  CAST(ts AT TIME ZONE 'UTC' AS DATE) AS survey_date, quarter(ts AT TIME ZONE 'UTC') AS quarter,
+  year(ts AT TIME ZONE 'UTC') AS year
+FROM ok LEFT JOIN proj USING (response_id)
+"""
