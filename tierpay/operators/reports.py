@@ -154,7 +154,9 @@ def tcv_detail(deals: DataFrame, master: DataFrame) -> DataFrame:
     amount = money(F.col("deal_amount"))
     item = F.concat(F.col("deal_name"), F.lit(" ($"), plain_number(F.col("deal_amount")), F.lit(") - "),
                     F.col("participation_type"))
-    per = deals.groupBy("consultant_id", *PERIOD).agg(
+    # Ids absent from the master (such as the UNKNOWN placeholder) drop out before their lists are built.
+    listed = deals.join(master.select("consultant_id").distinct(), "consultant_id", "left_semi")
+    per = listed.groupBy("consultant_id", *PERIOD).agg(
         F.count_distinct("deal_id").alias("deals_participated"),
         F.sum(amount).alias("tcv"),
         F.sum(F.when(F.col("is_recurring_business"), amount).otherwise(dec(0))).alias("rec"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,10 +42,27 @@ def _reject(df: DataFrame, source: str, id_col: str, reasons: list[tuple[Column,
                      F.explode(arr).alias("reason"))
 
 
-def latest_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
-    """One row per key: the first by ``order`` (a record's copies are few, so the window is small)."""
-    w = Window.partitionBy(key).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+def latest_per_key(df: DataFrame, key: str, order: list) -> DataFrame:
+    """One row per key: the row with the largest ``order`` tuple (NULLs smallest).
+
+    An aggregate (``max_by``) rather than a window, so copies of one key are
+    combined map-side and even a key with a large share of the rows is never
+    sorted in a single task.
+    """
+    others = [c for c in df.columns if c != key]
+    best = df.groupBy(key).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_best"))
+    return best.select(key, *[F.col(f"_best.{c}").alias(c) for c in others])
+
+
+def not_yet_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``key`` is absent from ``stored``, probing the large table with the small key set.
+
+    The stored table is first semi-joined to the candidate keys (the small
+    side can be broadcast), so the whole table is scanned but never shuffled.
+    """
+    keys = rows.select(key).distinct()
+    present = stored.select(key).join(keys, key, "left_semi")
+    return rows.join(present, key, "left_anti")
 
 
 def utc_date_of_millis(ms: Column) -> Column:
@@ -78,8 +95,7 @@ def deal_checks(rec: DataFrame):
 
 def latest_deals(pages: DataFrame) -> DataFrame:
     """Each distinct deal id once: the record from the latest fetch."""
-    return latest_per_key(deal_records(pages), "deal_id",
-                          [F.col("fetched_at").desc(), F.col("closedate").desc_nulls_last()])
+    return latest_per_key(deal_records(pages), "deal_id", ["fetched_at", "closedate"])
 
 
 def normalize_deals(pages: DataFrame, collaborators: DataFrame, rules: DataFrame, start=None, end=None):
@@ -170,7 +186,7 @@ def entries_in_window(pages: DataFrame, start_ms: int, end_ms: int) -> DataFrame
     e = time_entry_records(pages)
     s = integer_value(F.col("start_ms"))
     e = e.where((s >= F.lit(start_ms)) & (s <= F.lit(end_ms)))
-    return latest_per_key(e, "entry_id", [F.col("fetched_at").desc(), F.col("time_ms").desc_nulls_last()])
+    return latest_per_key(e, "entry_id", ["fetched_at", "time_ms"])
 
 
 # ---------------------------------------------------------------- surveys
@@ -187,17 +203,25 @@ def survey_question_ids(forms: DataFrame) -> DataFrame:
 
 
 def survey_values(responses: DataFrame, forms: DataFrame) -> DataFrame:
-    """Latest copy of each response with the text value of each looked-up question."""
-    r = latest_per_key(survey_response_records(responses), "response_id",
-                       [F.col("fetched_at").desc(), F.col("submitted").desc_nulls_last()])
+    """Latest copy of each response with the text value of each looked-up question.
+
+    Copies fetched at the same time are ranked by the later submission, then
+    by how many looked-up questions of their form they answer, then by how
+    many answers they hold.
+    """
+    r = survey_response_records(responses)
     # Survey forms are a fixed, small set of definitions: broadcasting them is bounded.
     r = r.join(F.broadcast(survey_question_ids(forms)), "form_id", "left")
-    cols = []
+    cols, found = [], F.lit(0)
     for col, (_, default) in SURVEY_TITLES.items():
         ans = F.try_element_at(F.col("answers"), F.col(f"q_{col}"))
         _, value = answer_kind_value(ans)
         cols.append(F.coalesce(value, F.lit(default)).alias(col))
-    return r.select("form_id", "fetched_at", "response_id", "submitted", *cols)
+        found = found + F.when(ans.isNotNull(), 1).otherwise(0)
+    v = r.select("form_id", "fetched_at", "response_id", "submitted", *cols,
+                 found.alias("n_found"), F.coalesce(F.size("answers"), F.lit(-1)).alias("n_answers"))
+    v = latest_per_key(v, "response_id", ["fetched_at", "submitted", "n_found", "n_answers"])
+    return v.drop("n_found", "n_answers")
 
 
 def survey_checks():

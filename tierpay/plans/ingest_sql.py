@@ -66,6 +66,8 @@ _SURVEY_VALUES = """
   resp AS (SELECT form_id, fetched_at, r.responseId AS response_id, r.lastSubmittedTime AS submitted,
              r.answers AS answers FROM (SELECT form_id, fetched_at, unnest(responses) AS r FROM survey_responses)),
   vals AS (SELECT resp.*,
+             (answers[q_project] IS NOT NULL)::INT + (answers[q_client] IS NOT NULL)::INT
+               + (answers[q_stars] IS NOT NULL)::INT AS n_found,
              COALESCE(answers[q_project].textAnswers.answers[1].value, answers[q_project].scaleAnswer.answer,
                       answers[q_project].choiceAnswers.answers[1].value, '') AS project_name,
              COALESCE(answers[q_client].textAnswers.answers[1].value, answers[q_client].scaleAnswer.answer,
@@ -97,7 +99,9 @@ SELECT DISTINCT * FROM (
 SYNC_SURVEYS_SQL = f"""
 WITH {_SURVEY_VALUES},
   latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY response_id
-               ORDER BY fetched_at DESC, submitted DESC NULLS LAST) AS rn FROM vals) WHERE rn = 1),
+               ORDER BY fetched_at DESC, submitted DESC NULLS LAST, n_found DESC,
+                        cardinality(answers) DESC NULLS LAST) AS rn
+               FROM vals) WHERE rn = 1),
   ok AS (SELECT *, CAST(submitted AS TIMESTAMPTZ) AS ts FROM latest
          WHERE COALESCE(regexp_full_match(trim(stars_text), {_INT}), false)
            AND COALESCE(regexp_full_match(submitted, {_ISO}), false)),
