@@ -65,3 +65,14 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
         assert rows(queries.quarterly_bonuses(spark, sf0001, as_of=AS_OF)) == base
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_rebuild_clears_periods_left_without_eligible_consultants(spark, tmp_path):
+    src, dst = str(tmp_path / "src"), str(tmp_path / "store")
+    data = seed_rows()
+    write_tables(spark, src, data)
+    assert jobs.rebuild_bonus_history(spark, src, dst, AS_OF).count() == 3
+    data["consultant_master"] = [(c, n, p, e, False) for c, n, p, e, _ in data["consultant_master"]]
+    write_tables(spark, src, data)
+    assert jobs.rebuild_bonus_history(spark, src, dst, AS_OF).count() == 0
+    assert read_table(spark, dst, "quarterly_bonus_results").count() == 0

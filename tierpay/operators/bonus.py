@@ -47,9 +47,11 @@ def _in_periods(df: DataFrame, periods) -> DataFrame:
     return df.where(cond)
 
 
-def bonus_components(base: DataFrame, rules: BonusRules) -> DataFrame:
+def bonus_components(base: DataFrame, rules: BonusRules):
     """Apply the plan rules to a frame of identity, company metrics and raw aggregates.
 
+    Returns the frame with the component columns and the expression of the total.
+
     Expects ``plan_type``, company columns, ``tcv`` (decimal or NULL),
     ``project_hours``/``total_quarter_hours`` (decimal or NULL) and
     ``completed_projects``/``on_time_projects`` (or NULL).
@@ -93,18 +95,23 @@ def bonus_components(base: DataFrame, rules: BonusRules) -> DataFrame:
         .otherwise(F.lit(0.0))
     mbo = _by_plan(plan, rules.mbo_bonus)
 
-    out = base.select(
-        "*",
+    company = ["company_booking_total", "company_target_achievement_pct", "company_booking_bonus",
+               "recurring_business_pct", "recurring_business_bonus"]
+    keep = [c for c in base.columns if c not in (
+        "tcv", "project_hours", "total_quarter_hours", "completed_projects", "on_time_projects",
+        "customer_satisfaction_score", "satisfaction_achieved", *company)]
+    components = base.select(
+        *keep, *company,
         as_double(tcv).alias("individual_tcv"),
         as_double(commission).alias("individual_commission"),
-        F.when(hours_plan, as_double(ph)).alias("project_hours_v"),
-        F.when(hours_plan, as_double(th)).alias("total_quarter_hours_v"),
+        F.when(hours_plan, as_double(ph)).alias("project_hours"),
+        F.when(hours_plan, as_double(th)).alias("total_quarter_hours"),
         F.when(hours_plan, ratio_half_up(ph * dec(100), th, 2)).alias("project_hours_percentage"),
         utilization.alias("utilization_bonus"),
         efficiency.alias("efficiency_bonus"),
         F.when(hours_plan, timeline_pct).alias("timeline_adherence_percentage"),
         timeline.alias("timeline_bonus"),
-        F.coalesce(F.col("customer_satisfaction_score"), F.lit(0.0)).alias("customer_satisfaction_score_v"),
+        F.coalesce(F.col("customer_satisfaction_score"), F.lit(0.0)).alias("customer_satisfaction_score"),
         satisfaction.alias("customer_satisfaction_bonus"),
         F.lit(True).alias("mbo_completed"),
         mbo.alias("mbo_bonus"),
@@ -114,20 +121,13 @@ def bonus_components(base: DataFrame, rules: BonusRules) -> DataFrame:
         + F.col("utilization_bonus") + F.col("efficiency_bonus") + F.col("timeline_bonus")
         + F.col("customer_satisfaction_bonus") + F.col("mbo_bonus")
     )
-    return (
-        out.drop("project_hours", "total_quarter_hours", "customer_satisfaction_score")
-        .withColumnsRenamed({
-            "project_hours_v": "project_hours",
-            "total_quarter_hours_v": "total_quarter_hours",
-            "customer_satisfaction_score_v": "customer_satisfaction_score",
-        })
-        .withColumn("total_bonus", total)
-    )
+    return components, total
 
 
 def quarterly_bonuses(master: DataFrame, deals: DataFrame, report: DataFrame, projects: DataFrame,
                       surveys: DataFrame, periods: DataFrame, rules: BonusRules = DEFAULT_RULES,
-                      as_of=None, period_list=None, period_targets: bool = False) -> DataFrame:
+                      as_of=None, period_list=None, period_targets: bool = False,
+                      extra_columns: tuple = ()) -> DataFrame:
     """The 25-column bonus results for every eligible consultant × row of ``periods``.
 
     ``periods`` is the spine (``year, quarter`` and, with ``period_targets``,
@@ -135,6 +135,7 @@ def quarterly_bonuses(master: DataFrame, deals: DataFrame, report: DataFrame, pr
     given, lets the fact scans prune to those periods; the assignment
     multiplicity always reads every period, as the rules require.
     ``as_of`` becomes ``calculation_date`` (the current time when omitted).
+    ``extra_columns`` keeps further company columns (such as ``company_target``) after the 25.
     """
     company = company_metrics(periods, _in_periods(deals, period_list), _in_periods(surveys, period_list),
                               rules, period_targets=period_targets)
@@ -154,8 +155,13 @@ def quarterly_bonuses(master: DataFrame, deals: DataFrame, report: DataFrame, pr
         .join(timeline, CONSULTANT_PERIOD, "left")
     )
     calc = F.current_timestamp() if as_of is None else F.lit(_as_timestamp(as_of))
-    out = bonus_components(base, rules).withColumn("calculation_date", calc.cast(T.TimestampType()))
-    return out.select(*RESULT_COLUMNS)
+    components, total = bonus_components(base, rules)
+    out = components.select(
+        *[total.alias(c) if c == "total_bonus" else calc.cast(T.TimestampType()).alias(c)
+          if c == "calculation_date" else F.col(c) for c in RESULT_COLUMNS],
+        *[c for c in components.columns if c not in RESULT_COLUMNS and c in extra_columns],
+    )
+    return out
 
 
 def _as_timestamp(value):

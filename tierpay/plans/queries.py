@@ -86,11 +86,9 @@ def bonus_with_period_targets(spark: SparkSession, root: str, as_of=None) -> Dat
         "year", "quarter", "company_booking_target", "recurring_target_pct")
     r = _bonus.quarterly_bonuses(
         t.consultant_master, t.deals_report, t.consultant_report, t.consultant_projects_master,
-        t.customer_satisfaction, spine, as_of=as_of, period_targets=True,
+        t.customer_satisfaction, spine, as_of=as_of, period_targets=True, extra_columns=("company_target",),
     )
-    target = _company.company_metrics(spine, t.deals_report, t.customer_satisfaction, period_targets=True) \
-        .select("year", "quarter", "company_target")
-    return r.join(F.broadcast(target), ["year", "quarter"]).select(
+    return r.select(
         "consultant_id", "plan_type", "year", "quarter", "company_target", "company_target_achievement_pct",
         "company_booking_bonus", "recurring_business_bonus", "total_bonus")
 
