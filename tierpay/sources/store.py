@@ -62,21 +62,21 @@ def replace_period(df: DataFrame, root: str, name: str, year: int, quarter: int)
 def replace_periods(df: DataFrame, root: str, name: str, periods) -> None:
     """Replace the listed periods of a period-partitioned table in one write.
 
-    Periods present in ``df`` are overwritten by a dynamic partition
-    overwrite; listed periods without rows are cleared explicitly, so an
-    empty result still empties its period. Periods not listed are untouched.
+    The frame is checkpointed once; periods present in it are overwritten by
+    a dynamic partition overwrite, and listed periods without rows are
+    cleared explicitly, so an empty result still empties its period.
+    Periods not listed are untouched.
     """
     wanted = {(int(y), int(q)) for y, q in periods}
     cond = F.lit(False)
     for y, q in wanted:
         cond = cond | ((F.col("year") == F.lit(y)) & (F.col("quarter") == F.lit(q)))
-    rows = _ordered(df, name).where(cond)
+    rows = _ordered(df, name).where(cond).checkpoint()
+    present = {(r[0], r[1]) for r in rows.select("year", "quarter").distinct().collect()}
     (rows.write.partitionBy("year", "quarter").mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").parquet(table_path(root, name)))
     spark = df.sparkSession
-    written = {(r[0], r[1]) for r in spark.read.schema(ALL_SCHEMAS[name]).parquet(table_path(root, name))
-               .where(cond).select("year", "quarter").distinct().collect()}
-    for y, q in sorted(wanted - written):
+    for y, q in sorted(wanted - present):
         replace_period(spark.createDataFrame([], ALL_SCHEMAS[name]), root, name, y, q)
 
 
