@@ -115,5 +115,5 @@ SELECT consultant_id, consultant_name, plan_type, year, quarter,
   CAST(ROUND(CAST(customer_satisfaction_bonus AS DECIMAL(38,6)), 0) AS DOUBLE) AS satisfaction_bonus,
   CAST(ROUND(CAST(mbo_bonus AS DECIMAL(38,6)), 0) AS DOUBLE) AS mbo_bonus,
   CAST(ROUND(CAST(total_bonus AS DECIMAL(38,6)), 0) AS DOUBLE) AS total_bonus
-FROM qb
+FROM qb ORDER BY year, quarter, plan_type NULLS FIRST, total_bonus DESC NULLS LAST
 """

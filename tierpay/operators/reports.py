@@ -17,7 +17,7 @@ from tierpay.functions.numbers import (
     as_double, dec, hours, money, plain_number, ratio_half_up, round_half_up, sum_hours, sum_money, times_count,
 )
 from tierpay.operators.individual import eligible_consultants
-from tierpay.rules import DELIVERY, HYBRID, SALES
+from tierpay.rules import DELIVERY, HOURS_TIER_LABELS, HYBRID, SALES, TCV_TIER_LABELS
 
 PERIOD = ["year", "quarter"]
 IDENTITY = ["consultant_id", "consultant_name", "plan_type"]
@@ -212,16 +212,23 @@ def executive_summary(master: DataFrame, deals: DataFrame, report: DataFrame, ti
     plan = F.col("plan_type")
     t = F.coalesce(F.col("tcv"), dec(0))
     h = F.coalesce(F.col("h"), dec(0))
-    sales = (
-        F.when(t >= dec(1_000_000), F.concat(F.lit("TCV >=1M: "), _commission_text(t, "0.02"), F.lit(" commission")))
-        .when(t >= dec(500_000), F.concat(F.lit("TCV 500K-1M: "), _commission_text(t, "0.015"), F.lit(" commission")))
-        .when(t >= dec(50_000), F.concat(F.lit("TCV 50K-500K: "), _commission_text(t, "0.01"), F.lit(" commission")))
-        .otherwise(F.lit("TCV < 50K: No commission"))
-    )
-    hybrid = (F.when(h > dec(225), F.lit("Hours > 225: $400")).when(h >= dec(175), F.lit("Hours 175-225: $300"))
-              .when(h >= dec(100), F.lit("Hours 100-175: $150")).otherwise(F.lit("Hours < 100: $0")))
-    delivery = (F.when(h > dec(450), F.lit("Hours > 450: $600")).when(h >= dec(350), F.lit("Hours 350-450: $500"))
-                .when(h >= dec(200), F.lit("Hours 200-350: $250")).otherwise(F.lit("Hours < 200: $0")))
+    *tcv_steps, tcv_floor = TCV_TIER_LABELS
+    sales = None
+    for threshold, rate, prefix in tcv_steps:
+        text = F.concat(F.lit(prefix), _commission_text(t, rate), F.lit(" commission"))
+        cond = t >= dec(threshold)
+        sales = F.when(cond, text) if sales is None else sales.when(cond, text)
+    sales = sales.otherwise(F.lit(tcv_floor))
+
+    def hours_label(plan_name):
+        *steps, floor = HOURS_TIER_LABELS[plan_name]
+        out = None
+        for threshold, strict, text in steps:
+            cond = h > dec(threshold) if strict else h >= dec(threshold)
+            out = F.when(cond, F.lit(text)) if out is None else out.when(cond, F.lit(text))
+        return out.otherwise(F.lit(floor))
+
+    hybrid, delivery = hours_label(HYBRID), hours_label(DELIVERY)
     label = F.when(plan == SALES, sales).when(plan == HYBRID, hybrid).when(plan == DELIVERY, delivery)
     return base.select(
         *IDENTITY, *PERIOD,

@@ -11,16 +11,18 @@ def plain_number(x: str) -> str:
             f"'0+$', ''), '\\.$', '')")
 
 
-CONSULTANT_ROSTER_SQL = "SELECT * FROM consultant_master"
+CONSULTANT_ROSTER_SQL = "SELECT * FROM consultant_master ORDER BY plan_type NULLS FIRST, consultant_name NULLS FIRST"
 
 CONSULTANT_STATUS_SQL = """
 SELECT consultant_id, consultant_name, plan_type, eligible_for_comp, active FROM consultant_master
+ORDER BY plan_type NULLS FIRST, consultant_name NULLS FIRST
 """
 
 TCV_BY_CONSULTANT_SQL = f"""
 SELECT consultant_id, year, quarter, COUNT(DISTINCT deal_id) AS deals_participated,
   CAST(SUM({MONEY}) AS DOUBLE) AS tcv_total
 FROM deals_report GROUP BY consultant_id, year, quarter
+ORDER BY year, quarter, tcv_total DESC NULLS LAST
 """
 
 _HOURS_GROUP = f"""
@@ -31,12 +33,14 @@ SELECT r.consultant_id, m.consultant_name, m.plan_type, r.year, r.quarter, COUNT
 HOURS_BY_CONSULTANT_SQL = _HOURS_GROUP + """
 FROM consultant_report r JOIN consultant_master m ON r.consultant_id = m.consultant_id
 GROUP BY r.consultant_id, m.consultant_name, m.plan_type, r.year, r.quarter
+ORDER BY total_hours DESC NULLS LAST
 """
 
 HOURS_DETAIL_SQL = _HOURS_GROUP + """,
   MIN(week_start_date) AS first_week, MAX(week_end_date) AS last_week
 FROM consultant_report r JOIN consultant_master m ON r.consultant_id = m.consultant_id
 GROUP BY r.consultant_id, m.consultant_name, m.plan_type, r.year, r.quarter
+ORDER BY total_hours DESC NULLS LAST
 """
 
 PROJECT_HOURS_VS_SOW_SQL = f"""
@@ -49,6 +53,7 @@ WITH pairs AS (SELECT a.year, a.quarter, a.project_id, a.consultant_id, a.projec
         FROM pairs GROUP BY ALL)
 SELECT *, CASE WHEN hours_logged IS NOT NULL AND assigned_sow_hours IS NOT NULL
                THEN least(hours_logged, assigned_sow_hours) END AS effective_hours FROM g
+ORDER BY consultant_id, project_id
 """
 
 SOW_STATUS_SQL = f"""
@@ -67,10 +72,10 @@ SELECT year, quarter, project_id, consultant_id, consultant_name, project_name,
        THEN 'OVER SOW by ' || {plain_number("CAST(hl - CAST(assigned_sow_hours AS DECIMAL(38,12)) AS DOUBLE)")}
             || ' hours'
        ELSE 'Within SOW limits' END AS sow_status
-FROM g
+FROM g ORDER BY consultant_id, project_id
 """
 
-SATISFACTION_LISTING_SQL = "SELECT * FROM customer_satisfaction"
+SATISFACTION_LISTING_SQL = "SELECT * FROM customer_satisfaction ORDER BY year, quarter, satisfaction_stars DESC NULLS LAST"
 
 TCV_DETAIL_SQL = f"""
 SELECT d.consultant_id, m.consultant_name, m.plan_type, d.year, d.quarter,
@@ -82,6 +87,7 @@ SELECT d.consultant_id, m.consultant_name, m.plan_type, d.year, d.quarter,
              deal_name || ' ($' || {plain_number("deal_amount")} || ') - ' || participation_type) AS deals_detail
 FROM deals_report d JOIN consultant_master m ON d.consultant_id = m.consultant_id
 GROUP BY d.consultant_id, m.consultant_name, m.plan_type, d.year, d.quarter
+ORDER BY tcv_individual DESC NULLS LAST
 """
 
 DEAL_PARTICIPANTS_SQL = f"""
@@ -91,6 +97,7 @@ SELECT deal_id, deal_name, year, quarter, '$' || {plain_number("deal_amount")} A
              ', ' ORDER BY participation_type ASC NULLS FIRST, consultant_id) AS participants,
   COUNT(*) AS participant_count
 FROM deals_report GROUP BY deal_id, deal_name, deal_amount, year, quarter
+ORDER BY participant_count DESC, deal_amount DESC NULLS LAST
 """
 
 EXECUTIVE_SUMMARY_SQL = f"""
@@ -117,7 +124,7 @@ SELECT consultant_id, consultant_name, plan_type, year, quarter, CAST(tcv AS DOU
          CASE WHEN h > 450 THEN 'Hours > 450: $600' WHEN h >= 350 THEN 'Hours 350-450: $500'
               WHEN h >= 200 THEN 'Hours 200-350: $250' ELSE 'Hours < 200: $0' END
   END AS expected_primary_bonus
-FROM b
+FROM b ORDER BY plan_type NULLS FIRST, tcv DESC, hours_logged DESC NULLS LAST
 """
 
 TABLE_ROW_COUNTS_SQL = """
@@ -127,4 +134,5 @@ UNION ALL SELECT 'consultant_report', COUNT(*) FROM consultant_report
 UNION ALL SELECT 'customer_satisfaction', COUNT(*) FROM customer_satisfaction
 UNION ALL SELECT 'deals_report', COUNT(*) FROM deals_report
 UNION ALL SELECT 'time_master', COUNT(*) FROM time_master
+ORDER BY table_name
 """

@@ -25,10 +25,13 @@ from tierpay.operators.stats import strip_unicode
 
 UNKNOWN_CONSULTANT = "UNKNOWN"
 UNKNOWN_PROJECT = "PROJ_UNKNOWN"
+# A deal is recurring business when its lower-cased name contains one of these words.
 RECURRING_KEYWORDS = ("renewal", "subscription", "recurring", "maintenance")
 MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
-SURVEY_TITLES = {  # column: (question title to look for, default answer)
+# Survey questions read by title (first question whose title contains it, ignoring case):
+# target column → (title text, value when unanswered).
+SURVEY_TITLES = {
     "project_name": ("Nombre del Proyecto", ""),
     "client_name": ("Cliente", ""),
     "stars_text": ("Calificación General", "0"),

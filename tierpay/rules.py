@@ -65,3 +65,17 @@ class BonusRules:
 
 
 DEFAULT_RULES = BonusRules()
+
+
+# Labels of the expected primary tier shown in the executive summary.
+# Hours plans: (hours threshold, reached strictly above it, label), then the label under the lowest tier.
+HOURS_TIER_LABELS = {
+    HYBRID: ((225, True, "Hours > 225: $400"), (175, False, "Hours 175-225: $300"),
+             (100, False, "Hours 100-175: $150"), "Hours < 100: $0"),
+    DELIVERY: ((450, True, "Hours > 450: $600"), (350, False, "Hours 350-450: $500"),
+               (200, False, "Hours 200-350: $250"), "Hours < 200: $0"),
+}
+# Sales: (TCV threshold, commission rate, label prefix); the label ends with the rounded commission
+# and " commission". Below the lowest threshold the label is the last entry.
+TCV_TIER_LABELS = ((1_000_000, "0.02", "TCV >=1M: "), (500_000, "0.015", "TCV 500K-1M: "),
+                   (50_000, "0.01", "TCV 50K-500K: "), "TCV < 50K: No commission")
