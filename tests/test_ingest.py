@@ -111,7 +111,7 @@ def test_sync_deals_rows_and_rejects(spark, landed, tmp_path):
 def test_time_entries_calendar_lookup_and_rejects(spark, landed):
     pages = read_table(spark, landed, "time_entry_pages")
     rules = read_table(spark, landed, "lookup_rules")
-    entries = ingest.entries_in_window(pages, 0, 10 ** 14)
+    entries = ingest.time_entries_in_window(pages, 0, 10 ** 14)
     rows, rejects = ingest.normalize_time_entries(entries, rules)
     by_id = {r["report_id"]: r for r in rows.collect()}
     assert set(by_id) == {"CLK_1", "CLK_4", "CLK_5"} - {"CLK_4"}

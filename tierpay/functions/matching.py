@@ -24,7 +24,7 @@ def exact_lookup(rules: DataFrame, name: str) -> DataFrame:
         F.min_by("value", F.struct(F.coalesce(F.col("position"), F.lit(0)), F.col("value"))).alias("value"))
 
 
-def map_exact(df: DataFrame, key: Column, rules: DataFrame, name: str, out: str, default: str | None) -> DataFrame:
+def map_ids(df: DataFrame, key: Column, rules: DataFrame, name: str, out: str, default: str | None) -> DataFrame:
     """Add ``out``: the rule value whose key equals ``key`` exactly, else ``default``."""
     lookup = exact_lookup(rules, name).withColumnRenamed("key", "_k").withColumnRenamed("value", "_v")
     j = df.withColumn("_key", key).join(lookup, F.col("_key") == F.col("_k"), "left")
@@ -58,7 +58,7 @@ def keyword_matches(texts: DataFrame, rules: DataFrame, name: str) -> DataFrame:
     return hits.groupBy("t").agg(F.min_by("value", F.struct("position", "value")).alias("match"))
 
 
-def map_first_keyword(df: DataFrame, text: Column, rules: DataFrame, name: str, out: str, default: str) -> DataFrame:
+def map_by_keyword(df: DataFrame, text: Column, rules: DataFrame, name: str, out: str, default: str) -> DataFrame:
     """Add ``out``: value of the first rule (by position) whose keyword occurs in ``text``.
 
     Case is ignored on both sides; a NULL text or no match gives ``default``.

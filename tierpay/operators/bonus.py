@@ -47,53 +47,68 @@ def _in_periods(df: DataFrame, periods) -> DataFrame:
     return df.where(cond)
 
 
+def sales_commission(plan: Column, tcv: Column, rules: BonusRules) -> Column:
+    """Commission on the whole TCV for Sales (first-match rate ladder); 0 for other plans."""
+    rate = rules.commission.value(tcv, as_literal=lambda v: dec(v))
+    return F.when(plan == F.lit(SALES), tcv * rate).otherwise(dec(0))
+
+
+def utilization_bonus(plan: Column, project_hours: Column, rules: BonusRules) -> Column:
+    """Utilization ladder on matched project hours, per hours plan; 0 otherwise."""
+    return (F.when(plan == F.lit(HYBRID), rules.utilization[HYBRID].value(project_hours))
+            .when(plan == F.lit(DELIVERY), rules.utilization[DELIVERY].value(project_hours))
+            .otherwise(F.lit(0.0)))
+
+
+def efficiency_bonus(plan: Column, project_hours: Column, total_hours: Column, rules: BonusRules) -> Column:
+    """Paid when project hours are at least the efficiency share of all hours (unrounded)."""
+    efficient = exceeds_share(project_hours, total_hours, rules.efficiency_share)
+    return (F.when((plan == F.lit(HYBRID)) & efficient, F.lit(rules.efficiency_bonus[HYBRID]))
+            .when((plan == F.lit(DELIVERY)) & efficient, F.lit(rules.efficiency_bonus[DELIVERY]))
+            .otherwise(F.lit(0.0)))
+
+
+def timeline_bonus(plan: Column, on_time: Column, done: Column, rules: BonusRules) -> Column:
+    """Paid when the on-time share of finished assignments reaches the plan's percentage."""
+    def reached(p):
+        return exceeds_share(on_time * F.lit(100), done, rules.timeline_pct[p])
+    return (F.when((plan == F.lit(HYBRID)) & reached(HYBRID), F.lit(rules.timeline_bonus[HYBRID]))
+            .when((plan == F.lit(DELIVERY)) & reached(DELIVERY), F.lit(rules.timeline_bonus[DELIVERY]))
+            .otherwise(F.lit(0.0)))
+
+
+def satisfaction_bonus(plan: Column, achieved: Column, rules: BonusRules) -> Column:
+    """Per-plan amount when company satisfaction is achieved (NULL for unknown plans), else 0."""
+    return F.when(achieved, _by_plan(plan, rules.satisfaction_bonus)).otherwise(F.lit(0.0))
+
+
+def mbo_bonus(plan: Column, rules: BonusRules) -> Column:
+    """Objectives are always marked complete: the plan's amount, NULL for unknown plans."""
+    return _by_plan(plan, rules.mbo_bonus)
+
+
 def bonus_components(base: DataFrame, rules: BonusRules):
     """Apply the plan rules to a frame of identity, company metrics and raw aggregates.
 
     Returns the frame with the component columns and the expression of the total.
-
     Expects ``plan_type``, company columns, ``tcv`` (decimal or NULL),
     ``project_hours``/``total_quarter_hours`` (decimal or NULL) and
     ``completed_projects``/``on_time_projects`` (or NULL).
     """
     plan = F.col("plan_type")
-    is_sales = plan == F.lit(SALES)
-    is_hybrid = plan == F.lit(HYBRID)
-    is_delivery = plan == F.lit(DELIVERY)
-    hours_plan = is_hybrid | is_delivery
-
+    hours_plan = plan.isin(HYBRID, DELIVERY)
     tcv = F.coalesce(F.col("tcv"), dec(0))
-    rate = rules.commission.value(tcv, as_literal=lambda v: dec(v))
-    commission = F.when(is_sales, tcv * rate).otherwise(dec(0))
-
     ph = F.coalesce(F.col("project_hours"), dec(0))
     th = F.coalesce(F.col("total_quarter_hours"), dec(0))
-    utilization = (
-        F.when(is_hybrid, rules.utilization[HYBRID].value(ph))
-        .when(is_delivery, rules.utilization[DELIVERY].value(ph))
-        .otherwise(F.lit(0.0))
-    )
-    efficient = exceeds_share(ph, th, rules.efficiency_share)
-    efficiency = (
-        F.when(is_hybrid & efficient, F.lit(rules.efficiency_bonus[HYBRID]))
-        .when(is_delivery & efficient, F.lit(rules.efficiency_bonus[DELIVERY]))
-        .otherwise(F.lit(0.0))
-    )
     done = F.coalesce(F.col("completed_projects"), F.lit(0))
     on_time = F.coalesce(F.col("on_time_projects"), F.lit(0))
     timeline_pct = F.when(done > 0, on_time / done * F.lit(100.0)).otherwise(F.lit(0.0))
-
-    def on_time_at_least(pct) -> Column:
-        return exceeds_share(on_time * F.lit(100), done, pct)
-
-    timeline = (
-        F.when(is_hybrid & on_time_at_least(rules.timeline_pct[HYBRID]), F.lit(rules.timeline_bonus[HYBRID]))
-        .when(is_delivery & on_time_at_least(rules.timeline_pct[DELIVERY]), F.lit(rules.timeline_bonus[DELIVERY]))
-        .otherwise(F.lit(0.0))
-    )
-    satisfaction = F.when(F.col("satisfaction_achieved"), _by_plan(plan, rules.satisfaction_bonus)) \
-        .otherwise(F.lit(0.0))
-    mbo = _by_plan(plan, rules.mbo_bonus)
+    commission = sales_commission(plan, tcv, rules)
+    utilization = utilization_bonus(plan, ph, rules)
+    efficiency = efficiency_bonus(plan, ph, th, rules)
+    timeline = timeline_bonus(plan, on_time, done, rules)
+    satisfaction = satisfaction_bonus(plan, F.col("satisfaction_achieved"), rules)
+    mbo = mbo_bonus(plan, rules)
 
     company = ["company_booking_total", "company_target_achievement_pct", "company_booking_bonus",
                "recurring_business_pct", "recurring_business_bonus"]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierpay.functions.calendar import calendar_columns
-from tierpay.functions.matching import map_exact, map_first_keyword
+from tierpay.functions.matching import map_ids, map_by_keyword
 from tierpay.functions.text import integer_value, is_integer_text, iso_instant, number_value
 from tierpay.sources.payloads import (
     answer_kind_value, deal_records, survey_question_map, survey_response_records, time_entry_records,
@@ -87,6 +87,12 @@ def is_recurring(name: Column, keywords=RECURRING_KEYWORDS) -> Column:
     return out
 
 
+def flag_recurring(df: DataFrame, name_col: str, out: str = "is_recurring_business",
+                   keywords=RECURRING_KEYWORDS) -> DataFrame:
+    """Add the recurring-business flag computed from a deal-name column."""
+    return df.withColumn(out, is_recurring(F.col(name_col), keywords))
+
+
 # ---------------------------------------------------------------- deals
 
 
@@ -101,37 +107,52 @@ def latest_deals(pages: DataFrame) -> DataFrame:
     return latest_per_key(deal_records(pages), "deal_id", ["fetched_at", "closedate"])
 
 
-def normalize_deals(pages: DataFrame, collaborators: DataFrame, rules: DataFrame, start=None, end=None):
-    """Closed-won deals with close time in ``[start, end]`` as ``deals_report`` rows.
+def closed_won_deals(pages: DataFrame, start=None, end=None) -> DataFrame:
+    """Latest record of each deal when it is closed-won with an ISO close time in ``[start, end]``.
 
-    One Owner row per deal plus one Collaborator row per distinct CRM id in its
-    collaborator records (split on ';', trimmed, empty and owner ids dropped).
-    Every row repeats the full amount. Non-numeric amounts are rejected.
+    Both bounds are optional and inclusive; ``close_ts`` holds the parsed instant.
     """
     d = latest_deals(pages).where(F.col("dealstage") == "closedwon") \
-        .withColumn("close_ts", iso_instant(F.col("closedate")))
+        .withColumn("close_ts", iso_instant(F.col("closedate"))).where(F.col("close_ts").isNotNull())
     if start is not None:
         d = d.where(F.col("close_ts") >= F.lit(start))
     if end is not None:
         d = d.where(F.col("close_ts") <= F.lit(end))
-    bad_time = latest_deals(pages).where((F.col("dealstage") == "closedwon")
-                                         & iso_instant(F.col("closedate")).isNull())
-    d = d.where(F.col("close_ts").isNotNull())
-    rejects = _reject(d, "deal", "deal_id", deal_checks(d)[:1]).unionByName(
-        _reject(bad_time, "deal", "deal_id", deal_checks(bad_time)[1:]))
-    ok = d.where(F.col("amount").isNull() | (F.col("amount") == "") | number_value(F.col("amount")).isNotNull())
+    return d
 
+
+def expand_participants(deals: DataFrame, collaborators: DataFrame) -> DataFrame:
+    """``deal_id, crm, participation_type``: one Owner row per deal and one Collaborator row
+    per distinct CRM id of its collaborator records (split on ';', trimmed; empty ids and
+    the owner dropped; several records of a deal united). Solo deals keep their Owner row.
+    """
     collab_ids = collaborators.select(
         F.col("id").alias("deal_id"),
         F.explode(F.split(F.coalesce(F.col("properties.deal_collaborators"), F.lit("")), ";")).alias("crm"),
     ).select("deal_id", strip_unicode(F.col("crm")).alias("crm")).where(F.col("crm") != "").distinct()
-    owners = ok.select("deal_id", F.col("hubspot_owner_id").alias("crm"), F.lit("Owner").alias("participation_type"))
-    collabs = collab_ids.join(ok.select("deal_id", F.col("hubspot_owner_id").alias("owner")), "deal_id") \
+    owners = deals.select("deal_id", F.col("hubspot_owner_id").alias("crm"), F.lit("Owner").alias("participation_type"))
+    collabs = collab_ids.join(deals.select("deal_id", F.col("hubspot_owner_id").alias("owner")), "deal_id") \
         .where(~F.col("crm").eqNullSafe(F.col("owner"))) \
         .select("deal_id", "crm", F.lit("Collaborator").alias("participation_type"))
-    people = map_exact(owners.unionByName(collabs), F.col("crm"), rules, "owner", "consultant_id", UNKNOWN_CONSULTANT)
+    return owners.unionByName(collabs)
+
 
-    base = map_exact(ok, F.col("hs_analytics_source"), rules, "channel", "channel", "")
+def normalize_deals(pages: DataFrame, collaborators: DataFrame, rules: DataFrame, start=None, end=None):
+    """Closed-won deals with close time in ``[start, end]`` as ``deals_report`` rows.
+
+    One Owner row per deal plus one Collaborator row per collaborator, every
+    row at the full amount. Deals with a non-numeric amount are rejected;
+    closed-won records whose close time cannot be read are rejected too.
+    """
+    d = closed_won_deals(pages, start, end)
+    bad_time = latest_deals(pages).where((F.col("dealstage") == "closedwon")
+                                         & iso_instant(F.col("closedate")).isNull())
+    rejects = _reject(d, "deal", "deal_id", deal_checks(d)[:1]).unionByName(
+        _reject(bad_time, "deal", "deal_id", deal_checks(bad_time)[1:]))
+    ok = d.where(F.col("amount").isNull() | (F.col("amount") == "") | number_value(F.col("amount")).isNotNull())
+    people = map_ids(expand_participants(ok, collaborators), F.col("crm"), rules, "owner", "consultant_id",
+                     UNKNOWN_CONSULTANT)
+    base = flag_recurring(map_ids(ok, F.col("hs_analytics_source"), rules, "channel", "channel", ""), "dealname")
     close_date = utc_date_of_instant(F.col("close_ts"))
     base = base.select(
         "deal_id", F.col("dealname").alias("deal_name"),
@@ -139,7 +160,7 @@ def normalize_deals(pages: DataFrame, collaborators: DataFrame, rules: DataFrame
         close_date.alias("close_date"),
         F.quarter(close_date).cast(T.LongType()).alias("quarter"),
         F.year(close_date).cast(T.LongType()).alias("year"),
-        is_recurring(F.col("dealname")).alias("is_recurring_business"),
+        "is_recurring_business",
         F.lit(None).cast(T.StringType()).alias("client_name"), "channel", F.lit("PS").alias("deal_type"),
     )
     rows = people.join(base, "deal_id").select(*DEALS_REPORT.fieldNames())
@@ -167,8 +188,8 @@ def time_entry_rows(entries: DataFrame, rules: DataFrame) -> DataFrame:
     """Typed ``consultant_report`` rows for accepted entries (one per input row)."""
     start = integer_value(F.col("start_ms"))
     day = utc_date_of_millis(start)
-    mapped = map_exact(entries, F.col("email"), rules, "email", "consultant_id", UNKNOWN_CONSULTANT)
-    mapped = map_first_keyword(mapped, F.col("task_name"), rules, "task_project", "project_id", UNKNOWN_PROJECT)
+    mapped = map_ids(entries, F.col("email"), rules, "email", "consultant_id", UNKNOWN_CONSULTANT)
+    mapped = map_by_keyword(mapped, F.col("task_name"), rules, "task_project", "project_id", UNKNOWN_PROJECT)
     cal = calendar_columns(day)
     return mapped.select(
         F.concat(F.lit("CLK_"), F.col("entry_id")).alias("report_id"), "consultant_id", "project_id",
@@ -184,7 +205,7 @@ def normalize_time_entries(entries: DataFrame, rules: DataFrame):
     return time_entry_rows(entries.where(valid_entry()), rules), rejects
 
 
-def entries_in_window(pages: DataFrame, start_ms: int, end_ms: int) -> DataFrame:
+def time_entries_in_window(pages: DataFrame, start_ms: int, end_ms: int) -> DataFrame:
     """Entry records whose integer start lies in ``[start_ms, end_ms]``, latest fetch per id."""
     e = time_entry_records(pages)
     s = integer_value(F.col("start_ms"))
@@ -195,6 +216,14 @@ def entries_in_window(pages: DataFrame, start_ms: int, end_ms: int) -> DataFrame
 # ---------------------------------------------------------------- surveys
 
 
+def extract_answer(answers: Column, question_id: Column, default: str) -> Column:
+    """Text value of one question of a response: first text answer, else the scale answer,
+    else the first choice answer, else ``default``. A question without an answer, or a
+    form without the question, gives ``default``."""
+    _, value = answer_kind_value(F.try_element_at(answers, question_id))
+    return F.coalesce(value, F.lit(default))
+
+
 def survey_question_ids(forms: DataFrame) -> DataFrame:
     """Per form, the question id matched for each looked-up title (first item containing it)."""
     q = survey_question_map(forms)
@@ -217,10 +246,8 @@ def survey_values(responses: DataFrame, forms: DataFrame) -> DataFrame:
     r = r.join(F.broadcast(survey_question_ids(forms)), "form_id", "left")
     cols, found = [], F.lit(0)
     for col, (_, default) in SURVEY_TITLES.items():
-        ans = F.try_element_at(F.col("answers"), F.col(f"q_{col}"))
-        _, value = answer_kind_value(ans)
-        cols.append(F.coalesce(value, F.lit(default)).alias(col))
-        found = found + F.when(ans.isNotNull(), 1).otherwise(0)
+        cols.append(extract_answer(F.col("answers"), F.col(f"q_{col}"), default).alias(col))
+        found = found + F.when(F.try_element_at(F.col("answers"), F.col(f"q_{col}")).isNotNull(), 1).otherwise(0)
     v = r.select("form_id", "fetched_at", "response_id", "submitted", *cols,
                  found.alias("n_found"), F.coalesce(F.size("answers"), F.lit(-1)).alias("n_answers"))
     v = latest_per_key(v, "response_id", ["fetched_at", "submitted", "n_found", "n_answers"])
@@ -238,7 +265,7 @@ def normalize_surveys(responses: DataFrame, forms: DataFrame, rules: DataFrame):
     rejects = _reject(v, "survey", "response_id", survey_checks())
     stars = strip_unicode(F.col("stars_text"))
     ok = v.where(is_integer_text(stars) & iso_instant(F.col("submitted")).isNotNull())
-    ok = map_first_keyword(ok, F.col("project_name"), rules, "survey_project", "project_id", UNKNOWN_PROJECT)
+    ok = map_by_keyword(ok, F.col("project_name"), rules, "survey_project", "project_id", UNKNOWN_PROJECT)
     day = utc_date_of_instant(iso_instant(F.col("submitted")))
     rows = ok.select(
         F.concat(F.lit("SAT_"), F.col("response_id")).alias("satisfaction_id"), "project_id", "client_name",
@@ -258,10 +285,8 @@ def ingestion_rejects(deal_pages: DataFrame, time_pages: DataFrame, responses: D
     d = _reject(deals, "deal", "deal_id", deal_checks(deals))
     t = _reject(time_entry_records(time_pages), "time_entry", "entry_id", entry_checks())
     r = survey_response_records(responses).join(F.broadcast(survey_question_ids(forms)), "form_id", "left")
-    vals = []
-    for col, (_, default) in SURVEY_TITLES.items():
-        _, value = answer_kind_value(F.try_element_at(F.col("answers"), F.col(f"q_{col}")))
-        vals.append(F.coalesce(value, F.lit(default)).alias(col))
+    vals = [extract_answer(F.col("answers"), F.col(f"q_{col}"), default).alias(col)
+            for col, (_, default) in SURVEY_TITLES.items()]
     s = _reject(r.select("response_id", "submitted", *vals), "survey", "response_id", survey_checks())
     return d.unionByName(t).unionByName(s).distinct()
 
