@@ -117,3 +117,13 @@ SELECT consultant_id, consultant_name, plan_type, year, quarter,
   CAST(ROUND(CAST(total_bonus AS DECIMAL(38,6)), 0) AS DOUBLE) AS total_bonus
 FROM qb ORDER BY year, quarter, plan_type NULLS FIRST, total_bonus DESC NULLS LAST
 """
+
+BONUS_TIER_DISTRIBUTION_SQL = _QB + """
+, long AS (SELECT year, quarter, plan_type, c AS component, a AS amount FROM qb, LATERAL (VALUES
+  ('company_booking_bonus', company_booking_bonus), ('recurring_business_bonus', recurring_business_bonus),
+  ('utilization_bonus', utilization_bonus), ('efficiency_bonus', efficiency_bonus),
+  ('timeline_bonus', timeline_bonus), ('customer_satisfaction_bonus', customer_satisfaction_bonus),
+  ('mbo_bonus', mbo_bonus)) AS v(c, a))
+SELECT year, quarter, plan_type, component, amount, COUNT(*) AS consultants FROM long
+GROUP BY year, quarter, plan_type, component, amount
+"""

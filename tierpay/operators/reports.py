@@ -268,3 +268,25 @@ def payout_report(results: DataFrame) -> DataFrame:
     cols += [round_half_up(F.col(src), 0).alias(dst) for src, dst in PAYOUT_TAIL]
     return results.select(*cols).orderBy(
         "year", "quarter", F.col("plan_type").asc_nulls_first(), F.col("total_bonus").desc_nulls_last())
+
+
+def tcv_by_participation(deals: DataFrame) -> DataFrame:
+    """Per consultant and period: credited value and distinct deals as owner and as collaborator.
+
+    Shows how much of a consultant's commission base comes from deals others
+    own; rows of other participation types count in neither split.
+    """
+    amount = money(F.col("deal_amount"))
+    ptype = F.col("participation_type")
+    g = deals.groupBy("consultant_id", *PERIOD).agg(
+        F.sum(F.when(ptype == "Owner", amount)).alias("owner"),
+        F.sum(F.when(ptype == "Collaborator", amount)).alias("collab"),
+        F.count_distinct(F.when(ptype == "Owner", F.col("deal_id"))).alias("owner_deals"),
+        F.count_distinct(F.when(ptype == "Collaborator", F.col("deal_id"))).alias("collaborator_deals"),
+    )
+    return g.select(
+        "consultant_id", *PERIOD,
+        as_double(F.coalesce(F.col("owner"), dec(0))).alias("owner_tcv"),
+        as_double(F.coalesce(F.col("collab"), dec(0))).alias("collaborator_tcv"),
+        "owner_deals", "collaborator_deals",
+    )

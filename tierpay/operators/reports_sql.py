@@ -136,3 +136,13 @@ UNION ALL SELECT 'deals_report', COUNT(*) FROM deals_report
 UNION ALL SELECT 'time_master', COUNT(*) FROM time_master
 ORDER BY table_name
 """
+
+TCV_BY_PARTICIPATION_SQL = f"""
+SELECT consultant_id, year, quarter,
+  CAST(COALESCE(SUM(CASE WHEN participation_type = 'Owner' THEN {MONEY} END), 0) AS DOUBLE) AS owner_tcv,
+  CAST(COALESCE(SUM(CASE WHEN participation_type = 'Collaborator' THEN {MONEY} END), 0) AS DOUBLE)
+    AS collaborator_tcv,
+  COUNT(DISTINCT CASE WHEN participation_type = 'Owner' THEN deal_id END) AS owner_deals,
+  COUNT(DISTINCT CASE WHEN participation_type = 'Collaborator' THEN deal_id END) AS collaborator_deals
+FROM deals_report GROUP BY consultant_id, year, quarter
+"""

@@ -168,6 +168,14 @@ def payout_forecast(spark: SparkSession, root: str) -> DataFrame:
     return _advisor.payout_forecast(_results(spark, root))
 
 
+def bonus_tier_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return _advisor.bonus_tier_distribution(_results(spark, root))
+
+
+def tcv_by_participation(spark: SparkSession, root: str) -> DataFrame:
+    return _reports.tcv_by_participation(tables(spark, root).deals_report)
+
+
 def payout_report(spark: SparkSession, root: str) -> DataFrame:
     return _reports.payout_report(_results(spark, root))
 
