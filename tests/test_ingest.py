@@ -32,6 +32,22 @@ RULES = [
 ]
 
 
+def ms(d):
+    return str(int(d.timestamp() * 1000))
+
+
+def entry(i, t, start, email, task):
+    return {"id": i, "time": t, "start": start, "user": {"email": email}, "task": {"name": task}}
+
+
+def text(v):
+    return {"textAnswers": {"answers": [{"value": v}]}, "scaleAnswer": None, "choiceAnswers": None}
+
+
+def scale(v):
+    return {"textAnswers": None, "scaleAnswer": {"answer": v}, "choiceAnswers": None}
+
+
 @pytest.fixture(scope="module")
 def landed(spark, tmp_path_factory):
     page1 = ([
@@ -49,9 +65,6 @@ def landed(spark, tmp_path_factory):
         ["dealname", "amount", "closedate", "dealstage", "hubspot_owner_id", "hs_analytics_source",
          "deal_currency_code"], p))} for i, p in recs], paging, at) for recs, paging, at in (page1, page2)]
     collaborators = [("A", ("o1", "  o2; o2 ;o1;;o9")), ("D", ("o9", "o3")), ("D", ("o9", "o2 ; o3"))]
-    ms = lambda d: str(int(d.timestamp() * 1000))
-    entry = lambda i, t, start, email, task: {"id": i, "time": t, "start": start,
-                                              "user": {"email": email}, "task": {"name": task}}
     sunday = dt.datetime(2025, 4, 6, 23, 30, tzinfo=UTC)
     time_pages = [([
         entry("1", "3600000", ms(sunday), "ana@example.org", "[XYZ] then [ABC-1] review"),
@@ -65,8 +78,6 @@ def landed(spark, tmp_path_factory):
                      {"title": "Contacto del cliente", "questionItem": {"question": {"questionId": "q2"}}},
                      {"title": "Cliente", "questionItem": {"question": {"questionId": "q3"}}},
                      {"title": "Calificación General", "questionItem": {"question": {"questionId": "q4"}}}])]
-    text = lambda v: {"textAnswers": {"answers": [{"value": v}]}, "scaleAnswer": None, "choiceAnswers": None}  # noqa
-    scale = lambda v: {"textAnswers": None, "scaleAnswer": {"answer": v}, "choiceAnswers": None}
     responses = [("F1", [
         {"responseId": "r1", "lastSubmittedTime": "2025-05-01T10:00:00Z",
          "answers": {"q1": text("The FRAUD scoring tool"), "q2": text("Eva"), "q4": scale("5 ")}},
