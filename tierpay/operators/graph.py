@@ -4,8 +4,10 @@ The graph is kept bipartite (consultant — deal) instead of expanding every
 deal into all consultant pairs, so a deal with many participants costs one
 row per participant. Components are found by min-label propagation: each
 deal takes the smallest label of its members, each consultant the smallest
-label of its deals, until nothing changes. Every round is two aggregations
-and a join; lineage is cut with a reliable checkpoint each round.
+label of its deals, until nothing changes. Each round also lets a consultant
+take its label's own label (pointer jumping), so long chains of
+collaborations collapse in a logarithmic number of rounds. Every round is a
+few aggregations and joins; lineage is cut with a reliable checkpoint.
 """
 
 from __future__ import annotations
@@ -27,9 +29,13 @@ def collaboration_groups(deals: DataFrame, max_rounds: int = 100) -> DataFrame:
     for _ in range(max_rounds):
         deal_label = edges.join(labels, "consultant_id").groupBy("deal_id").agg(F.min("label").alias("dl"))
         proposed = edges.join(deal_label, "deal_id").groupBy("consultant_id").agg(F.min("dl").alias("p"))
-        updated = labels.join(proposed, "consultant_id", "left").select(
-            "consultant_id", F.least(F.col("label"), F.coalesce(F.col("p"), F.col("label"))).alias("label"),
-            (F.col("p") < F.col("label")).alias("changed"),
+        stepped = labels.join(proposed, "consultant_id", "left").select(
+            "consultant_id", F.col("label").alias("old"),
+            F.least(F.col("label"), F.coalesce(F.col("p"), F.col("label"))).alias("label"))
+        hops = stepped.select(F.col("consultant_id").alias("label"), F.col("label").alias("jump"))
+        updated = stepped.join(hops, "label", "left").select(
+            "consultant_id", F.least(F.col("label"), F.coalesce(F.col("jump"), F.col("label"))).alias("label"),
+            (F.least(F.col("label"), F.coalesce(F.col("jump"), F.col("label"))) < F.col("old")).alias("changed"),
         ).checkpoint()
         changed = updated.where("changed").limit(1).count()
         labels = updated.drop("changed")
