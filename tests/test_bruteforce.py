@@ -116,3 +116,23 @@ def test_late_entries_lag_over_a_week(spark, sf001):
     rows = queries.late_time_entries(spark, sf001).collect()
     assert rows and all(r["lag_days"] >= 7 for r in rows)
     assert len({r["entry_id"] for r in rows}) == len(rows)
+
+
+def test_long_collaboration_chain_converges_in_few_rounds(spark):
+    from tierpay.operators.graph import collaboration_groups
+    from tierpay.sources.schemas import ALL_SCHEMAS
+    import datetime as dt
+    # Made-up chain: deal i links consultant i and consultant i + 1, plus one isolated consultant.
+    rows = []
+    for i in range(256):
+        for c in (i, i + 1):
+            rows.append((f"D{i:04d}", f"C{c:04d}", 1, 2025, "n", 1.0, dt.date(2025, 1, 1), "Owner", False,
+                         None, "", "PS"))
+    rows.append(("SOLO", "Z9999", 1, 2025, "n", 1.0, dt.date(2025, 1, 1), "Owner", False, None, "", "PS"))
+    rows.append(("SOLO", "UNKNOWN", 1, 2025, "n", 1.0, dt.date(2025, 1, 1), "Owner", False, None, "", "PS"))
+    deals = spark.createDataFrame(rows, ALL_SCHEMAS["deals_report"])
+    got = {r["consultant_id"]: r for r in collaboration_groups(deals, max_rounds=20).collect()}
+    assert len(got) == 258 and "UNKNOWN" not in got
+    assert {r["group_id"] for c, r in got.items() if c != "Z9999"} == {"C0000"}
+    assert got["C0200"]["group_size"] == 257 and got["C0200"]["deals"] == 256
+    assert (got["Z9999"]["group_id"], got["Z9999"]["group_size"], got["Z9999"]["deals"]) == ("Z9999", 1, 1)
