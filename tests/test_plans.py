@@ -46,3 +46,9 @@ def test_top_k_limits_before_the_shuffle(spark, sf0001):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in final and "Partial" in final
+
+
+def test_command_line_lists_every_named_query():
+    from tierpay.__main__ import available
+    names = available()
+    assert "quarterly_bonuses" in names and "store_root" not in names and len(names) >= 60
