@@ -21,7 +21,6 @@ class Step:
     threshold: Decimal
     value: object
     inclusive: bool = True
-    label: str | None = None
 
     def reached(self, metric: Column) -> Column:
         t = dec(self.threshold)
@@ -32,7 +31,6 @@ class Step:
 class Ladder:
     steps: tuple[Step, ...]
     default: object = 0
-    default_label: str | None = None
 
     def value(self, metric: Column, as_literal=lambda v: F.lit(v)) -> Column:
         """Payout of the first step reached; the default otherwise (also for NULL)."""
@@ -43,14 +41,6 @@ class Ladder:
         default = as_literal(self.default)
         return default if expr is None else expr.otherwise(default)
 
-    def label(self, metric: Column) -> Column:
-        """Label of the first step reached; the default label otherwise."""
-        expr = None
-        for step in self.steps:
-            lit = F.lit(step.label)
-            expr = F.when(step.reached(metric), lit) if expr is None else expr.when(step.reached(metric), lit)
-        return expr.otherwise(F.lit(self.default_label))
-
     def next_threshold(self, metric: Column) -> Column:
         """Lowest threshold not yet reached; NULL at the top step."""
         expr = None
@@ -61,12 +51,10 @@ class Ladder:
         return expr
 
 
-def ladder(*steps, default=0, default_label=None) -> Ladder:
-    """Build a ladder from ``(threshold, value[, inclusive[, label]])`` tuples."""
+def ladder(*steps, default=0) -> Ladder:
+    """Build a ladder from ``(threshold, value[, inclusive])`` tuples, first match first."""
     built = []
     for s in steps:
         threshold, value, *rest = s
-        inclusive = rest[0] if rest else True
-        label = rest[1] if len(rest) > 1 else None
-        built.append(Step(Decimal(str(threshold)), value, inclusive, label))
-    return Ladder(tuple(built), default, default_label)
+        built.append(Step(Decimal(str(threshold)), value, rest[0] if rest else True))
+    return Ladder(tuple(built), default)

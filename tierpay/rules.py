@@ -57,12 +57,6 @@ class BonusRules:
     satisfaction_bonus: dict = field(default_factory=lambda: {SALES: 500.0, HYBRID: 250.0, DELIVERY: 250.0})
     mbo_bonus: dict = field(default_factory=lambda: {SALES: 500.0, HYBRID: 250.0, DELIVERY: 250.0})
 
-    def booking_ladder(self, target=None) -> Ladder:
-        """Company booking ladder at a fixed target (multipliers folded into thresholds)."""
-        t = self.company_target if target is None else Decimal(str(target))
-        return ladder(*[(t * m, v, True, label) for m, v, label in self.booking_multipliers],
-                      default=0.0, default_label=self.booking_default_label)
-
 
 DEFAULT_RULES = BonusRules()
 
