@@ -56,12 +56,14 @@ def default_as_of(spark: SparkSession, root: str) -> _dt.datetime:
 
 
 def latest_active_period(spark: SparkSession, root: str) -> tuple[int, int]:
+    """``(year, quarter)`` of the newest active period in ``time_master``."""
     t = tables(spark, root).time_master
     row = _company.active_periods(t).orderBy(F.col("year").desc(), F.col("quarter").desc()).first()
     return (int(row["year"]), int(row["quarter"])) if row else (1970, 1)
 
 
 def _results(spark: SparkSession, root: str) -> DataFrame:
+    """Bonus results the advisor analytics read: computed from the tables under ``root``."""
     return quarterly_bonuses(spark, root)
 
 
@@ -94,24 +96,29 @@ def bonus_with_period_targets(spark: SparkSession, root: str, as_of=None) -> Dat
 
 
 def company_metrics_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """One row per ``time_master`` period: booking, recurring share, satisfaction, tiers."""
     t = tables(spark, root)
     return _company.company_metrics_by_period(t.time_master, t.deals_report, t.customer_satisfaction)
 
 
 def individual_tcv(spark: SparkSession, root: str) -> DataFrame:
+    """Contract value credited per consultant and period, every row at full amount."""
     return _individual.individual_tcv(tables(spark, root).deals_report)
 
 
 def project_utilization(spark: SparkSession, root: str) -> DataFrame:
+    """Per consultant and period with at least one assigned row: project and all hours."""
     t = tables(spark, root)
     return _individual.project_utilization(t.consultant_report, t.consultant_projects_master)
 
 
 def timeline_adherence(spark: SparkSession, root: str) -> DataFrame:
+    """Finished assignments per consultant and period and the unrounded on-time percent."""
     return _individual.timeline_adherence(tables(spark, root).consultant_projects_master)
 
 
 def eligible_consultants(spark: SparkSession, root: str) -> DataFrame:
+    """Master rows eligible for compensation and active; a NULL flag excludes."""
     return _individual.eligible_consultants(tables(spark, root).consultant_master)
 
 
@@ -133,50 +140,62 @@ def rebuild_bonus_history(spark: SparkSession, root: str, as_of=None) -> DataFra
 
 
 def latest_bonus(spark: SparkSession, root: str, ids=None, quarter=None, year=None) -> DataFrame:
+    """Newest result row per consultant, or the row of one period when both parts are given."""
     return _advisor.latest_bonus(_results(spark, root), ids, quarter, year)
 
 
 def bonus_breakdown(spark: SparkSession, root: str, ids=None, quarter=None, year=None) -> DataFrame:
+    """The eight components of each consultant's latest row, long form, in three groups."""
     return _advisor.bonus_breakdown(_results(spark, root), ids, quarter, year)
 
 
 def improvement_recommendations(spark: SparkSession, root: str, ids=None, plan_type=None) -> DataFrame:
+    """One tip per consultant whose newest row falls short of the plan's top primary tier."""
     return _advisor.improvement_recommendations(_results(spark, root), ids, plan_type)
 
 
 def plan_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Per period and plan: consultants paid and mean, highest and lowest bonus and rates."""
     return _advisor.plan_dashboard(_results(spark, root))
 
 
 def compare_to_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Each result row beside the means of its peers (same period and plan, itself included)."""
     return _advisor.compare_to_plan(_results(spark, root))
 
 
 def bonus_history_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Total bonus per consultant and period with the change from the previous period."""
     return _advisor.bonus_history_trend(_results(spark, root))
 
 
 def payout_cost_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Bonus cost per period and plan for accruals, by component family."""
     return _advisor.payout_cost_by_period(_results(spark, root))
 
 
 def next_tier_gap(spark: SparkSession, root: str) -> DataFrame:
+    """How much more TCV (Sales) or project hours (Hybrid, Delivery) reach the next tier."""
     return _advisor.next_tier_gap(_results(spark, root))
 
 
 def payout_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next quarter's total bonus per consultant from its last ``history`` periods."""
     return _advisor.payout_forecast(_results(spark, root))
 
 
 def bonus_tier_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Per period, plan and tiered component: how many result rows were paid each amount."""
     return _advisor.bonus_tier_distribution(_results(spark, root))
 
 
 def tcv_by_participation(spark: SparkSession, root: str) -> DataFrame:
+    """Per consultant and period: credited value and distinct deals as owner and as collaborator."""
     return _reports.tcv_by_participation(tables(spark, root).deals_report)
 
 
 def payout_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rounded payout sheet per result row, by period, plan and total descending."""
     return _reports.payout_report(_results(spark, root))
 
 
@@ -184,59 +203,72 @@ def payout_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def consultant_roster(spark: SparkSession, root: str) -> DataFrame:
+    """Every master row unchanged, by plan (NULL first) then name, byte order."""
     return _reports.consultant_roster(tables(spark, root).consultant_master)
 
 
 def consultant_status(spark: SparkSession, root: str) -> DataFrame:
+    """Status listing: the five master columns, no flag filter, by plan then name."""
     return _reports.consultant_status(tables(spark, root).consultant_master)
 
 
 def tcv_by_consultant(spark: SparkSession, root: str) -> DataFrame:
+    """Per consultant and period (no master join): distinct deals and credited value."""
     return _reports.tcv_by_consultant(tables(spark, root).deals_report)
 
 
 def hours_by_consultant(spark: SparkSession, root: str) -> DataFrame:
+    """Per master consultant and period: time rows, total hours, mean hours per row (1 dp)."""
     t = tables(spark, root)
     return _reports.hours_by_consultant(t.consultant_report, t.consultant_master)
 
 
 def hours_detail(spark: SparkSession, root: str) -> DataFrame:
+    """``hours_by_consultant`` plus the first week start and last week end reported."""
     t = tables(spark, root)
     return _reports.hours_detail(t.consultant_report, t.consultant_master)
 
 
 def project_hours_vs_sow(spark: SparkSession, root: str) -> DataFrame:
+    """Per assignment group: hours of the pair from any period against the SOW."""
     t = tables(spark, root)
     return _reports.project_hours_vs_sow(t.consultant_projects_master, t.consultant_report)
 
 
 def sow_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per assignment group with the consultant's name: hours against SOW and a warning text."""
     t = tables(spark, root)
     return _reports.sow_status(t.consultant_projects_master, t.consultant_master, t.consultant_report)
 
 
 def booking_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per period: distinct deals, participant rows, sum of distinct amounts, credited TCV."""
     return _company.booking_reconciliation(tables(spark, root).deals_report)
 
 
 def satisfaction_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Every survey row, by period then stars descending (NULL last)."""
     return _reports.satisfaction_listing(tables(spark, root).customer_satisfaction)
 
 
 def tcv_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Per master consultant and period: credited TCV, recurring part and the deals behind it."""
     t = tables(spark, root)
     return _reports.tcv_detail(t.deals_report, t.consultant_master)
 
 
 def company_booking_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Finance view per period present in deals: summary-basis booking and tier labels."""
     return _company.company_booking_summary(tables(spark, root).deals_report)
 
 
 def deal_participants(spark: SparkSession, root: str) -> DataFrame:
+    """Per deal variant and period: its value and the participants, collaborators first."""
     return _reports.deal_participants(tables(spark, root).deals_report)
 
 
 def executive_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per eligible consultant × period: TCV, deals, all hours and the expected primary tier."""
     t = tables(spark, root)
     return _reports.executive_summary(t.consultant_master, t.deals_report, t.consultant_report, t.time_master)
 
@@ -246,6 +278,7 @@ BONUS_STORE_INPUTS = ["deals_report", "consultant_master", "consultant_report",
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """``table_name, total_rows`` for each named frame, by name."""
     t = tables(spark, root)
     return _reports.table_row_counts({name: getattr(t, name) for name in BONUS_STORE_INPUTS})
 
@@ -254,99 +287,121 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unassigned_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Per consultant and period: hours on projects the consultant is never assigned to."""
     t = tables(spark, root)
     return _audits.unassigned_hours(t.consultant_report, t.consultant_projects_master)
 
 
 def unknown_id_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per fact table and period: rows carrying the placeholder consultant or project id."""
     t = tables(spark, root)
     return _audits.unknown_id_share(t.consultant_report, t.deals_report, t.customer_satisfaction)
 
 
 def orphan_consultant_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Consultant ids used in a fact table that the master does not list."""
     t = tables(spark, root)
     return _audits.orphan_consultant_ids(t.consultant_master, t.deals_report, t.consultant_report,
                                          t.consultant_projects_master)
 
 
 def duplicate_time_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Report ids stored more than once, how many versions exist and the hours double counting adds."""
     return _audits.duplicate_time_entries(tables(spark, root).consultant_report)
 
 
 def duplicate_assignments(spark: SparkSession, root: str) -> DataFrame:
+    """Project and consultant pairs listed more than once, across all periods."""
     return _audits.duplicate_assignments(tables(spark, root).consultant_projects_master)
 
 
 def deal_amount_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Deals whose participant rows disagree on amount, flag, name, close date or period."""
     return _audits.deal_amount_conflicts(tables(spark, root).deals_report)
 
 
 def master_plan_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Master ids listed more than once, and ids with a plan outside the three known plans."""
     return _audits.master_plan_conflicts(tables(spark, root).consultant_master)
 
 
 def inactive_eligible_consultants(spark: SparkSession, root: str) -> DataFrame:
+    """Eligible, active consultants with neither deals nor hours in an active period."""
     t = tables(spark, root)
     return _audits.inactive_eligible_consultants(t.consultant_master, t.deals_report, t.consultant_report,
                                                  t.time_master)
 
 
 def missing_timesheet_weeks(spark: SparkSession, root: str) -> DataFrame:
+    """Mondays of active periods (up to the latest reported week) with no time from an"""
     t = tables(spark, root)
     return _audits.missing_timesheet_weeks(spark, t.consultant_master, t.consultant_report, t.time_master)
 
 
 def projects_at_risk(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Unfinished assignments past their planned end or over their SOW hours as of a date."""
     t = tables(spark, root)
     as_of = (default_as_of(spark, root) - _dt.timedelta(days=1)).date() if as_of is None else as_of
     return _audits.projects_at_risk(t.consultant_projects_master, t.consultant_report, as_of)
 
 
 def weekly_timesheet_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Hours per consultant and week (across quarters), flagging weeks under the standard."""
     return _audits.weekly_timesheet_completeness(tables(spark, root).consultant_report)
 
 
 def project_hours_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Hours per project and period with entries and distinct people logging."""
     return _audits.project_hours_by_period(tables(spark, root).consultant_report)
 
 
 def project_satisfaction(spark: SparkSession, root: str) -> DataFrame:
+    """Per project and period: responses, rated responses, mean stars and low ratings."""
     return _stats.project_satisfaction(tables(spark, root).customer_satisfaction)
 
 
 def client_satisfaction_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per client (case and surrounding blanks ignored) and period: responses, mean stars, change."""
     return _stats.client_satisfaction_trend(tables(spark, root).customer_satisfaction)
 
 
 def survey_rating_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Per period and stars value (NULL its own group): responses and share of the period."""
     return _stats.survey_rating_distribution(tables(spark, root).customer_satisfaction)
 
 
 def top_clients_by_booking(spark: SparkSession, root: str) -> DataFrame:
+    """The k clients with the largest booking per period (each deal variant once), ties kept."""
     return _stats.top_clients_by_booking(tables(spark, root).deals_report)
 
 
 def top_sellers_per_period(spark: SparkSession, root: str) -> DataFrame:
+    """The k consultants with the most credited value per period, ties kept."""
     return _stats.top_sellers_per_period(tables(spark, root).deals_report)
 
 
 def hours_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of per-consultant hours per period."""
     return _stats.hours_quantiles_approx(tables(spark, root).consultant_report)
 
 
 def distinct_deals_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Per period and channel: rows, estimated distinct deals and distinct consultants."""
     return _stats.distinct_deals_approx(tables(spark, root).deals_report)
 
 
 def channel_bookings(spark: SparkSession, root: str) -> DataFrame:
+    """Per period and channel: distinct deals, booking and recurring booking, each deal once."""
     return _company.channel_bookings(tables(spark, root).deals_report)
 
 
 def booking_definition_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per period, the three company-booking figures and whether they disagree."""
     return _company.booking_definition_drift(tables(spark, root).deals_report)
 
 
 def collaboration_groups(spark: SparkSession, root: str) -> DataFrame:
+    """One row per consultant: smallest id of its group, group size and the group's deals."""
     checkpoint_root(spark)
     return _graph.collaboration_groups(tables(spark, root).deals_report)
 
@@ -355,22 +410,27 @@ def collaboration_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def deal_records(spark: SparkSession, root: str) -> DataFrame:
+    """One row per deal record of every page; a record on two pages gives two rows."""
     return _payloads.deal_records(tables(spark, root).deal_pages)
 
 
 def time_entry_records(spark: SparkSession, root: str) -> DataFrame:
+    """One row per time entry of every fetch, fields as text."""
     return _payloads.time_entry_records(tables(spark, root).time_entry_pages)
 
 
 def survey_question_map(spark: SparkSession, root: str) -> DataFrame:
+    """Answerable questions of each form with their 0-based item position and title."""
     return _payloads.survey_question_map(tables(spark, root).survey_forms)
 
 
 def survey_answer_records(spark: SparkSession, root: str) -> DataFrame:
+    """One row per answered question of every response, with the value a sync would read."""
     return _payloads.survey_answer_records(tables(spark, root).survey_responses)
 
 
 def ingestion_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed record the syncs would refuse, with the reason, no time window."""
     t = tables(spark, root)
     return _ingest.ingestion_rejects(t.deal_pages, t.time_entry_pages, t.survey_responses, t.survey_forms)
 
@@ -409,6 +469,7 @@ def periods_to_recompute(spark: SparkSession, root: str, since=None) -> DataFram
 
 
 def overlapping_time_entries(spark: SparkSession, root: str) -> DataFrame:
+    """One row per time entry of every fetch, fields as text."""
     from tierpay.operators.overlaps import overlapping_entries
     return overlapping_entries(_payloads.time_entry_records(tables(spark, root).time_entry_pages))
 
