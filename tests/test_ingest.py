@@ -168,3 +168,18 @@ def test_flattened_records(spark, landed):
                for r in queries.survey_answer_records(spark, landed).collect()}
     assert answers[("r1", "q4")] == ("scale", "5 ") and answers[("r2", "q4")] == ("text", "4.5")
     assert len(answers) == 5
+
+
+def test_late_entries_and_periods_to_recompute(spark, landed):
+    from tierpay.plans import queries
+    late = {r["entry_id"]: r["lag_days"] for r in queries.late_time_entries(spark, landed).collect()}
+    assert late == {"5": 97}
+    since = dt.datetime(2025, 1, 1, tzinfo=UTC)
+    got = {(r["year"], r["quarter"], r["source"]): r["records"]
+           for r in queries.periods_to_recompute(spark, landed, since=since).collect()}
+    assert got == {(2025, 2, "time_entry"): 3, (2024, 4, "time_entry"): 1, (2025, 2, "deal"): 5,
+                   (2025, 2, "survey"): 3}
+    later = dt.datetime(2025, 6, 1, 1, 30, tzinfo=UTC)
+    got = {(r["year"], r["quarter"], r["source"]): r["records"]
+           for r in queries.periods_to_recompute(spark, landed, since=later).collect()}
+    assert got == {}
