@@ -52,3 +52,10 @@ def test_command_line_lists_every_named_query():
     from tierpay.__main__ import available
     names = available()
     assert "quarterly_bonuses" in names and "store_root" not in names and len(names) >= 60
+
+
+@pytest.mark.parametrize("name", ["quarterly_bonuses", "executive_summary", "inactive_eligible_consultants",
+                                  "bonus_with_period_targets", "missing_timesheet_weeks"])
+def test_no_cross_or_nested_loop_joins(spark, sf0001, name):
+    text = plan_text(getattr(queries, name)(spark, sf0001))
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierpay.functions.numbers import as_double, hours, sum_hours
-from tierpay.operators.company import active_periods
+from tierpay.operators.company import active_periods, period_list, with_periods
 from tierpay.operators.individual import eligible_consultants
 from tierpay.rules import DELIVERY, HYBRID, PLANS
 
@@ -140,8 +140,8 @@ def inactive_eligible_consultants(master: DataFrame, deals: DataFrame, report: D
                                   time_master: DataFrame) -> DataFrame:
     """Eligible, active consultants with neither deals nor hours in an active period."""
     people = eligible_consultants(master).groupBy("consultant_id").agg(F.min("plan_type").alias("plan_type"))
-    # Active periods come from the fixed-size calendar table: a bounded broadcast.
-    grid = people.crossJoin(F.broadcast(active_periods(time_master)))
+    # Active periods come from the fixed-size calendar table, so they are attached per row.
+    grid = with_periods(people, period_list(active_periods(time_master)))
     keys = ["consultant_id", *PERIOD]
     with_deals = deals.select(*keys).distinct()
     with_hours = report.select(*keys).distinct()

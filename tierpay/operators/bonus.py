@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierpay.functions.numbers import as_double, dec, exceeds_share, ratio_half_up
-from tierpay.operators.company import PERIOD, company_metrics
+from tierpay.operators.company import PERIOD, company_metrics, with_periods
+from tierpay.operators.company import period_list as _period_list
 from tierpay.operators.individual import (
     eligible_consultants, individual_tcv_exact, project_utilization_exact, timeline_counts,
 )
@@ -146,12 +147,16 @@ def quarterly_bonuses(master: DataFrame, deals: DataFrame, report: DataFrame, pr
     """The 25-column bonus results for every eligible consultant × row of ``periods``.
 
     ``periods`` is the spine (``year, quarter`` and, with ``period_targets``,
-    the period's own booking and recurring targets). ``period_list``, when
-    given, lets the fact scans prune to those periods; the assignment
-    multiplicity always reads every period, as the rules require.
+    the period's own booking and recurring targets); it is a handful of rows
+    and is collected to pair each consultant with each period without a
+    join. The fact scans prune to the spine's periods (or ``period_list``);
+    the assignment multiplicity always reads every period, as the rules require.
     ``as_of`` becomes ``calculation_date`` (the current time when omitted).
     ``extra_columns`` keeps further company columns (such as ``company_target``) after the 25.
     """
+    spine = _period_list(periods)
+    if period_list is None:
+        period_list = spine
     company = company_metrics(periods, _in_periods(deals, period_list), _in_periods(surveys, period_list),
                               rules, period_targets=period_targets)
     eligible = eligible_consultants(master)
@@ -162,9 +167,9 @@ def quarterly_bonuses(master: DataFrame, deals: DataFrame, report: DataFrame, pr
         F.when(F.col("matched"), F.col("total_quarter_hours")).alias("total_quarter_hours"),
     )
     timeline = timeline_counts(_in_periods(projects, period_list))
-    # The period spine is bounded by the calendar (a few rows per year), so broadcasting it is safe.
+    # Company metrics have one row per period of the bounded calendar spine: broadcasting them is safe.
     base = (
-        eligible.crossJoin(F.broadcast(company))
+        with_periods(eligible, spine).join(F.broadcast(company), PERIOD)
         .join(tcv, CONSULTANT_PERIOD, "left")
         .join(util, CONSULTANT_PERIOD, "left")
         .join(timeline, CONSULTANT_PERIOD, "left")

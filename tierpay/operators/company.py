@@ -188,6 +188,24 @@ def channel_bookings(deals: DataFrame) -> DataFrame:
     )
 
 
+def period_list(periods: DataFrame) -> list[tuple[int, int]]:
+    """The distinct ``(year, quarter)`` pairs of a period spine, on the driver.
+
+    Spines come from the fixed-size calendar table or an explicit list, so
+    the collected list is bounded (four entries per calendar year).
+    """
+    rows = periods.select("year", "quarter").distinct().collect()
+    return sorted((int(r[0]), int(r[1])) for r in rows if r[0] is not None and r[1] is not None)
+
+
+def with_periods(df: DataFrame, periods: list[tuple[int, int]]) -> DataFrame:
+    """Each row of ``df`` once per listed period (``year``, ``quarter`` added), without a join."""
+    items = [F.struct(F.lit(y).cast("bigint").alias("year"), F.lit(q).cast("bigint").alias("quarter"))
+             for y, q in periods]
+    arr = F.array(*items) if items else F.array().cast("array<struct<year:bigint,quarter:bigint>>")
+    return df.select("*", F.inline(arr))
+
+
 def active_periods(time_master: DataFrame) -> DataFrame:
     return time_master.where(F.coalesce(F.col("active"), F.lit(False))).select(*PERIOD).distinct()
 

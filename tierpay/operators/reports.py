@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from tierpay.functions.numbers import (
     as_double, dec, hours, money, plain_number, ratio_half_up, round_half_up, sum_hours, sum_money, times_count,
 )
+from tierpay.operators.company import period_list, with_periods
 from tierpay.operators.individual import eligible_consultants
 from tierpay.rules import DELIVERY, HOURS_TIER_LABELS, HYBRID, SALES, TCV_TIER_LABELS
 
@@ -202,12 +203,12 @@ def executive_summary(master: DataFrame, deals: DataFrame, report: DataFrame, ti
     The hours tier reads all logged hours, assigned or not, unlike the bonus,
     which counts matched project hours only.
     """
-    periods = time_master.select(*PERIOD).distinct()
+    periods = period_list(time_master)
     tcv = deals.groupBy("consultant_id", *PERIOD).agg(
         sum_money(F.col("deal_amount")).alias("tcv"), F.count_distinct("deal_id").alias("deals_count"))
     hrs = report.groupBy("consultant_id", *PERIOD).agg(sum_hours(F.col("logged_hours")).alias("h"))
-    # The period spine comes from the fixed-size calendar table; broadcasting it is bounded.
-    base = (eligible_consultants(master).crossJoin(F.broadcast(periods))
+    # The period spine comes from the fixed-size calendar table, so it is attached per row.
+    base = (with_periods(eligible_consultants(master), periods)
             .join(tcv, ["consultant_id", *PERIOD], "left").join(hrs, ["consultant_id", *PERIOD], "left"))
     plan = F.col("plan_type")
     t = F.coalesce(F.col("tcv"), dec(0))
