@@ -76,3 +76,34 @@ def test_rebuild_clears_periods_left_without_eligible_consultants(spark, tmp_pat
     write_tables(spark, src, data)
     assert jobs.rebuild_bonus_history(spark, src, dst, AS_OF).count() == 0
     assert read_table(spark, dst, "quarterly_bonus_results").count() == 0
+
+
+def test_recompute_only_periods_with_new_landed_data(spark, sf0001, tmp_path):
+    dst = str(tmp_path / "store")
+    jobs.rebuild_bonus_history(spark, sf0001, dst, AS_OF)
+    before = rows(read_table(spark, dst, "quarterly_bonus_results"))
+    later = dt.datetime(2026, 7, 2, tzinfo=dt.timezone.utc)
+    landed = queries.periods_to_recompute(spark, sf0001, since=AS_OF).select("year", "quarter").distinct().collect()
+    touched = {(r["year"], r["quarter"]) for r in landed}
+    active = {(r["year"], r["quarter"]) for r in read_table(spark, sf0001, "time_master").where("active").collect()}
+    got = jobs.recompute_changed_periods(spark, sf0001, sf0001, dst, AS_OF, later)
+    assert {(r["year"], r["quarter"]) for r in got.collect()} == touched & active
+    after = read_table(spark, dst, "quarterly_bonus_results")
+    untouched = [r for r in rows(after) if (r[4], r[3]) not in touched]
+    assert untouched == [r for r in before if (r[4], r[3]) not in touched]
+    assert {r["calculation_date"] for r in got.collect()} <= {later.replace(tzinfo=None)}
+    none = jobs.recompute_changed_periods(spark, sf0001, sf0001, dst, dt.datetime(2030, 1, 1), later)
+    assert none.count() == 0
+
+
+def test_adding_a_collaborator_leaves_company_booking_unchanged(spark, tmp_path):
+    data = seed_rows()
+    base = {r["consultant_id"]: r for r in queries.quarterly_bonuses(
+        spark, write_tables(spark, str(tmp_path / "a"), data), as_of=AS_OF).collect()}
+    extra = [d for d in data["deals_report"] if d[0] == "DEAL09"][0]
+    data["deals_report"] = data["deals_report"] + [(extra[0], "CONS002", *extra[2:7], "Collaborator", *extra[8:])]
+    more = {r["consultant_id"]: r for r in queries.quarterly_bonuses(
+        spark, write_tables(spark, str(tmp_path / "b"), data), as_of=AS_OF).collect()}
+    for c in base:
+        assert more[c]["company_booking_total"] == base[c]["company_booking_total"]
+    assert more["CONS002"]["individual_tcv"] == base["CONS002"]["individual_tcv"] + 110000

@@ -13,7 +13,7 @@ from tierpay.plans import queries
 from tierpay.session import build_session
 
 
-HELPERS = {"store_root", "default_as_of", "latest_active_period"}
+HELPERS = {"store_root", "default_as_of", "latest_active_period", "latest_fetch"}
 
 
 def available() -> list[str]:

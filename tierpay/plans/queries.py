@@ -136,6 +136,27 @@ def rebuild_bonus_history(spark: SparkSession, root: str, as_of=None) -> DataFra
     return _jobs.rebuild_bonus_history(spark, root, store_root(spark, root), as_of)
 
 
+def latest_fetch(spark: SparkSession, root: str) -> _dt.datetime:
+    """Latest ``fetched_at`` over the landed deal, time-entry and survey documents."""
+    t = tables(spark, root)
+    parts = [t.deal_pages, t.time_entry_pages, t.survey_responses]
+    union = parts[0].select("fetched_at").unionByName(parts[1].select("fetched_at")) \
+        .unionByName(parts[2].select("fetched_at"))
+    ts = union.agg(F.max("fetched_at").alias("m")).first()["m"]
+    return ts.replace(tzinfo=_dt.timezone.utc) if ts is not None and ts.tzinfo is None else ts
+
+
+def recompute_changed_periods(spark: SparkSession, root: str, since=None, as_of=None) -> DataFrame:
+    """Recompute and store the bonuses of periods whose landed inputs arrived after ``since``.
+
+    Defaults: ``since`` is the last bonus run (midnight after the last active
+    period), and the recomputation is stamped with the latest landed fetch.
+    """
+    since = default_as_of(spark, root) if since is None else since
+    as_of = latest_fetch(spark, root) if as_of is None else as_of
+    return _jobs.recompute_changed_periods(spark, root, root, store_root(spark, root), since, as_of)
+
+
 # ---------------------------------------------------------------- advisor
 
 
