@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierpay.sources.schemas import ALL_SCHEMAS, PERIOD_PARTITIONED, REJECTS
-from tierpay.sources.tables import table_path
+from tierpay.sources.tables import table_exists, table_path
 
 
 def _ordered(df: DataFrame, name: str) -> DataFrame:
@@ -85,12 +85,9 @@ def append_rejects(rejects: DataFrame, root: str, name: str = "ingestion_rejects
     path = table_path(root, name)
     spark = rejects.sparkSession
     new = rejects.select(*REJECTS.fieldNames()).distinct()
-    try:
+    if table_exists(spark, root, name):
         stored = spark.read.schema(REJECTS).parquet(path)
         new = new.join(stored, REJECTS.fieldNames(), "left_anti").checkpoint()
-    except Exception as exc:  # the quarantine table does not exist yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
     new.write.mode("append").parquet(path)
 
 

@@ -21,6 +21,13 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_exists(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether ``<root>/<name>.parquet`` exists, on any Hadoop-compatible file system."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table by name with its explicit schema, columns in declared order."""
     schema = ALL_SCHEMAS[name]
