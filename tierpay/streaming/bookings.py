@@ -17,6 +17,7 @@ from tierpay.functions.text import iso_instant, number_value
 from tierpay.plans import ingest
 from tierpay.sources.schemas import DEAL_PAGES
 from tierpay.streaming import state as st
+from tierpay.streaming.landing import landing_stream, run_until_caught_up
 
 BOOKINGS = "year bigint, quarter bigint, deals bigint, booking double"
 
@@ -27,7 +28,6 @@ def bookings_stream(spark: SparkSession, folder: str, dst: str, checkpoint: str,
 
     ``folder`` is the landing folder of deal pages (``pattern`` filters file names).
     """
-    from tierpay.streaming.time_entries import landing_stream
     pages = landing_stream(spark, DEAL_PAGES, folder, pattern, max_files)
     r = pages.select(F.explode("results").alias("r"), "fetched_at")
     amount = F.col("r.properties.amount")
@@ -53,14 +53,8 @@ def bookings_stream(spark: SparkSession, folder: str, dst: str, checkpoint: str,
             (F.col("micros").cast(T.DecimalType(38, 0)) / F.lit(1_000_000)).cast(T.DoubleType()).alias("booking"),
         ).write.mode("overwrite").parquet(path)
 
-    q = (totals.writeStream.outputMode("complete").foreachBatch(write_batch)
-         .option("checkpointLocation", checkpoint))
-    q = q.trigger(availableNow=True).start() if available_now else q.start()
-    if available_now:
-        q.awaitTermination()
-        if q.exception():
-            raise q.exception()
-    return q
+    return run_until_caught_up(totals.writeStream.outputMode("complete").foreachBatch(write_batch)
+                               .option("checkpointLocation", checkpoint), available_now)
 
 
 def read_bookings(spark: SparkSession, dst: str) -> DataFrame:
