@@ -1,13 +1,8 @@
 """Collaboration groups: connected components of consultants linked by shared deals.
 
-The graph is kept bipartite (consultant — deal) instead of expanding every
-deal into all consultant pairs, so a deal with many participants costs one
-row per participant. Components are found by min-label propagation: each
-deal takes the smallest label of its members, each consultant the smallest
-label of its deals, until nothing changes. Each round also lets a consultant
-take its label's own label (pointer jumping), so long chains of
-collaborations collapse in a logarithmic number of rounds. Every round is a
-few aggregations and joins; lineage is cut with a reliable checkpoint.
+A deal with many participants is not expanded into all consultant pairs: each
+participant is linked to the deal's smallest consultant id, which connects the
+same people with one row per participant.
 """
 
 from __future__ import annotations
@@ -15,34 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierpay.operators.components import connected_components
+
 UNKNOWN_CONSULTANT = "UNKNOWN"
 
 
-def collaboration_groups(deals: DataFrame, max_rounds: int = 100) -> DataFrame:
+def collaboration_groups(deals: DataFrame) -> DataFrame:
     """One row per consultant: smallest id of its group, group size and the group's deals.
 
     Requires a checkpoint directory (``spark.checkpoint.dir``).
     """
-    edges = deals.where(F.col("consultant_id") != UNKNOWN_CONSULTANT) \
-        .select("deal_id", "consultant_id").distinct().checkpoint()
-    labels = edges.select("consultant_id").distinct().withColumn("label", F.col("consultant_id")).checkpoint()
-    for _ in range(max_rounds):
-        deal_label = edges.join(labels, "consultant_id").groupBy("deal_id").agg(F.min("label").alias("dl"))
-        proposed = edges.join(deal_label, "deal_id").groupBy("consultant_id").agg(F.min("dl").alias("p"))
-        stepped = labels.join(proposed, "consultant_id", "left").select(
-            "consultant_id", F.col("label").alias("old"),
-            F.least(F.col("label"), F.coalesce(F.col("p"), F.col("label"))).alias("label"))
-        hops = stepped.select(F.col("consultant_id").alias("label"), F.col("label").alias("jump"))
-        updated = stepped.join(hops, "label", "left").select(
-            "consultant_id", F.least(F.col("label"), F.coalesce(F.col("jump"), F.col("label"))).alias("label"),
-            (F.least(F.col("label"), F.coalesce(F.col("jump"), F.col("label"))) < F.col("old")).alias("changed"),
-        ).checkpoint()
-        changed = updated.where("changed").limit(1).count()
-        labels = updated.drop("changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"collaboration groups did not converge in {max_rounds} rounds")
+    members = deals.where(F.col("consultant_id") != UNKNOWN_CONSULTANT).select("deal_id", "consultant_id").distinct()
+    first = members.groupBy("deal_id").agg(F.min("consultant_id").alias("first_id"))
+    labels = connected_components(members.join(first, "deal_id"), "consultant_id", "first_id") \
+        .select(F.col("node").alias("consultant_id"), F.col("component").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     member_deals = deals.select("deal_id", "consultant_id").join(labels, "consultant_id") \
         .select("label", "deal_id").distinct().groupBy("label").agg(F.count(F.lit(1)).alias("deals"))
