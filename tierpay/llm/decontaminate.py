@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierpay.llm.words import utf8, word_groups
+from tierpay.llm.words import in_small_batches, utf8, word_groups
 
 WINDOW_WORDS = 13
 COVERAGE_ONE_IN = 20
@@ -182,7 +182,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_id: s
     it is shorter. NULL and empty texts, and items without words, have no
     windows. Repeated items and rows count like any other.
     """
-    out = docs.drop(*FOUND).withColumns({
+    out = in_small_batches(docs).drop(*FOUND).withColumns({
         "n_words": F.lit(None).cast("bigint"), "spans": F.array().cast(T.ArrayType(SPAN)),
         "items": F.array().cast("array<string>")})
     blocks = iter(_item_blocks(items, item_id, item_text))

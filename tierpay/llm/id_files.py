@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tierpay.llm.words import in_small_batches
+
 MAGIC = b"IDFILE01"
 #: Magic, documents, documents without an id, ids, bytes per id, smallest document id, bytes of the two sequences.
 HEADER = "<8sQQQQqQQ"
@@ -149,7 +151,7 @@ def write_id_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
         else:
             system.delete_file(trial)
 
-    rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
+    rows = in_small_batches(docs).select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
     files = rows.repartitionByRange(F.col("doc_id").asc_nulls_first()).sortWithinPartitions(F.col("doc_id").asc_nulls_first(), F.xxhash64("text")) \
         .mapInArrow(write, "number bigint, file string, documents bigint, ids bigint").orderBy("number").collect()  # one row per file
     listed, start = [], 0

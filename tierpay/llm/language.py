@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierpay.llm.words import in_small_batches
+
 #: At most about this many labelled texts are used for fitting, spread evenly over the languages.
 TRAINING_TEXTS = 1600
 #: Hashed n-gram features; n-grams of 1 to 3 characters.
@@ -183,4 +185,4 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
 
     made = ["lang_pred", "lang_score", "lang_ambiguous"]
     kept = [c for c in docs.columns if c not in made]
-    return docs.select(*kept, guess(F.col(text)).alias("guess")).select(*kept, *(F.col(f"guess.{c}") for c in made))
+    return in_small_batches(docs).select(*kept, guess(F.col(text)).alias("guess")).select(*kept, *(F.col(f"guess.{c}") for c in made))

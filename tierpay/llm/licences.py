@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierpay.llm.licence_texts import NOTICES, OTHER_NOTICES
-from tierpay.llm.words import Words, ngrams, utf8, word_groups
+from tierpay.llm.words import Words, in_small_batches, ngrams, utf8, word_groups
 
 UNKNOWN = "unknown"
 #: Documents whose paragraphs teach the classifier what ordinary text looks like, and how many paragraphs at most.
@@ -165,4 +165,4 @@ def scan_licences(docs: DataFrame, model: LicenceModel, text: str = "text", foun
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(rows, kind)], [*kept, found])
 
     schema = docs.select(*kept, F.lit(None).cast(FOUND).alias(found)).schema
-    return docs.mapInArrow(scan, schema)
+    return in_small_batches(docs).mapInArrow(scan, schema)

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierpay.llm.words import BASE, mix, ngrams, utf8, word_groups
+from tierpay.llm.words import BASE, in_small_batches, mix, ngrams, utf8, word_groups
 from tierpay.operators.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -117,7 +117,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     one document; a row whose id is NULL takes the class of its text.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    rows = in_small_batches(docs).select(F.col(doc_id).cast("bigint").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     key = [F.xxhash64("text").alias("k1"), F.xxhash64(F.lit(1), "text").alias("k2")]
     bands, band_rows = bands_and_rows(similarity, recall)
     nodes = _signatures(rows.select("doc_id", "text", *key), "text", ["doc_id", "k1", "k2"], bands, band_rows, shingle_words) \

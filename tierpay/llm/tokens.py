@@ -18,6 +18,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from tierpay.llm.words import in_small_batches
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: No match of the split pattern has white space after another character, so
@@ -66,7 +68,7 @@ def _with_column(docs: DataFrame, ranks_path: str, source: str, column: str, ste
             made = pa.array([change(v) for v in _values(batch.column(source), step)], pa.binary())
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), made], [*kept, column])
 
-    return docs.mapInArrow(convert, schema)
+    return in_small_batches(docs).mapInArrow(convert, schema)
 
 
 def _values(column: pa.Array, step: str) -> Iterator:

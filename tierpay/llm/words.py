@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 _BYTE = np.arange(256)
 IS_WORD = (_BYTE >= 0x80) | ((_BYTE >= 0x30) & (_BYTE <= 0x39)) \
@@ -19,6 +20,7 @@ IS_WORD = (_BYTE >= 0x80) | ((_BYTE >= 0x30) & (_BYTE <= 0x39)) \
 LOWER = np.where((_BYTE >= 0x41) & (_BYTE <= 0x5A), _BYTE + 32, _BYTE).astype(np.uint64)
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 GROUP_BYTES = 1 << 20
+BATCH_ROWS = 500
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,6 +109,18 @@ def ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
     return mix(total)
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, in a session that hands Python workers few texts at a time.
+
+    Spark's usual batch of 10,000 rows can hold gigabytes of text. A smaller
+    setting of the session's own stays.
+    """
+    conf, name = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name, "0") or 0) <= BATCH_ROWS:
+        conf.set(name, str(BATCH_ROWS))
+    return docs
+
+
 def utf8(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """The texts of an Arrow column as UTF-8 bytes; NULL is the empty text."""
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
