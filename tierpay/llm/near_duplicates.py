@@ -6,9 +6,9 @@
 3. In each bucket, every node is compared with the first and the last node,
    not with all others; each comparison uses the full shingle sets.
 4. Verified links give classes of connected nodes. Buckets that still hold
-   several classes are compared across classes, except for pairs that earlier
-   comparisons rule out: the Jaccard distance is a metric, so two nodes whose
-   distances to the same third node differ by more than 0.2 cannot be linked.
+   several classes are compared across classes, except for pairs that cannot be
+   linked: shingles that only one of these nodes has count against each of its
+   pairs, whoever the partner is.
 
 So no two candidates of one bucket end in different classes unless they were
 compared or proven too far apart, yet a bucket of near copies costs a number
@@ -18,7 +18,7 @@ of comparisons in proportion to its size.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -129,15 +129,17 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     members = banded.join(buckets, "bucket").checkpoint()
     pairs = _ordered_pairs(members.select(F.col("node").alias("a"), F.explode(F.array("low", "high")).alias("b"))).checkpoint()
 
-    def texts_of(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        return rows.withColumnRenamed("doc_id", "node").join(wanted, "node", "left_semi")
+    def texts_of(wanted: DataFrame) -> DataFrame:
+        return rows.withColumnRenamed("doc_id", "node").join(wanted.select("node").distinct(), "node", "left_semi")
 
-    compared = _verify(pairs, texts_of(pairs), shingle_words).checkpoint()
+    def compare(pairs: DataFrame) -> DataFrame:
+        return _verify(pairs, texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node"))), shingle_words)
+
+    compared = compare(pairs).checkpoint()
     classes = _classes(compared, similarity)
-    rest = _open_pairs(members, compared, classes, similarity).checkpoint()
+    rest = _open_pairs(members.join(nodes.select("node", "bands"), "node"), classes, texts_of, similarity, shingle_words).checkpoint()
     if not rest.isEmpty():
-        compared = compared.union(_verify(rest, texts_of(rest), shingle_words)).checkpoint()
+        compared = compared.union(compare(rest)).checkpoint()
         classes = _classes(compared, similarity)
 
     linked = compared.where(F.col("jaccard") >= similarity)
@@ -152,20 +154,38 @@ def _classes(compared: DataFrame, similarity: float) -> DataFrame:
         .select("node", F.col("component").alias("class_id"))
 
 
-def _open_pairs(members: DataFrame, compared: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of one bucket in different classes that no comparison so far has settled."""
-    apart = compared.select("a", "b", (1 - F.col("jaccard")).alias("apart"))
-    to_low = apart.union(apart.select(F.col("b").alias("a"), F.col("a").alias("b"), "apart")) \
-        .select(F.col("a").alias("node"), F.col("b").alias("low"), "apart")
+def _open_pairs(members: DataFrame, classes: DataFrame, texts_of: Callable[[DataFrame], DataFrame], similarity: float,
+                n: int) -> DataFrame:
+    """Pairs of one bucket in different classes that may be linked and were not compared yet.
+
+    Of a node's ``size`` shingles, ``own`` occur in no other node of an open
+    bucket. A partner shares none of those, which bounds the similarity. A pair
+    comes from the first bucket that it shares.
+    """
     placed = members.join(classes, "node", "left").withColumn("class_id", F.coalesce("class_id", "node"))
     split = placed.groupBy("bucket").agg(F.min("class_id").alias("c1"), F.max("class_id").alias("c2"),
                                          F.count(F.lit(1)).alias("n")).where("c1 <> c2 AND n > 2").select("bucket")
     inner = placed.join(split, "bucket", "left_semi").where("node <> low AND node <> high") \
-        .join(to_low, ["node", "low"]).select("bucket", "node", "class_id", "apart")
-    one, two = inner.alias("x"), inner.alias("y")
-    near = (F.col("x.class_id") < F.col("y.class_id")) & (F.abs(F.col("x.apart") - F.col("y.apart")) <= 1 - similarity + 1e-9)
-    return _ordered_pairs(one.join(two, (F.col("x.bucket") == F.col("y.bucket")) & near)
-                          .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
+        .select("bucket", "node", "class_id", "bands").checkpoint()
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [x.view(np.int64) for x in _shingle_sets(utf8(batch.column("text")), n)]
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
+
+    sets = texts_of(inner).select("node", "text").mapInArrow(shingles, "node bigint, shingles array<bigint>").checkpoint()
+    lone = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle") \
+        .agg(F.min("node").alias("node"), F.max("node").alias("other")).where("node = other") \
+        .groupBy("node").agg(F.count(F.lit(1)).alias("own"))
+    bounds = sets.groupBy("node").agg(F.max(F.size("shingles")).alias("size")).join(lone, "node", "left") \
+        .withColumn("own", F.coalesce("own", F.lit(0))).where(F.col("size") - F.col("own") >= similarity * F.col("size"))
+    inner = inner.join(bounds, "node")
+    x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
+    shared = F.least(x("size") - x("own"), y("size") - y("own"))
+    either = F.greatest(x("size") + y("own"), y("size") + x("own"))
+    return _ordered_pairs(inner.alias("x").join(inner.alias("y"), (x("bucket") == y("bucket")) & (x("class_id") < y("class_id"))
+                                                & (shared >= similarity * either)
+                                                & (F.array_intersect(x("bands"), y("bands"))[0] == x("bucket"))).select(x("node").alias("a"), y("node").alias("b")))
 
 
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
