@@ -133,7 +133,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         return rows.withColumnRenamed("doc_id", "node").join(wanted.select("node").distinct(), "node", "left_semi")
 
     def compare(pairs: DataFrame) -> DataFrame:
-        return _verify(pairs, texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node"))), shingle_words)
+        ends = pairs.select(F.col("a").alias("node")).distinct().union(pairs.select(F.col("b").alias("node")).distinct())
+        return _verify(pairs, texts_of(ends), shingle_words)
 
     compared = compare(pairs).checkpoint()
     classes = _classes(compared, similarity)
