@@ -108,21 +108,13 @@ def build_cascade(listed: DataFrame, others: DataFrame) -> Cascade:
     return cascade
 
 
-def _membership(cascades: list[Cascade], keys: Column) -> Column:
-    """For an array of keys, an array that tells which are listed."""
-    spark_keys = F.transform(keys, lambda k: F.xxhash64(k)), F.transform(keys, lambda k: F.xxhash64(F.lit(1), k))
-
-    @F.pandas_udf("array<boolean>")
-    def listed(ones: pd.Series, twos: pd.Series) -> pd.Series:
-        ends = np.cumsum([len(x) for x in ones])
-        one, two = (np.concatenate([*x, np.empty(0, np.int64)]).astype(np.int64).view(np.uint64) for x in (ones, twos))
-        found, part = np.zeros(len(one), bool), one % np.uint64(len(cascades))
-        for i, cascade in enumerate(cascades):
-            own = part == i
-            found[own] = cascade.contains(one[own], two[own])
-        return pd.Series(np.split(found, ends[:-1]) if len(ends) else [], dtype=object)
-
-    return listed(*spark_keys)
+def _contained(cascades: list[Cascade], one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Which keys are listed; a key belongs to the cascade that its hash names."""
+    found, part = np.zeros(len(one), bool), one.view(np.int64) % len(cascades)
+    for i, cascade in enumerate(cascades):
+        own = part == i
+        found[own] = cascade.contains(one[own], two[own])
+    return found
 
 
 def _cascades(listed: DataFrame, others: DataFrame) -> list[Cascade]:
@@ -170,9 +162,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFram
     blocking = rules.where(F.col("verdict") == BLOCK).select("key").distinct()
     member = _cascades(listed, universe.join(listed, "key", "left_anti"))
     blocks = _cascades(blocking, listed.join(blocking, "key", "left_anti"))
-    fitting = F.filter(F.arrays_zip(keys.alias("key"), _membership(member, keys).alias("listed")), lambda k: k["listed"])
-    best = F.array_max(F.transform(fitting, lambda k: F.struct(
-        F.length(k["key"]).alias("size"), F.instr(k["key"], "/").alias("host_size"), k["key"].alias("key"))))
-    ruled = keyed.withColumn("rule", best["key"])
-    is_block = F.element_at(_membership(blocks, F.array(F.coalesce("rule", F.lit("")))), 1)
-    return ruled.withColumn("verdict", F.when(F.col("rule").isNotNull() & is_block, BLOCK).otherwise(ALLOW))
+
+    @F.pandas_udf("rule string, verdict string")
+    def judge(keys: pd.Series, ones: pd.Series, twos: pd.Series) -> pd.DataFrame:
+        ends = np.cumsum([0, *map(len, keys)])
+        one, two = (np.concatenate([np.empty(0, np.int64), *x]).astype(np.int64).view(np.uint64) for x in (ones, twos))
+        listed, blocked = (_contained(c, one, two) for c in (member, blocks))
+        out = []
+        for begin, own in zip(ends, keys):
+            best = max(((len(k), k.find("/"), k, begin + i) for i, k in enumerate(own) if listed[begin + i]), default=None)
+            out.append((None, ALLOW) if best is None else (best[2], BLOCK if blocked[best[3]] else ALLOW))
+        return pd.DataFrame(out, columns=["rule", "verdict"])
+
+    hashes = F.transform(keys, lambda k: F.xxhash64(k)), F.transform(keys, lambda k: F.xxhash64(F.lit(1), k))
+    return keyed.withColumn("judged", judge(keys, *hashes)).select(*keyed.columns, "judged.rule", "judged.verdict")
