@@ -34,7 +34,7 @@ MAGIC = b"IDFILE01"
 #: Magic, documents, documents without an id, ids, bytes per id, smallest document id, bytes of the two sequences.
 HEADER = "<8sQQQQqQQ"
 SAMPLE_EVERY = 256
-CACHED_WORDS = 200_000
+CACHED_WORDS = 400_000
 READ_DOCUMENTS = 500
 
 
@@ -84,28 +84,48 @@ class EliasFano:
 
 
 class WordEncoder:
-    """Ids of whole texts from a tokenizer whose tokens never span a blank or a line end.
+    """Ids of whole texts from a tokenizer that lower-cases and whose tokens never span a blank or a line end.
 
-    Texts are encoded word by word, and frequent words are looked up instead of
-    encoded again.
+    Texts are encoded word by word: known words are looked up, and new ones are
+    encoded many at a time.
     """
 
     def __init__(self, tokenizer: str, end_id: int):
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._tokenizer.encode_special_tokens = True
-        self._end = np.array([end_id], np.uint32)
-        self._known: dict[str, np.ndarray] = {}
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """Ids of the text, then the end id."""
-        words = (text or "").replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in self._known]
-        if len(self._known) + len(new) > CACHED_WORDS:
-            self._known, new = {}, list(set(words))
-        for word, made in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False)):
-            self._known[word] = np.array(made.ids, np.uint32)
+        self._end = np.array([end_id], "<u4").tobytes()
+        self._known: dict[str, bytes] = {}
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Packed 32-bit ids of each text, followed by the end id."""
+        split = [(t or "").encode().lower().decode().replace("\n", " ").split(" ") for t in texts]
+        new = list({w for words in split for w in words if w not in self._known})
         known = self._known
-        return np.concatenate([*[known[w] for w in words], self._end])
+        known.update(self._encoded(new))
+        ids = [b"".join([known[w] for w in words]) + self._end for words in split]
+        if len(known) > CACHED_WORDS:  # frequent words came first and stay
+            for word in new:
+                del known[word]
+        return ids
+
+    def _encoded(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of each word. Words of letters only are joined, as each ends with the one token that marks an end."""
+        letters, other, out = [w for w in words if w.isalpha()], [w for w in words if not w.isalpha()], {}
+        chunks = [letters[i:i + 500] for i in range(0, len(letters), 500)]
+        for chunk, made in zip(chunks, self._tokenizer.encode_batch_fast([" ".join(c) for c in chunks], add_special_tokens=False)):
+            ids = np.array(made.ids, "<u4")
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            if len(ends) == len(chunk):
+                packed = ids.tobytes()
+                out.update((w, packed[4 * a:4 * b]) for w, a, b in zip(chunk, [0, *ends[:-1].tolist()], ends.tolist()))
+            else:
+                other += chunk
+        for word, made in zip(other, self._tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+            out[word] = np.array(made.ids, "<u4").tobytes()
+        return out
 
 
 def _file_system(path: str) -> tuple[fs.FileSystem, str]:
@@ -134,10 +154,9 @@ def write_id_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
         doc_ids, lengths, missing = [], [], 0
         with system.open_output_stream(trial) as out:
             for batch in batches:
-                for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                    ids = encoder.encode(text.as_py())
-                    out.write(ids.astype("<u4").tobytes())
-                    lengths.append(len(ids))
+                for doc, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
+                    out.write(ids)
+                    lengths.append(len(ids) // 4)
                     missing += doc is None
                     if doc is not None:
                         doc_ids.append(doc)
@@ -153,9 +172,9 @@ def write_id_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
 
     rows = in_small_batches(docs).select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
     files = rows.repartitionByRange(F.col("doc_id").asc_nulls_first()).sortWithinPartitions(F.col("doc_id").asc_nulls_first(), F.xxhash64("text")) \
-        .mapInArrow(write, "number bigint, file string, documents bigint, ids bigint").orderBy("number").collect()  # one row per file
+        .mapInArrow(write, "number bigint, file string, documents bigint, ids bigint").collect()  # one row per file
     listed, start = [], 0
-    for f in files:
+    for f in sorted(files):
         listed.append((f"{path.rstrip('/')}/{f['file']}", f["documents"], f["ids"], start))
         start += f["ids"]
     return docs.sparkSession.createDataFrame(listed, "file string, documents bigint, ids bigint, start bigint")
