@@ -101,7 +101,7 @@ def test_payout_forecast_matches_least_squares(spark, sf0001):
     trend = queries.bonus_history_trend(spark, sf0001).where(F.col("total_bonus").isNotNull()).toPandas()
     got = {r["consultant_id"]: r for r in queries.payout_forecast(spark, sf0001).collect()}
     for cid, g in trend.groupby("consultant_id"):
-        g = g.assign(idx=g.year * 4 + g.quarter - 1).sort_values("idx").tail(4)
+        g = g.assign(idx=g.year * 4 + g.quarter - 1).sort_values("idx")
         if len(g) > 1 and g.idx.nunique() > 1:
             slope, intercept = np.polyfit(g.idx, g.total_bonus, 1)
             want = max(0.0, intercept + slope * (g.idx.max() + 1))
@@ -131,7 +131,7 @@ def test_long_collaboration_chain_converges_in_few_rounds(spark):
     rows.append(("SOLO", "Z9999", 1, 2025, "n", 1.0, dt.date(2025, 1, 1), "Owner", False, None, "", "PS"))
     rows.append(("SOLO", "UNKNOWN", 1, 2025, "n", 1.0, dt.date(2025, 1, 1), "Owner", False, None, "", "PS"))
     deals = spark.createDataFrame(rows, ALL_SCHEMAS["deals_report"])
-    got = {r["consultant_id"]: r for r in collaboration_groups(deals, max_rounds=20).collect()}
+    got = {r["consultant_id"]: r for r in collaboration_groups(deals).collect()}
     assert len(got) == 258 and "UNKNOWN" not in got
     assert {r["group_id"] for c, r in got.items() if c != "Z9999"} == {"C0000"}
     assert got["C0200"]["group_size"] == 257 and got["C0200"]["deals"] == 256

@@ -134,7 +134,7 @@ def test_time_entries_calendar_lookup_and_rejects(spark, landed):
     assert (five["consultant_id"], five["project_id"], five["week_number"], five["year"]) \
         == ("UNKNOWN", "PROJ_ABC", 1, 2024)
     assert {(r["record_id"], r["reason"]) for r in rejects.collect()} == {
-        ("2", "running_timer"), ("4", "bad_time")}
+        ("2", "running_timer"), ("3", "bad_start"), ("4", "bad_time")}
 
 
 def test_all_rejects_without_window(spark, landed):

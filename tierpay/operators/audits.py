@@ -1,9 +1,8 @@
 """Data-quality audits that explain why a payout looks wrong.
 
 Each audit aggregates its fact table by the audited key first, so hot keys
-(``UNKNOWN``, ``PROJ_UNKNOWN``) are combined map-side. Distinct counts use
-``collect_set`` of single-field structs: NULL counts as a value, and the set
-stays as small as the number of distinct values, however many rows a key has.
+(``UNKNOWN``, ``PROJ_UNKNOWN``) are combined map-side. Distinct counts are
+taken over structs, so that NULL counts as a value.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ UNKNOWN_PROJECT = "PROJ_UNKNOWN"
 
 def distinct_values(*cols: str) -> Column:
     """Number of distinct values of the columns, NULL counted as a value."""
-    return F.size(F.collect_set(F.struct(*cols))).cast(T.LongType())
+    return F.count_distinct(F.struct(*cols))
 
 
 def unassigned_hours(report: DataFrame, projects: DataFrame) -> DataFrame:

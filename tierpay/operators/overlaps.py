@@ -1,10 +1,11 @@
 """Overlapping time entries of the same user (double booking).
 
-Pairs are found without comparing every entry of a user with every other:
-spans are cut into one-hour buckets, each entry joins the entries that cover
-the bucket in which it starts, and a pair is kept only from its later-starting
-entry. A pair therefore meets exactly once, and the work per entry grows with
-the number of entries running at the same time, not with the user's history.
+Pairs are found without comparing every entry of a user with every other.
+Time is cut into buckets of several sizes, each twice as long as the last. An
+entry covers at most two buckets of the smallest size that is as long as
+itself, and meets the entries that start in them; a pair is kept only from its
+earlier-starting entry. So a pair meets once, and a very long entry costs no
+more rows than a short one.
 """
 
 from __future__ import annotations
@@ -12,11 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BUCKET_MS = 3_600_000
+#: The smallest buckets are 2**22 milliseconds long, about 70 minutes.
+BUCKET_BITS = 22
+#: No start or length beyond this; it keeps sums within 64 bits.
+FAR = 1 << 61
 _INT = r"^[+-]?[0-9]+$"
 
 
-def overlapping_entries(records: DataFrame, bucket_ms: int = BUCKET_MS) -> DataFrame:
+def overlapping_entries(records: DataFrame) -> DataFrame:
     """One row per unordered pair of entries with equal e-mail whose spans overlap.
 
     ``records`` is the flattened fetch log (``entry_id, time_ms, start_ms,
@@ -31,16 +35,18 @@ def overlapping_entries(records: DataFrame, bucket_ms: int = BUCKET_MS) -> DataF
     )
     latest = r.groupBy("entry_id").agg(F.max_by(F.struct("email", "s", "t"), F.struct("fetched_at", "t")).alias("x"))
     e = latest.select("entry_id", F.col("x.email").alias("email"), F.col("x.s").alias("s"),
-                      (F.col("x.s") + F.col("x.t")).alias("e"), F.col("x.t").alias("t")) \
-        .where(F.col("email").isNotNull() & F.col("s").isNotNull() & (F.col("t") > 0))
-    first_bucket = F.floor(F.col("s") / F.lit(bucket_ms))
-    last_bucket = F.floor((F.col("e") - F.lit(1)) / F.lit(bucket_ms))
-    covering = e.select(F.col("entry_id").alias("a_id"), "email", F.col("s").alias("a_s"), F.col("e").alias("a_e"),
-                        F.explode(F.sequence(first_bucket, last_bucket)).alias("bucket"))
+                      F.when(F.col("x.t") > 0, F.least("x.t", F.lit(FAR))).alias("t")) \
+        .where(F.col("email").isNotNull() & F.col("s").between(-FAR, FAR) & F.col("t").isNotNull()) \
+        .withColumn("e", F.col("s") + F.col("t")) \
+        .withColumn("bits", F.greatest(F.length(F.bin("t")), F.lit(BUCKET_BITS)))
+    sizes = sorted(r[0] for r in e.select("bits").distinct().collect())  # at most 40 bucket sizes
+    covering = e.select(F.col("entry_id").alias("a_id"), "email", F.col("s").alias("a_s"), F.col("e").alias("a_e"), "bits",
+                        F.explode(F.expr("sequence(shiftright(s, bits), shiftright(e - 1, bits))")).alias("bucket"))
     starting = e.select(F.col("entry_id").alias("b_id"), "email", F.col("s").alias("b_s"), F.col("e").alias("b_e"),
-                        first_bucket.alias("bucket"))
+                        F.explode(F.array(*map(F.lit, sizes)).cast("array<int>")).alias("bits")) \
+        .withColumn("bucket", F.expr("shiftright(b_s, bits)"))
     earlier = (F.col("a_s") < F.col("b_s")) | ((F.col("a_s") == F.col("b_s")) & (F.col("a_id") < F.col("b_id")))
-    pairs = covering.join(starting, ["email", "bucket"]).where(earlier & (F.col("b_s") < F.col("a_e")))
+    pairs = covering.join(starting, ["email", "bits", "bucket"]).where(earlier & (F.col("b_s") < F.col("a_e")))
     return pairs.select(
         "email",
         F.least("a_id", "b_id").alias("entry_a"), F.greatest("a_id", "b_id").alias("entry_b"),

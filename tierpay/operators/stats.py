@@ -90,44 +90,15 @@ def hours_quantiles_approx(report: DataFrame, accuracy: int = 10_000) -> DataFra
         *PERIOD, "consultants", F.col("q")[0].alias("p50_hours"), F.col("q")[1].alias("p90_hours"))
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: list, how: str = "inner") -> DataFrame:
-    """Equi-join on ``keys`` where NULL equals NULL (NULL and '' stay separate groups)."""
-    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-        cond = c if cond is None else cond & c
-    out = left.join(r, cond, how)
-    return out if how in ("left_semi", "left_anti") else out.drop(*[f"_r_{k}" for k in keys])
-
-
-def _hybrid_distinct(df: DataFrame, keys: list, col: str, rsd: float, exact_below: int) -> DataFrame:
-    """Distinct count per group: HyperLogLog estimate, made exact for small groups.
-
-    Groups whose estimate is under a safety margin above ``exact_below`` are
-    recounted exactly from their distinct values, which are few by definition.
-    """
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).alias("est"))
-    margin = int(exact_below * 1.5) + 10
-    small = est.where(F.col("est") < margin).select(*keys)
-    exact = (join_null_safe(df, small, keys, "left_semi").where(F.col(col).isNotNull())
-             .select(*keys, col).distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("exact")))
-    out = join_null_safe(est, exact, keys, "left")
-    return out.select(*keys, F.coalesce(F.col("exact"), F.col("est")).alias(col))
-
-
-def distinct_deals_approx(deals: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_deals_approx(deals: DataFrame, log_entries: int = 14) -> DataFrame:
     """Per period and channel: rows, estimated distinct deals and distinct consultants.
 
-    Estimates come from HyperLogLog sketches (partial aggregation, constant
-    memory per group); groups with fewer than about a hundred distinct
-    values are counted exactly.
+    Theta sketches keep up to ``2 ** log_entries`` hashes per group: exact up
+    to that many distinct values, within about 1% beyond.
     """
-    keys = [*PERIOD, "channel"]
-    rows = deals.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
-    d = _hybrid_distinct(deals, keys, "deal_id", rsd, 100).withColumnRenamed("deal_id", "approx_deals")
-    c = _hybrid_distinct(deals, keys, "consultant_id", rsd, 100) \
-        .withColumnRenamed("consultant_id", "approx_consultants")
-    j = join_null_safe(join_null_safe(rows, d, keys, "left"), c, keys, "left")
-    return j.select(*keys, "rows", F.col("approx_deals").cast(T.LongType()),
-                    F.col("approx_consultants").cast(T.LongType()))
+    def distinct(column: str) -> Column:
+        return F.theta_sketch_estimate(F.theta_sketch_agg(column, log_entries)).cast(T.LongType())
+
+    return deals.groupBy(*PERIOD, "channel").agg(
+        F.count(F.lit(1)).alias("rows"), distinct("deal_id").alias("approx_deals"),
+        distinct("consultant_id").alias("approx_consultants"))

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from tierpay.functions.calendar import calendar_columns
 from tierpay.functions.matching import map_ids, map_by_keyword
-from tierpay.functions.text import integer_value, is_integer_text, iso_instant, number_value
+from tierpay.functions.text import epoch_value, integer_value, is_integer_text, iso_instant, number_value
 from tierpay.sources.payloads import (
     answer_kind_value, deal_records, survey_question_map, survey_response_records, time_entry_records,
 )
@@ -173,20 +173,20 @@ def normalize_deals(pages: DataFrame, collaborators: DataFrame, rules: DataFrame
 def entry_checks():
     t, s = F.col("time_ms"), F.col("start_ms")
     return [
-        (~is_integer_text(t), "bad_time"),
-        (is_integer_text(t) & (integer_value(t) < 0), "running_timer"),
-        (~is_integer_text(s), "bad_start"),
+        (integer_value(t).isNull(), "bad_time"),
+        (F.coalesce(integer_value(t) < 0, F.lit(False)), "running_timer"),
+        (epoch_value(s).isNull(), "bad_start"),
     ]
 
 
 def valid_entry() -> Column:
     t, s = F.col("time_ms"), F.col("start_ms")
-    return is_integer_text(t) & (integer_value(t) >= 0) & is_integer_text(s)
+    return F.coalesce(integer_value(t) >= 0, F.lit(False)) & epoch_value(s).isNotNull()
 
 
 def time_entry_rows(entries: DataFrame, rules: DataFrame) -> DataFrame:
     """Typed ``consultant_report`` rows for accepted entries (one per input row)."""
-    start = integer_value(F.col("start_ms"))
+    start = epoch_value(F.col("start_ms"))
     day = utc_date_of_millis(start)
     mapped = map_ids(entries, F.col("email"), rules, "email", "consultant_id", UNKNOWN_CONSULTANT)
     mapped = map_by_keyword(mapped, F.col("task_name"), rules, "task_project", "project_id", UNKNOWN_PROJECT)
@@ -206,11 +206,17 @@ def normalize_time_entries(entries: DataFrame, rules: DataFrame):
 
 
 def time_entries_in_window(pages: DataFrame, start_ms: int, end_ms: int) -> DataFrame:
-    """Entry records whose integer start lies in ``[start_ms, end_ms]``, latest fetch per id."""
+    """Entry records whose start lies in ``[start_ms, end_ms]``, latest fetch per id.
+
+    Records whose start cannot be read belong to no window and are returned
+    too, so that they can be rejected with a reason. They never take the place
+    of a readable record of the same id.
+    """
     e = time_entry_records(pages)
-    s = integer_value(F.col("start_ms"))
-    e = e.where((s >= F.lit(start_ms)) & (s <= F.lit(end_ms)))
-    return latest_per_key(e, "entry_id", ["fetched_at", "time_ms"])
+    s = epoch_value(F.col("start_ms"))
+    inside, unreadable = e.where(s.between(start_ms, end_ms)), e.where(s.isNull())
+    order = ["fetched_at", "time_ms"]
+    return latest_per_key(inside, "entry_id", order).union(latest_per_key(unreadable, "entry_id", order))
 
 
 # ---------------------------------------------------------------- surveys

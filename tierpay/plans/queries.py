@@ -14,13 +14,14 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierpay.functions.text import epoch_millis, iso_instant
+from tierpay.functions.text import epoch_millis, epoch_value, iso_instant
 from tierpay.operators import advisor as _advisor
 from tierpay.operators import audits as _audits
 from tierpay.operators import bonus as _bonus
 from tierpay.operators import company as _company
 from tierpay.operators import graph as _graph
 from tierpay.operators import individual as _individual
+from tierpay.operators import payouts as _payouts
 from tierpay.operators import reports as _reports
 from tierpay.operators import stats as _stats
 from tierpay.plans import ingest as _ingest
@@ -30,6 +31,7 @@ from tierpay.sources import payloads as _payloads
 from tierpay.sources.tables import tables
 from tierpay.streaming import bookings as _bookings
 from tierpay.streaming import time_entries as _time_entries
+from tierpay.streaming.landing import table_landing
 
 STORE_SETTING = "spark.tierpay.store"
 
@@ -38,12 +40,24 @@ STORE_SETTING = "spark.tierpay.store"
 
 
 def store_root(spark: SparkSession, root: str) -> str:
-    """Store for results computed from ``root``: the ``spark.tierpay.store`` setting,
-    else a folder under the session's checkpoint directory, one per input root."""
-    base = spark.conf.get(STORE_SETTING, None) or f"{checkpoint_root(spark).rstrip('/')}/tierpay-store"
+    """Store for results computed from ``root``: a folder per input root under ``spark.tierpay.store``.
+
+    A local session without that setting stores under its checkpoint
+    directory, which the next session does not find again; on a cluster the
+    setting is required.
+    """
+    base = spark.conf.get(STORE_SETTING, None)
+    if not base and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {STORE_SETTING} to a lasting shared folder for stored results")
+    base = base or f"{checkpoint_root(spark).rstrip('/')}/tierpay-store"
     return f"{base.rstrip('/')}/{hashlib.sha1(root.encode()).hexdigest()[:12]}"
 
 
+def utc_instant(micros: int | None) -> _dt.datetime | None:
+    """Epoch microseconds as a UTC time, whatever the driver's own time zone."""
+    return None if micros is None else _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(microseconds=micros)
+
+
 def default_as_of(spark: SparkSession, root: str) -> _dt.datetime:
     """Midnight UTC after the last active period ends: when that period's bonuses are run.
 
@@ -67,6 +81,21 @@ def _results(spark: SparkSession, root: str) -> DataFrame:
     return quarterly_bonuses(spark, root)
 
 
+def _one_period(spark: SparkSession, root: str, quarter=None, year=None) -> DataFrame:
+    """Bonus results of one active period, the newest unless both parts are given.
+
+    Every eligible consultant has a row in every active period, so the newest
+    row of each lies in the newest period.
+    """
+    if quarter is None or year is None:
+        year, quarter = latest_active_period(spark, root)
+    t = tables(spark, root)
+    period = _company.active_periods(t.time_master).where((F.col("year") == int(year)) & (F.col("quarter") == int(quarter)))
+    return _bonus.quarterly_bonuses(
+        t.consultant_master, t.deals_report, t.consultant_report, t.consultant_projects_master,
+        t.customer_satisfaction, period, as_of=default_as_of(spark, root), period_list=[(int(year), int(quarter))])
+
+
 # ---------------------------------------------------------------- bonus
 
 
@@ -142,8 +171,7 @@ def latest_fetch(spark: SparkSession, root: str) -> _dt.datetime:
     parts = [t.deal_pages, t.time_entry_pages, t.survey_responses]
     union = parts[0].select("fetched_at").unionByName(parts[1].select("fetched_at")) \
         .unionByName(parts[2].select("fetched_at"))
-    ts = union.agg(F.max("fetched_at").alias("m")).first()["m"]
-    return ts.replace(tzinfo=_dt.timezone.utc) if ts is not None and ts.tzinfo is None else ts
+    return utc_instant(union.agg(F.unix_micros(F.max("fetched_at")).alias("m")).first()["m"])
 
 
 def recompute_changed_periods(spark: SparkSession, root: str, since=None, as_of=None) -> DataFrame:
@@ -162,17 +190,17 @@ def recompute_changed_periods(spark: SparkSession, root: str, since=None, as_of=
 
 def latest_bonus(spark: SparkSession, root: str, ids=None, quarter=None, year=None) -> DataFrame:
     """Newest result row per consultant, or the row of one period when both parts are given."""
-    return _advisor.latest_bonus(_results(spark, root), ids, quarter, year)
+    return _advisor.latest_bonus(_one_period(spark, root, quarter, year), ids, quarter, year)
 
 
 def bonus_breakdown(spark: SparkSession, root: str, ids=None, quarter=None, year=None) -> DataFrame:
     """The eight components of each consultant's latest row, long form, in three groups."""
-    return _advisor.bonus_breakdown(_results(spark, root), ids, quarter, year)
+    return _advisor.bonus_breakdown(_one_period(spark, root, quarter, year), ids, quarter, year)
 
 
 def improvement_recommendations(spark: SparkSession, root: str, ids=None, plan_type=None) -> DataFrame:
     """One tip per consultant whose newest row falls short of the plan's top primary tier."""
-    return _advisor.improvement_recommendations(_results(spark, root), ids, plan_type)
+    return _advisor.improvement_recommendations(_one_period(spark, root), ids, plan_type)
 
 
 def plan_dashboard(spark: SparkSession, root: str) -> DataFrame:
@@ -201,7 +229,7 @@ def next_tier_gap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payout_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Next quarter's total bonus per consultant from its last ``history`` periods."""
+    """Next quarter's total bonus per consultant from all its past periods."""
     return _advisor.payout_forecast(_results(spark, root))
 
 
@@ -210,6 +238,23 @@ def bonus_tier_distribution(spark: SparkSession, root: str) -> DataFrame:
     return _advisor.bonus_tier_distribution(_results(spark, root))
 
 
+def bonus_run_diff(spark: SparkSession, root: str, older=None, newer=None) -> DataFrame:
+    """Bonus components that changed between two stored runs of a period, by default its two newest."""
+    return _payouts.bonus_run_diff(tables(spark, root).bonus_run_log, older, newer)
+
+
+def plan_change_impact(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Each consultant's total bonus per period under each of the other plans."""
+    t = tables(spark, root)
+    as_of = default_as_of(spark, root) if as_of is None else as_of
+
+    def bonuses(master: DataFrame) -> DataFrame:
+        return _bonus.quarterly_bonuses(master, t.deals_report, t.consultant_report, t.consultant_projects_master,
+                                        t.customer_satisfaction, _company.active_periods(t.time_master), as_of=as_of)
+
+    return _payouts.plan_change_impact(t.consultant_master, bonuses)
+
+
 def tcv_by_participation(spark: SparkSession, root: str) -> DataFrame:
     """Per consultant and period: credited value and distinct deals as owner and as collaborator."""
     return _reports.tcv_by_participation(tables(spark, root).deals_report)
@@ -459,8 +504,7 @@ def ingestion_rejects(spark: SparkSession, root: str) -> DataFrame:
 def late_time_entries(spark: SparkSession, root: str, max_lag_days: int = 7) -> DataFrame:
     """Entries first landed more than ``max_lag_days`` after they started."""
     e = _payloads.time_entry_records(tables(spark, root).time_entry_pages)
-    start = F.col("start_ms").try_cast("long")
-    e = e.withColumn("start_int", F.when(F.col("start_ms").rlike(r"^[+-]?[0-9]+$"), start))
+    e = e.withColumn("start_int", epoch_value(F.col("start_ms")))
     first = e.groupBy("entry_id").agg(F.min_by(
         F.struct("fetched_at", "start_int", "email"),
         F.struct("fetched_at", F.col("start_int").isNull(), "start_int")).alias("f"))
@@ -490,7 +534,7 @@ def periods_to_recompute(spark: SparkSession, root: str, since=None) -> DataFram
 
 
 def overlapping_time_entries(spark: SparkSession, root: str) -> DataFrame:
-    """One row per time entry of every fetch, fields as text."""
+    """Pairs of time entries of one user whose spans overlap, and for how long."""
     from tierpay.operators.overlaps import overlapping_entries
     return overlapping_entries(_payloads.time_entry_records(tables(spark, root).time_entry_pages))
 
@@ -511,13 +555,14 @@ def _stream_paths(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
 def weekly_hours_stream(spark: SparkSession, root: str) -> DataFrame:
     """Run the weekly-hours stream over the landed fetches until caught up; read its table."""
     dst, cp = _stream_paths(spark, root, "weekly_hours")
-    _time_entries.weekly_hours_stream(spark, root, tables(spark, root).lookup_rules, dst, cp,
-                                      pattern="time_entry_pages.parquet")
+    folder, pattern = table_landing(spark, root, "time_entry_pages")
+    _time_entries.weekly_hours_stream(spark, folder, tables(spark, root).lookup_rules, dst, cp, pattern=pattern)
     return _time_entries.read_weekly_hours(spark, dst)
 
 
 def bookings_stream(spark: SparkSession, root: str) -> DataFrame:
     """Run the bookings stream over the landed deal pages until caught up; read its table."""
     dst, cp = _stream_paths(spark, root, "bookings")
-    _bookings.bookings_stream(spark, root, dst, cp, pattern="deal_pages.parquet")
+    folder, pattern = table_landing(spark, root, "deal_pages")
+    _bookings.bookings_stream(spark, folder, dst, cp, pattern=pattern)
     return _bookings.read_bookings(spark, dst)

@@ -119,6 +119,8 @@ TYPED_TABLES = {
     "quarterly_bonus_results": QUARTERLY_BONUS_RESULTS,
 }
 
+BONUS_RUN_LOG = QUARTERLY_BONUS_RESULTS  # the same columns, every run appended
+
 PAYLOADS = {
     "deal_pages": DEAL_PAGES,
     "deal_collaborators": DEAL_COLLABORATORS,
@@ -128,7 +130,7 @@ PAYLOADS = {
     "lookup_rules": LOOKUP_RULES,
 }
 
-ALL_SCHEMAS = {**TYPED_TABLES, **PAYLOADS, "ingestion_rejects": REJECTS}
+ALL_SCHEMAS = {**TYPED_TABLES, **PAYLOADS, "ingestion_rejects": REJECTS, "bonus_run_log": BONUS_RUN_LOG}
 
 # Tables partitioned by period when this library writes them.
 PERIOD_PARTITIONED = {

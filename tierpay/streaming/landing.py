@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierpay.sources.tables import table_path
+
 
 def landing_stream(spark: SparkSession, schema, folder: str, pattern: str | None = None,
                    max_files: int | None = None) -> DataFrame:
@@ -20,6 +22,17 @@ def landing_stream(spark: SparkSession, schema, folder: str, pattern: str | None
     return reader.parquet(folder)
 
 
+def table_landing(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name pattern for streaming the table ``name`` under ``root``.
+
+    A table stored as a folder of part files is its own landing folder; a
+    single file is picked out of ``root`` by its name.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return (table_path(root, name), None) if system.getFileStatus(path).isDirectory() else (root, f"{name}.parquet")
+
+
 def run_until_caught_up(query, trigger_once: bool):
     """Start a configured stream writer; with ``trigger_once``, process everything landed and stop."""
     q = query.trigger(availableNow=True).start() if trigger_once else query.start()
