@@ -13,10 +13,12 @@ is exact for all of them. A second cascade tells blocking from allowing rules.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -163,16 +165,19 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFram
     member = _cascades(listed, universe.join(listed, "key", "left_anti"))
     blocks = _cascades(blocking, listed.join(blocking, "key", "left_anti"))
 
-    @F.pandas_udf("rule string, verdict string")
-    def judge(keys: pd.Series, ones: pd.Series, twos: pd.Series) -> pd.DataFrame:
-        ends = np.cumsum([0, *map(len, keys)])
-        one, two = (np.concatenate([np.empty(0, np.int64), *x]).astype(np.int64).view(np.uint64) for x in (ones, twos))
-        listed, blocked = (_contained(c, one, two) for c in (member, blocks))
-        out = []
-        for begin, own in zip(ends, keys):
-            best = max(((len(k), k.find("/"), k, begin + i) for i, k in enumerate(own) if listed[begin + i]), default=None)
-            out.append((None, ALLOW) if best is None else (best[2], BLOCK if blocked[best[3]] else ALLOW))
-        return pd.DataFrame(out, columns=["rule", "verdict"])
-
-    hashes = F.transform(keys, lambda k: F.xxhash64(k)), F.transform(keys, lambda k: F.xxhash64(F.lit(1), k))
-    return keyed.withColumn("judged", judge(keys, *hashes)).select(*keyed.columns, "judged.rule", "judged.verdict")
+    kept = keyed.columns
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = batch["keys"].offsets.to_numpy() - batch["keys"].offsets[0].as_py()
+            one, two = (batch[c].flatten().to_numpy().view(np.uint64) for c in ("ones", "twos"))
+            listed, blocked = (_contained(c, one, two) for c in (member, blocks))
+            best = [max(((len(k), k.find("/"), k, begin + i) for i, k in enumerate(own) if listed[begin + i]), default=None)
+                    for begin, own in zip(ends.tolist(), batch["keys"].to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[c] for c in kept), pa.array([b and b[2] for b in best], pa.string()),
+                 pa.array([BLOCK if b and blocked[b[3]] else ALLOW for b in best])], [*kept, "rule", "verdict"])
+
+    schema = keyed.select("*", F.lit(None).cast("string").alias("rule"), F.lit(None).cast("string").alias("verdict")).schema
+    return keyed.withColumn("keys", keys).withColumns({"ones": F.transform("keys", lambda k: F.xxhash64(k)),
+                              "twos": F.transform("keys", lambda k: F.xxhash64(F.lit(1), k))}).mapInArrow(judge, schema)
