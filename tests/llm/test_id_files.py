@@ -19,7 +19,7 @@ def test_word_by_word_equals_whole_text():
     with open(FILE, encoding="utf-8") as f:
         encoder = WordEncoder(f.read(), 1)
     for text, ids in zip(TEXTS * 2, encoder.encode(TEXTS) + encoder.encode(TEXTS)):
-        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids + [1], text
+        assert np.frombuffer(ids, f"<u{encoder.width}").tolist() == whole.encode(text or "", add_special_tokens=False).ids + [1], text
 
 
 def test_round_trip(spark, tmp_path):
@@ -33,7 +33,7 @@ def test_round_trip(spark, tmp_path):
     texts, at = {r[0]: r[1] for r in rows}, 0
     for r in got:
         ids = np.frombuffer(r.token_ids, "<u4").tolist()
-        assert r.start == at and (r.doc_id == 8 or r.token_ids == encoder.encode([texts[r.doc_id]])[0])
+        assert r.start == at and (r.doc_id == 8 or ids == np.frombuffer(encoder.encode([texts[r.doc_id]])[0], f"<u{encoder.width}").tolist())
         at += len(ids)
     assert len(list((tmp_path / "ids").iterdir())) == files.count()
 

@@ -93,14 +93,15 @@ class WordEncoder:
     def __init__(self, tokenizer: str, end_id: int):
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._tokenizer.encode_special_tokens = True
-        self._end = np.array([end_id], "<u4").tobytes()
-        self._known: dict[str, bytes] = {}
         vocabulary = self._tokenizer.get_vocab()
+        self.width = 2 if max(end_id, *vocabulary.values()) < 1 << 16 else 4
+        self._end = end_id.to_bytes(self.width, "little")
+        self._known: dict[str, bytes] = {}
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Packed 32-bit ids of each text, followed by the end id."""
+        """Packed ids of each text, ``width`` bytes each, followed by the end id."""
         split = [(t or "").encode().lower().decode().replace("\n", " ").split(" ") for t in texts]
         new = list({w for words in split for w in words if w not in self._known})
         known = self._known
@@ -116,15 +117,15 @@ class WordEncoder:
         letters, other, out = [w for w in words if w.isalpha()], [w for w in words if not w.isalpha()], {}
         chunks = [letters[i:i + 500] for i in range(0, len(letters), 500)]
         for chunk, made in zip(chunks, self._tokenizer.encode_batch_fast([" ".join(c) for c in chunks], add_special_tokens=False)):
-            ids = np.array(made.ids, "<u4")
+            ids = np.array(made.ids, f"<u{self.width}")
             ends = np.flatnonzero(self._ends_word[ids]) + 1
             if len(ends) == len(chunk):
                 packed = ids.tobytes()
-                out.update((w, packed[4 * a:4 * b]) for w, a, b in zip(chunk, [0, *ends[:-1].tolist()], ends.tolist()))
+                out.update((w, packed[self.width * a:self.width * b]) for w, a, b in zip(chunk, [0, *ends[:-1].tolist()], ends.tolist()))
             else:
                 other += chunk
         for word, made in zip(other, self._tokenizer.encode_batch_fast(other, add_special_tokens=False)):
-            out[word] = np.array(made.ids, "<u4").tobytes()
+            out[word] = np.array(made.ids, f"<u{self.width}").tobytes()
         return out
 
 
@@ -156,14 +157,14 @@ def write_id_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
             for batch in batches:
                 for doc, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
                     out.write(ids)
-                    lengths.append(len(ids) // 4)
+                    lengths.append(len(ids) // encoder.width)
                     missing += doc is None
                     if doc is not None:
                         doc_ids.append(doc)
             ends = EliasFano.encode(np.cumsum(lengths, dtype=np.int64)).to_bytes()
             least = min(doc_ids, default=0)
             names = EliasFano.encode(np.array([d - least for d in doc_ids], np.uint64)).to_bytes()
-            out.write(ends + names + struct.pack(HEADER, MAGIC, len(lengths), missing, sum(lengths), 4, least, len(ends), len(names)))
+            out.write(ends + names + struct.pack(HEADER, MAGIC, len(lengths), missing, sum(lengths), encoder.width, least, len(ends), len(names)))
         if lengths:
             system.move(trial, name)
             yield pa.RecordBatch.from_pydict({"number": [number], "file": [posixpath.basename(name)], "documents": [len(lengths)], "ids": [sum(lengths)]})
