@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tierpay.llm.shared import Shared
 from tierpay.llm.words import in_small_batches, utf8, word_groups
 
 WINDOW_WORDS = 13
@@ -196,7 +197,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_id: s
 
 def _search(docs: DataFrame, automaton: ItemAutomaton, text: str) -> DataFrame:
     """Run one automaton over all documents and add its finds to theirs."""
-    shared = docs.sparkSession.sparkContext.broadcast(automaton)
+    shared = Shared(docs.sparkSession, automaton)
     names = [c for c in docs.columns if c not in FOUND]
     schema = T.StructType([docs.schema[c] for c in (*names, *FOUND)])
     arrow_spans = pa.list_(pa.struct([(f.name, pa.int64()) for f in SPAN]))

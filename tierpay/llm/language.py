@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierpay.llm.shared import Shared
 from tierpay.llm.words import in_small_batches
 
 #: At most about this many labelled texts are used for fitting, spread evenly over the languages.
@@ -176,7 +177,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     NULL texts and texts without a letter are ``und`` with score 0. Only the
     text decides. New columns replace any of the same name.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession, model)
 
     @F.pandas_udf("lang_pred string, lang_score double, lang_ambiguous boolean")
     def guess(texts: pd.Series) -> pd.DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierpay.llm.licence_texts import NOTICES, OTHER_NOTICES
+from tierpay.llm.shared import Shared
 from tierpay.llm.words import Words, in_small_batches, ngrams, utf8, word_groups
 
 UNKNOWN = "unknown"
@@ -154,7 +155,7 @@ def scan_licences(docs: DataFrame, model: LicenceModel, text: str = "text", foun
     ``unknown``), ``probability`` and ``overlap`` with the nearest notice. Texts
     without any, also NULL and empty ones, get an empty array.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession, model)
     kept = [c for c in docs.columns if c != found]
     kind = pa.list_(pa.struct([("paragraph", pa.int64()), ("family", pa.string()), ("probability", pa.float64()), ("overlap", pa.float64())]))
 

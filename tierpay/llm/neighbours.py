@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
+from tierpay.llm.shared import Shared
+
 NEAREST = 10
 #: Sampled vectors that shape the tree, and how many of them a leaf holds at most.
 SAMPLE_VECTORS = 20_000
@@ -201,7 +203,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, vec_id: str = "vec_
     rows = usable(vectors, vec_id, vector)
     sample = _sample(rows, SAMPLE_VECTORS, "tree").orderBy("vec_id").collect()
     tree = VectorTree.fit(np.array([r["vec"] for r in sample]) if sample else np.zeros((0, 1)))
-    shared = vectors.sparkSession.sparkContext.broadcast(tree)
+    shared = Shared(vectors.sparkSession, tree)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
