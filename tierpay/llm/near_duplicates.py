@@ -5,10 +5,10 @@
    band share a bucket. Band and row counts follow from the wanted recall.
 3. In each bucket, every node is compared with the first and the last node,
    not with all others; each comparison uses the full shingle sets.
-4. Verified links give classes of connected nodes. Buckets that still hold
-   several classes are compared across classes, except for pairs that cannot be
-   linked: shingles that only one of these nodes has count against each of its
-   pairs, whoever the partner is.
+4. Verified links give classes of connected nodes. Where a bucket still holds
+   several classes, its nodes are described by their differences from the first
+   node. Linked nodes of different classes must share rare differences, so
+   only pairs that do are compared.
 
 So no two candidates of one bucket end in different classes unless they were
 compared or proven too far apart, yet a bucket of near copies costs a number
@@ -22,7 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierpay.llm.words import BASE, in_small_batches, mix, ngrams, utf8, word_groups
@@ -77,26 +77,35 @@ def _signatures(docs: DataFrame, text: str, keep: list[str], bands: int, rows: i
     return docs.select(*keep, text).mapInArrow(sign, f"{fields}, bands array<bigint>")
 
 
-def _verify(pairs: DataFrame, texts: DataFrame, n: int) -> DataFrame:
-    """Add ``jaccard``, the exact similarity of the shingle sets of nodes ``a`` and ``b``."""
+def _compare(pairs: DataFrame, texts: DataFrame, n: int, measure: Callable[[np.ndarray, np.ndarray], tuple], fields: str) -> DataFrame:
+    """``pairs`` with what ``measure`` finds between the whole shingle sets of nodes ``a`` and ``b``."""
     left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
+    schema = f"a bigint, b bigint, {fields}"
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, shared = None, np.empty(0, np.uint64)
+        last, other = None, np.empty(0, np.uint64)
         for batch in batches:
-            scores = []
+            found = []
             for b, text_b, own in zip(batch.column("b").to_pylist(), batch.column("text_b"),
                                       _shingle_sets(utf8(batch.column("text_a")), n)):
                 if b != last:
-                    last, shared = b, next(_shingle_sets([text_b.as_py().encode()], n))
-                common = len(np.intersect1d(own, shared, assume_unique=True))
-                scores.append(common / (len(own) + len(shared) - common))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(scores, pa.float64())],
-                                             ["a", "b", "jaccard"])
+                    last, other = b, next(_shingle_sets([text_b.as_py().encode()], n))
+                found.append(measure(own, other))
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), *(pa.array(x) for x in zip(*found))],
+                                             [f.split()[0] for f in schema.split(", ")])
 
-    return pairs.select("a", "b").join(left, "a").join(right, "b") \
-        .mapInArrow(compare, "a bigint, b bigint, jaccard double")
+    return pairs.select("a", "b").join(left, "a").join(right, "b").mapInArrow(compare, schema)
+
+
+def _jaccard(own: np.ndarray, other: np.ndarray) -> tuple[float]:
+    common = len(np.intersect1d(own, other, assume_unique=True))
+    return (common / (len(own) + len(other) - common),)
+
+
+def _difference(own: np.ndarray, other: np.ndarray) -> tuple[int, np.ndarray]:
+    """Size of the own set, and the shingles that only one of both sets has."""
+    return len(own), np.setxor1d(own, other, assume_unique=True).view(np.int64)
 
 
 def _ordered_pairs(pairs: DataFrame) -> DataFrame:
@@ -134,11 +143,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     def compare(pairs: DataFrame) -> DataFrame:
         ends = pairs.select(F.col("a").alias("node")).distinct().union(pairs.select(F.col("b").alias("node")).distinct())
-        return _verify(pairs, texts_of(ends), shingle_words)
+        return _compare(pairs, texts_of(ends), shingle_words, _jaccard, "jaccard double")
 
     compared = compare(pairs).checkpoint()
     classes = _classes(compared, similarity)
-    rest = _open_pairs(members.join(nodes.select("node", "bands"), "node"), classes, texts_of, similarity, shingle_words).checkpoint()
+    rest = _open_pairs(members, classes, texts_of, similarity, shingle_words).join(compared, ["a", "b"], "left_anti").checkpoint()
     if not rest.isEmpty():
         compared = compared.union(compare(rest)).checkpoint()
         classes = _classes(compared, similarity)
@@ -157,36 +166,50 @@ def _classes(compared: DataFrame, similarity: float) -> DataFrame:
 
 def _open_pairs(members: DataFrame, classes: DataFrame, texts_of: Callable[[DataFrame], DataFrame], similarity: float,
                 n: int) -> DataFrame:
-    """Pairs of one bucket in different classes that may be linked and were not compared yet.
+    """Pairs of nodes that share a bucket, are in different classes and may be linked.
 
-    Of a node's ``size`` shingles, ``own`` occur in no other node of an open
-    bucket. A partner shares none of those, which bounds the similarity. A pair
-    comes from the first bucket that it shares.
-    """
-    placed = members.join(classes, "node", "left").withColumn("class_id", F.coalesce("class_id", "node"))
-    split = placed.groupBy("bucket").agg(F.min("class_id").alias("c1"), F.max("class_id").alias("c2"),
-                                         F.count(F.lit(1)).alias("n")).where("c1 <> c2 AND n > 2").select("bucket")
-    inner = placed.join(split, "bucket", "left_semi").where("node <> low AND node <> high") \
-        .select("bucket", "node", "class_id", "bands").checkpoint()
+    All nodes of a bucket were compared with its first node, the pivot. Let
+    D(x) be the shingles by which x differs from it. Two nodes are linked if
 
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [x.view(np.int64) for x in _shingle_sets(utf8(batch.column("text")), n)]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
-
-    sets = texts_of(inner).select("node", "text").mapInArrow(shingles, "node bigint, shingles array<bigint>").checkpoint()
-    lone = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle") \
-        .agg(F.min("node").alias("node"), F.max("node").alias("other")).where("node = other") \
-        .groupBy("node").agg(F.count(F.lit(1)).alias("own"))
-    bounds = sets.groupBy("node").agg(F.max(F.size("shingles")).alias("size")).join(lone, "node", "left") \
-        .withColumn("own", F.coalesce("own", F.lit(0))).where(F.col("size") - F.col("own") >= similarity * F.col("size"))
-    inner = inner.join(bounds, "node")
+        |D(x)| + |D(y)| - 2 |D(x) & D(y)| <= (|x| + |y|) * (1 - similarity) / (1 + similarity)
+
+    Nodes that satisfy this with nothing in common in D are both linked to the
+    pivot, so they are in one class already. All others must share some of
+    their differences. The least number follows from the closest partner in
+    another class; when each node lists its rarest differences, leaving out one
+    less than that number, linked nodes have a listed one in common.
+    """
+    inner = members.where("node <> low AND node <> high").select("node", "low").distinct() \
+        .join(classes, "node", "left").withColumn("class_id", F.coalesce("class_id", "node"))
+    split = inner.groupBy("low").agg(F.min("class_id").alias("c1"), F.max("class_id").alias("c2")).where("c1 <> c2").select("low")
+    inner = inner.join(split, "low", "left_semi").checkpoint()
+
+    pairs = inner.select(F.col("node").alias("a"), F.col("low").alias("b"))
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    allowed = (1 - similarity) / (1 + similarity)
+    nodes = _compare(pairs, texts_of(ends), n, _difference, "size bigint, changes array<bigint>") \
+        .select(F.col("a").alias("node"), F.col("b").alias("low"), "changes", (F.size("changes") - allowed * F.col("size")).alias("excess")) \
+        .join(inner, ["low", "node"]).checkpoint()
+
+    best = nodes.groupBy("low", "class_id").agg(F.min("excess").alias("excess"))
+    first = best.groupBy("low").agg(F.min("excess").alias("first"), F.min_by("class_id", "excess").alias("first_class"))
+    second = best.join(first, "low").where("class_id <> first_class").groupBy("low", "first", "first_class").agg(F.min("excess").alias("second"))
+    partner = F.when(F.col("class_id") == F.col("first_class"), F.col("second")).otherwise(F.col("first"))
+    least_common = F.greatest(F.lit(1), F.ceil((F.col("excess") + partner) / 2 - 1e-6))
+
+    changes = nodes.join(second, "low").select("low", "node", "class_id", "excess", least_common.alias("least_common"),
+                                               F.explode("changes").alias("change"))
+    common = changes.groupBy("low", "change").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    own = Window.partitionBy("low", "node")
+    listed = changes.join(common, ["low", "change"]) \
+        .withColumn("n_common", F.count(F.lit(1)).over(own)) \
+        .withColumn("place", F.row_number().over(own.orderBy("n", "change"))) \
+        .where("place <= n_common - least_common + 1").select("low", "change", "node", "class_id", "excess", "n_common").checkpoint()
     x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
-    shared = F.least(x("size") - x("own"), y("size") - y("own"))
-    either = F.greatest(x("size") + y("own"), y("size") + x("own"))
-    return _ordered_pairs(inner.alias("x").join(inner.alias("y"), (x("bucket") == y("bucket")) & (x("class_id") < y("class_id"))
-                                                & (shared >= similarity * either)
-                                                & (F.array_intersect(x("bands"), y("bands"))[0] == x("bucket"))).select(x("node").alias("a"), y("node").alias("b")))
+    return _ordered_pairs(listed.alias("x").join(listed.alias("y"), (x("low") == y("low")) & (x("change") == y("change"))
+                                                 & (x("class_id") < y("class_id"))
+                                                 & (x("excess") + y("excess") <= 2 * F.least(x("n_common"), y("n_common")) + 1e-6))
+                          .select(x("node").alias("a"), y("node").alias("b")))
 
 
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
