@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tierpay.llm.shared import Shared
 from tierpay.llm.words import in_small_batches
 
 MAGIC = b"IDFILE01"
@@ -100,6 +101,10 @@ class WordEncoder:
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        self._tokenizer.encode_special_tokens = True  # a pickled tokenizer loses this setting
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Packed ids of each text, ``width`` bytes each, followed by the end id."""
         split = [(t or "").encode().lower().decode().replace("\n", " ").split(" ") for t in texts]
@@ -144,10 +149,10 @@ def write_id_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
     replaces its file by an equal one.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
-        tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
+        shared = Shared(docs.sparkSession, WordEncoder(file.read(), end_id))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, number = WordEncoder(tokenizer.value, end_id), TaskContext.get().partitionId()
+        encoder, number = shared.value, TaskContext.get().partitionId()
         system, folder = _file_system(path)
         name = posixpath.join(folder, f"part-{number:06d}.ids")
         system.create_dir(folder, recursive=True)

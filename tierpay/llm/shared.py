@@ -7,14 +7,18 @@ from pyspark.sql import SparkSession
 
 
 class Shared:
-    """A broadcast value whose class workers need not have installed."""
+    """A broadcast value whose class workers need not have installed.
+
+    A worker process unpacks it once and keeps it for all its tasks, with
+    whatever the value itself remembers between calls.
+    """
 
     def __init__(self, spark: SparkSession, value: object):
-        self._packed = spark.sparkContext.broadcast(cloudpickle.dumps(value))
-        self._value = None
+        self._holder = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
 
     @property
     def value(self):
-        if self._value is None:
-            self._value = cloudpickle.loads(self._packed.value)
-        return self._value
+        holder = self._holder.value
+        if "value" not in holder:
+            holder["value"] = cloudpickle.loads(holder.pop("packed"))
+        return holder["value"]
