@@ -248,8 +248,7 @@ def survey_values(responses: DataFrame, forms: DataFrame) -> DataFrame:
     many answers they hold.
     """
     r = survey_response_records(responses)
-    # Survey forms are a fixed, small set of definitions: broadcasting them is bounded.
-    r = r.join(F.broadcast(survey_question_ids(forms)), "form_id", "left")
+    r = r.join(survey_question_ids(forms), "form_id", "left")
     cols, found = [], F.lit(0)
     for col, (_, default) in SURVEY_TITLES.items():
         cols.append(extract_answer(F.col("answers"), F.col(f"q_{col}"), default).alias(col))
@@ -290,7 +289,7 @@ def ingestion_rejects(deal_pages: DataFrame, time_pages: DataFrame, responses: D
     deals = deal_records(deal_pages).where(F.col("dealstage") == "closedwon")
     d = _reject(deals, "deal", "deal_id", deal_checks(deals))
     t = _reject(time_entry_records(time_pages), "time_entry", "entry_id", entry_checks())
-    r = survey_response_records(responses).join(F.broadcast(survey_question_ids(forms)), "form_id", "left")
+    r = survey_response_records(responses).join(survey_question_ids(forms), "form_id", "left")
     vals = [extract_answer(F.col("answers"), F.col(f"q_{col}"), default).alias(col)
             for col, (_, default) in SURVEY_TITLES.items()]
     s = _reject(r.select("response_id", "submitted", *vals), "survey", "response_id", survey_checks())
