@@ -18,7 +18,9 @@ from __future__ import annotations
 import posixpath
 import struct
 import uuid
+from array import array
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -108,31 +110,42 @@ class WordEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Packed ids of each text, ``width`` bytes each, followed by the end id."""
         split = [(t or "").encode().lower().decode().replace("\n", " ").split(" ") for t in texts]
-        new = list({w for words in split for w in words if w not in self._known})
         known = self._known
-        known.update(self._encoded(new))
-        ids = [b"".join([known[w] for w in words]) + self._end for words in split]
+        new = self._encoded(set().union(*split).difference(known))
+        known.update(new)
+        ids = [b"".join(map(known.__getitem__, words)) + self._end for words in split]
         if len(known) > CACHED_WORDS:  # frequent words came first and stay
             for word in new:
                 del known[word]
         return ids
 
-    def _encoded(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of each word. Words of letters only are joined, as each ends with the one token that marks an end."""
-        letters, other, out = [w for w in words if w.isalpha()], [w for w in words if not w.isalpha()], {}
-        chunks = [letters[i:i + 500] for i in range(0, len(letters), 500)]
+    def _encoded(self, words: set[str]) -> dict[str, bytes]:
+        """Ids of each word and of its parts: marks after the last letter never share a token with the letters."""
+        stems = {w: w.rstrip(punctuation) for w in words if not w.isalpha()}
+        marked = {w: (stem, w[len(stem):]) for w, stem in stems.items() if stem.isalpha()}
+        parts = {part for pair in marked.values() for part in pair}
+        missing = (words - marked.keys()) | {p for p in parts if p not in self._known}
+        out = self._letters([w for w in missing if w.isalpha()])
+        other = [w for w in missing if w not in out]
+        for word, made in zip(other, self._tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+            out[word] = self._packed(made.ids)
+        for word, pair in marked.items():
+            out[word] = b"".join(out[p] if p in out else self._known[p] for p in pair)
+        return out
+
+    def _letters(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of words of letters only, encoded many at a time: each ends with the one token that marks an end."""
+        chunks, out = [words[i:i + 500] for i in range(0, len(words), 500)], {}
         for chunk, made in zip(chunks, self._tokenizer.encode_batch_fast([" ".join(c) for c in chunks], add_special_tokens=False)):
-            ids = np.array(made.ids, f"<u{self.width}")
-            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            ends = (np.flatnonzero(self._ends_word[made.ids]) + 1) * self.width
             if len(ends) == len(chunk):
-                packed = ids.tobytes()
-                out.update((w, packed[self.width * a:self.width * b]) for w, a, b in zip(chunk, [0, *ends[:-1].tolist()], ends.tolist()))
-            else:
-                other += chunk
-        for word, made in zip(other, self._tokenizer.encode_batch_fast(other, add_special_tokens=False)):
-            out[word] = np.array(made.ids, f"<u{self.width}").tobytes()
+                packed, ends = self._packed(made.ids), ends.tolist()
+                out.update((w, packed[a:b]) for w, a, b in zip(chunk, [0, *ends], ends))
         return out
 
+    def _packed(self, ids: list[int]) -> bytes:
+        return array("H" if self.width == 2 else "I", ids).tobytes()
+
 
 def _file_system(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
