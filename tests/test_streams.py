@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -76,7 +77,6 @@ def test_bookings_stream_moves_deals_between_periods(spark, tmp_path):
                                          "hubspot_owner_id": "o", "hs_analytics_source": "s",
                                          "deal_currency_code": "EUR"}}
         return [([rec], None, at)]
-    import datetime as dt
     landing, dst, cp = str(tmp_path / "landing"), str(tmp_path / "dst"), str(tmp_path / "cp")
     steps = [page("closedwon", "2025-03-30T00:00:00Z", dt.datetime(2025, 4, 1)),
              page("closedwon", "2025-04-02T00:00:00Z", dt.datetime(2025, 4, 2)),
@@ -112,3 +112,31 @@ def test_sync_stream_appends_each_entry_once(spark, sf0001, tmp_path):
     assert added.count() <= valid.select("e.id").distinct().count()
     rejects = read_table(spark, dst, "ingestion_rejects")
     assert rejects.count() == rejects.distinct().count()
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 2, 0)])
+def test_sync_stream_keeps_the_earliest_fetch_in_any_order(spark, sf0001, tmp_path, order):
+    # Made-up time entries: A changes its hours and quarter, B's earliest copy is unreadable, C was stored before.
+    def entry(name, hours, start="1735813800000"):
+        return {"id": name, "time": hours if hours == "?" else str(hours * 3_600_000), "start": start}
+    fetches = [[entry("A", 1), entry("B", "?"), entry("C", 7)],
+               [entry("A", 2, "1746000000000"), entry("B", 3), entry("D", 4)],
+               [entry("A", 5), entry("D", 6, "1746000000000")]]
+    schema = ALL_SCHEMAS["time_entry_pages"]
+    element = schema["data"].dataType.elementType
+    landing, dst, cp = str(tmp_path / "landing"), str(tmp_path / "dst"), str(tmp_path / "cp")
+    before = read_table(spark, sf0001, "consultant_report").limit(3).withColumn("report_id", F.lit("CLK_C"))
+    store.replace_table(before, dst, "consultant_report")
+    rules = read_table(spark, sf0001, "lookup_rules")
+    for i in order:
+        data = [{f.name: e.get(f.name) for f in element.fields} for e in fetches[i]]
+        row = {f.name: None for f in schema.fields} | {"data": data, "fetched_at": dt.datetime(2025, 6, 1 + i)}
+        src = str(tmp_path / f"fetch{i}")
+        spark.createDataFrame([tuple(row[f.name] for f in schema.fields)], schema).coalesce(1).write.parquet(src)
+        staged(spark, [src], landing)
+        time_entries.sync_time_entries_stream(spark, landing, rules, dst, cp)
+    stored = read_table(spark, dst, "consultant_report")
+    own = stored.where("report_id <> 'CLK_C'").select("report_id", "logged_hours", "year", "quarter").orderBy("report_id")
+    assert [tuple(r) for r in own.collect()] == [("CLK_A", 1.0, 2025, 1), ("CLK_D", 4.0, 2025, 1)]
+    compare([tuple(r) for r in stored.where("report_id = 'CLK_C'").collect()], [tuple(r) for r in before.collect()])
+    assert [r.record_id for r in read_table(spark, dst, "ingestion_rejects").collect()] == ["B"]

@@ -6,6 +6,7 @@ construction instead:
 * ``append_table`` adds files; callers remove already-stored keys first.
 * ``replace_period`` overwrites exactly one ``year=/quarter=`` directory,
   even with an empty frame, so a period with no result is cleared.
+* ``replace_rows`` swaps single rows by rewriting only the periods that hold them.
 * ``replace_table`` overwrites the whole table.
 
 Callers materialise the frame (``checkpoint``) before writing whenever it
@@ -14,11 +15,11 @@ was computed from the table being written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierpay.sources.schemas import ALL_SCHEMAS, PERIOD_PARTITIONED, REJECTS
-from tierpay.sources.tables import table_exists, table_path
+from tierpay.sources.tables import read_table, table_exists, table_path
 
 
 def _ordered(df: DataFrame, name: str) -> DataFrame:
@@ -59,6 +60,13 @@ def replace_period(df: DataFrame, root: str, name: str, year: int, quarter: int)
     rows.drop("year", "quarter").write.mode("overwrite").parquet(path)
 
 
+def _in_periods(periods) -> Column:
+    cond = F.lit(False)
+    for y, q in periods:
+        cond = cond | ((F.col("year") == F.lit(y)) & (F.col("quarter") == F.lit(q)))
+    return cond
+
+
 def replace_periods(df: DataFrame, root: str, name: str, periods) -> None:
     """Replace the listed periods of a period-partitioned table in one write.
 
@@ -68,10 +76,7 @@ def replace_periods(df: DataFrame, root: str, name: str, periods) -> None:
     Periods not listed are untouched.
     """
     wanted = {(int(y), int(q)) for y, q in periods}
-    cond = F.lit(False)
-    for y, q in wanted:
-        cond = cond | ((F.col("year") == F.lit(y)) & (F.col("quarter") == F.lit(q)))
-    rows = _ordered(df, name).where(cond).checkpoint()
+    rows = _ordered(df, name).where(_in_periods(wanted)).checkpoint()
     present = {(r[0], r[1]) for r in rows.select("year", "quarter").distinct().collect()}
     (rows.write.partitionBy("year", "quarter").mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").parquet(table_path(root, name)))
@@ -80,6 +85,26 @@ def replace_periods(df: DataFrame, root: str, name: str, periods) -> None:
         replace_period(spark.createDataFrame([], ALL_SCHEMAS[name]), root, name, y, q)
 
 
+def replace_rows(rows: DataFrame, keys: DataFrame, root: str, name: str) -> None:
+    """Store ``rows`` in place of all stored rows that have one of ``keys``.
+
+    ``keys`` has the table's key column only and covers the keys of ``rows``;
+    a key without a row is removed. Periods that hold none of the keys are
+    appended to, the others are rewritten. Repeating the call changes nothing.
+    """
+    spark, key = rows.sparkSession, keys.columns[0]
+    stored = read_table(spark, root, name)
+    held = stored.join(keys, key, "left_semi").select("year", "quarter").distinct().collect()  # bounded by the calendar
+    if not held:
+        append_table(rows, root, name)
+        return
+    rewritten = _in_periods(held)
+    rows = _ordered(rows, name).checkpoint()
+    append_table(rows.where(~rewritten), root, name)
+    kept = stored.where(rewritten).join(keys, key, "left_anti")
+    replace_periods(_ordered(kept, name).unionByName(rows.where(rewritten)), root, name, held)
+
+
 def append_rejects(rejects: DataFrame, root: str, name: str = "ingestion_rejects") -> None:
     """Add quarantined records (``source, record_id, reason``) not already stored."""
     path = table_path(root, name)

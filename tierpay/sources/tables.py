@@ -21,11 +21,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-compatible file system."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
-    """Whether ``<root>/<name>.parquet`` exists, on any Hadoop-compatible file system."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    """Whether ``<root>/<name>.parquet`` exists."""
+    return path_exists(spark, table_path(root, name))
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
