@@ -31,6 +31,27 @@ def test_even_shards_keep_copies_together(spark):
     assert together / linked > 0.85
 
 
+def test_groups_that_fit_into_a_shard_stay_whole(spark):
+    """Groups of 500, 480 and 260 fill half a shard and more; the rest are single documents and pairs."""
+    n = F.col("id")
+    text = F.when(n < 500, "a").when(n < 980, "b").when(n < 1240, "c").when(n < 4000, F.concat(F.lit("p"), F.floor(n / 2))) \
+        .otherwise(F.concat(F.lit("s"), n))
+    frame = spark.range(12000).select(n.alias("doc_id"), text.alias("text"))
+    rows, sizes = placed(frame)
+    assert len(rows) == 12000 and set(sizes.values()) == {500}
+    texts = {r.doc_id: r.text for r in frame.collect()}
+    groups = defaultdict(set)
+    for r in rows:
+        groups[texts[r.doc_id]].add(r.shard)
+    assert [t for t, shards in groups.items() if len(shards) > 1] == []
+
+
+def test_a_group_larger_than_a_shard_fills_whole_shards(spark):
+    frame = spark.range(12000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 2750, "hot").otherwise(F.col("id").cast("string")).alias("text"))
+    held = Counter(r.shard for r in placed(frame)[0] if r.doc_id < 2750)
+    assert sum(n for _, n in held.most_common(6)) > 0.95 * 2750
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (2, ""), (None, "é"), (5, "long " * 10000)]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
