@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from tierpay.llm import shards
 from tierpay.llm.shards import assign_shards
 
 
@@ -52,6 +53,16 @@ def test_a_group_larger_than_a_shard_fills_whole_shards(spark):
     assert sum(n for _, n in held.most_common(6)) > 0.95 * 2750
 
 
+def test_shard_edges_cut_few_groups_when_buckets_are_split(spark, monkeypatch):
+    monkeypatch.setattr(shards, "BUCKETS", 1)
+    monkeypatch.setattr(shards, "CELL_ROWS", 50)
+    frame = spark.range(12000).select(F.col("id").alias("doc_id"), F.floor(F.col("id") / 4).cast("string").alias("text"))
+    groups = defaultdict(set)
+    for r in placed(frame)[0]:
+        groups[r.doc_id // 4].add(r.shard)
+    assert sum(len(own) > 1 for own in groups.values()) <= 3 * shards.SHARDS
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (2, ""), (None, "é"), (5, "long " * 10000)]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
