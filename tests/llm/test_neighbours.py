@@ -41,6 +41,29 @@ def test_recall_and_exact_distances(spark, monkeypatch, hot):
     assert found / sum(map(len, want.values())) >= 0.9
 
 
+def test_isolated_vectors_among_close_copies(spark):
+    """400 groups of 30 near copies set the typical query; 240 vectors far from all others need a wider search."""
+    rng = np.random.default_rng(4)
+    copies = np.repeat(rng.normal(size=(400, 16)), 30, axis=0) + 0.001 * rng.normal(size=(12000, 16))
+    vectors = np.concatenate([copies, 3 * rng.normal(size=(240, 16))])
+    rows = [(i * 100 if i >= 12000 or i % 10 == 0 else i * 100 + 1, v.tolist()) for i, v in enumerate(vectors)]
+    got = {}
+    for r in nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 100 == 0).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    want = {q: {i for i, _ in near} for q, near in brute_force(rows).items()}
+    assert got.keys() == want.keys() and all(len(near) == 10 for near in got.values())
+    alone = [q for q in want if q >= 1200000]
+    assert sum(len(got[q] & want[q]) for q in alone) / (10 * len(alone)) >= 0.9
+
+
+def test_walk_goes_on_until_it_holds_enough_vectors():
+    tree = VectorTree.fit(np.random.default_rng(1).normal(size=(2000, 4)))
+    order = list(tree.best_bins(np.zeros(4)))
+    assert tree.opened(np.zeros(4), 2, dict.fromkeys(order, 3), 11) == order[:4]
+    assert tree.opened(np.zeros(4), 2, dict.fromkeys(order, 30), 11) == order[:2]
+    assert tree.opened(np.zeros(4), 2, {}, 11) == order
+
+
 def test_few_and_no_vectors(spark):
     frame = spark.createDataFrame([(0, [1.0, 2.0]), (0, [1.0, 2.0]), (1, [1.0, 2.0]), (100, [4.0, 6.0])], "vec_id long, embedding array<double>")
     got = nearest_neighbours(frame, F.col("vec_id") % 100 == 0).orderBy("query_id", "rank").collect()

@@ -5,7 +5,9 @@ put into its leaf. A query walks the tree best bin first: a priority queue
 holds the nodes seen so far and the nearest is opened next, which orders the
 leaves by promise. How many leaves to visit is calibrated: for some queries
 the true neighbours are found by brute force, and visits are widened until
-their leaves hold the wanted share of them.
+their leaves hold the wanted share of them, also for the most isolated of these
+queries alone. A walk goes on beyond that until its leaves hold enough vectors
+for a full answer.
 
 Vectors and queries meet by leaf in packed blocks of bounded size, so a leaf
 with very many vectors is spread over many tasks and no pair becomes a row.
@@ -14,6 +16,7 @@ with very many vectors is spread over many tasks and no pair becomes a row.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -31,7 +34,9 @@ NEAREST = 10
 SAMPLE_VECTORS = 20_000
 LEAF_SAMPLE = 64
 BRANCHES = 8
-CALIBRATION_QUERIES = 100
+CALIBRATION_QUERIES = 500
+#: The recall must also hold for these shares of the calibration queries, taken from the most isolated on.
+ISOLATED_SHARES = (1, 0.1, 0.02)
 RECALL = 0.96
 BLOCK_ROWS = 1000
 
@@ -90,6 +95,16 @@ class VectorTree:
             for child in self.children[node]:
                 heapq.heappush(queue, (float(((self.centres[child] - query) ** 2).sum()), child))
 
+    def opened(self, query: np.ndarray, visits: int, ids: dict[int, int], least: int) -> list[int]:
+        """The first ``visits`` leaves of the walk, and more until they hold ``least`` of the ``ids`` counted by leaf."""
+        out, held = [], 0
+        for leaf in self.best_bins(query):
+            if len(out) >= visits and held >= least:
+                break
+            out.append(leaf)
+            held += ids.get(leaf, 0)
+        return out
+
 
 class Nearest:
     """The nearest vectors found so far for any number of queries; ties go to the smaller id."""
@@ -98,14 +113,14 @@ class Nearest:
         self.count = count
         self.found: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
 
-    def add(self, query: int, vector: np.ndarray, ids: np.ndarray, vectors: np.ndarray, leaf: int) -> None:
+    def add(self, query: int, vector: np.ndarray, ids: np.ndarray, vectors: np.ndarray, leaves: np.ndarray) -> None:
         rough = ((vectors - vector) ** 2).sum(1)
         old = self.found.get(query)
         limit = old[1][-1] ** 2 * (1 + 1e-9) if old and len(old[0]) == self.count else np.inf
         near = np.flatnonzero((rough <= limit) & (ids != query))
         if not len(near):
             return
-        own = ids[near], np.sqrt(rough[near]), np.full(len(near), leaf)
+        own = ids[near], np.sqrt(rough[near]), leaves[near]
         ids, far, leaves = (np.concatenate(x) for x in zip(old, own)) if old else own
         order = np.lexsort((ids, far))
         _, first = np.unique(ids[order], return_index=True)
@@ -162,7 +177,7 @@ def _leaf_counts(rows: DataFrame) -> DataFrame:
 
 
 def calibrated_visits(placed: DataFrame, queries: DataFrame, tree: VectorTree, recall: float, count: int) -> int:
-    """Leaf visits after which sampled queries have found ``recall`` of their true neighbours."""
+    """Leaf visits after which sampled queries, and the isolated among them, have found ``recall`` of their true neighbours."""
     tried = [(r["vec_id"], np.array(r["vec"])) for r in _sample(queries, CALIBRATION_QUERIES, "calibrate").collect()]
     shared = placed.sparkSession.sparkContext.broadcast(tried)
 
@@ -170,18 +185,20 @@ def calibrated_visits(placed: DataFrame, queries: DataFrame, tree: VectorTree, r
         best = Nearest(count)
         for batch in batches:
             ids, vectors, leaves = batch["vec_id"].to_numpy(), _matrix(batch["vec"]), batch["leaf"].to_numpy()
-            for leaf in np.unique(leaves):
-                own = leaves == leaf
-                for query, vector in shared.value:
-                    best.add(query, vector, ids[own], vectors[own], leaf)
+            for query, vector in shared.value:
+                best.add(query, vector, ids, vectors, leaves)
         yield best.rows()
 
     true = _top(placed.mapInArrow(brute_force, FOUND), count).toPandas()  # at most queries tried times count
-    ranks = []
+    found = []
     for query, vector in tried:
         order = {leaf: i for i, leaf in enumerate(tree.best_bins(vector), 1)}
-        ranks += [order[leaf] for leaf in true.loc[true.query_id == query, "leaf"]]
-    return int(np.quantile(ranks, recall, method="higher")) if ranks else 1
+        own = true[true.query_id == query]
+        if len(own):
+            found.append((own["score"].max(), [order[leaf] for leaf in own["leaf"]]))
+    found.sort(key=lambda f: -f[0])
+    tails = [found[:math.ceil(len(found) * share)] for share in ISOLATED_SHARES] if found else []
+    return max((int(np.quantile([r for _, ranks in tail for r in ranks], recall, method="higher")) for tail in tails), default=1)
 
 
 def _top(found: DataFrame, count: int) -> DataFrame:
@@ -212,10 +229,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, vec_id: str = "vec_
     placed = rows.mapInArrow(place, "vec_id bigint, vec array<double>, leaf bigint").checkpoint()
     queries = placed.where(is_query).select("vec_id", "vec")
     visits = calibrated_visits(placed, queries, tree, recall, count)
+    once = placed.groupBy("vec_id").agg(F.min("leaf").alias("leaf"))  # an id in several leaves counts in one of them
+    ids_of = {r["leaf"]: r["n"] for r in _leaf_counts(once).collect()}
 
     @F.pandas_udf("array<bigint>")
     def bins(queries: pd.Series) -> pd.Series:
-        return pd.Series([[leaf for leaf, _ in zip(shared.value.best_bins(q), range(visits))] for q in queries])
+        return pd.Series([shared.value.opened(q, visits, ids_of, count + 1) for q in queries])
 
     visited = queries.select("vec_id", "vec", F.explode(bins("vec")).alias("leaf")).checkpoint()
     sides = [_packed(side, _leaf_counts(side)) for side in (placed, visited)]
@@ -227,7 +246,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, vec_id: str = "vec_
             for i in range(batch.num_rows):
                 ids, vectors = batch["ids"][i].values.to_numpy(), _matrix(batch["vecs"][i].values)
                 for query, one in zip(batch["query_ids"][i].as_py(), _matrix(batch["queries"][i].values)):
-                    best.add(query, one, ids, vectors, 0)
+                    best.add(query, one, ids, vectors, np.zeros(len(ids), np.int64))
                 if len(best.found) > 100 * BLOCK_ROWS:
                     yield best.rows()
         yield best.rows()
