@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from tierpay.llm import near_duplicates as near_duplicates_module
 from tierpay.llm.near_duplicates import bands_and_rows, keep_one_of_each, near_duplicates
 from tests.llm.test_decontaminate import words
 
@@ -59,6 +60,15 @@ def test_same_classes_as_all_pairs(spark, docs):
     assert {r.doc_id: r.class_id for r in got} == brute_force(docs)
 
 
+@pytest.mark.parametrize("block", [1000, 7])
+def test_every_link_is_counted(spark, monkeypatch, docs, block):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_TEXTS", block)
+    sets = {t or "": shingles(t) for _, t in docs}
+    want = {t: sum(t != u and 5 * len(own & other) >= 4 * len(own | other) > 0 for u, other in sets.items()) for t, own in sets.items()}
+    got = near_duplicates(spark.createDataFrame(docs + [docs[0]], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_links for r in got} == {i: want[t or ""] for i, t in docs}
+
+
 def test_one_document_of_each_class_stays(spark, docs):
     frame = spark.createDataFrame(docs + [docs[0]], "doc_id long, text string").selectExpr("*", "'x' AS n")
     kept = keep_one_of_each(frame)

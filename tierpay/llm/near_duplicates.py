@@ -9,6 +9,9 @@
    several classes, its nodes are described by their differences from the first
    node. Linked nodes of different classes must share rare differences, so
    only pairs that do are compared.
+5. Linked texts are always in one class, so links are counted by comparing all
+   texts of a class, in blocks: a task counts the shingles that the texts of two
+   blocks share with matrix products and returns one number for each text.
 
 So no two candidates of one bucket end in different classes unless they were
 compared or proven too far apart, yet a bucket of near copies costs a number
@@ -32,6 +35,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.999
 MAX_HASHES = 128
+#: Texts of a class that are compared as one block, and shingles counted by one matrix product.
+BLOCK_TEXTS = 1000
+PRODUCT_SHINGLES = 2048
 
 
 def bands_and_rows(similarity: float = SIMILARITY, recall: float = RECALL, hashes: int = MAX_HASHES) -> tuple[int, int]:
@@ -108,6 +114,64 @@ def _difference(own: np.ndarray, other: np.ndarray) -> tuple[int, np.ndarray]:
     return len(own), np.setxor1d(own, other, assume_unique=True).view(np.int64)
 
 
+def _links(sets: list[np.ndarray], first: int, similarity: float) -> np.ndarray:
+    """How many others each set is linked to: all with all, or if ``first`` is given, that many with the rest."""
+    sizes = np.array([len(s) for s in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times[column] > 1
+    owner, column = np.repeat(np.arange(len(sets)), sizes)[shared], (np.cumsum(times > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    a, b = (slice(0, first), slice(first, None)) if first else (slice(None), slice(None))
+    common = np.zeros((len(sizes[a]), len(sizes[b])))
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, PRODUCT_SHINGLES):
+        low, high = np.searchsorted(column, [start, start + PRODUCT_SHINGLES])
+        has = np.zeros((len(sets), int(column[high - 1]) - start + 1), np.float32)
+        has[owner[low:high], column[low:high] - start] = 1
+        common += has[a] @ has[b].T
+    linked = common / (sizes[a][:, None] + sizes[b][None, :] - common) >= similarity
+    if first:
+        return np.concatenate([linked.sum(1), linked.sum(0)])
+    return linked.sum(1) - 1
+
+
+def _link_counts(rows: DataFrame, nodes: DataFrame, classes: DataFrame, similarity: float, n: int) -> DataFrame:
+    """``k1, k2, n_links`` of every text in a class: the different texts it is linked to."""
+    members = nodes.select("k1", "k2", "node").join(classes, "node").checkpoint()
+    sizes = members.groupBy("class_id").agg(F.count(F.lit(1)).alias("texts"))
+    members = members.join(sizes, "class_id")
+    large = members.where("texts > 2").withColumn("blocks", F.ceil(F.col("texts") / BLOCK_TEXTS).cast("int")) \
+        .withColumn("block", F.pmod("k2", "blocks").cast("int"))
+    texts = rows.withColumnRenamed("doc_id", "node").withColumns({"k1": F.xxhash64("text"), "k2": F.xxhash64(F.lit(1), "text")}) \
+        .join(large, ["k1", "k2", "node"]).select("class_id", "k1", "k2", "block", "blocks", "text")
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [s.tobytes() for s in _shingle_sets(utf8(batch.column("text")), n)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(sets, pa.binary())], [*batch.schema.names[:5], "shingles"])
+
+    def count(table: pa.Table) -> pa.Table:
+        found = {}
+        for k1, k2, block, shingles in zip(*(table[c].to_pylist() for c in ("k1", "k2", "block", "shingles"))):
+            found[block, k1, k2] = np.frombuffer(shingles, np.uint64)  # rows repeated with id and text count once
+        keys = sorted(found)
+        first = sum(k[0] == keys[0][0] for k in keys)
+        apart = table["low"][0].as_py() != table["high"][0].as_py()
+        if apart and first == len(keys):  # one of both blocks is empty
+            links = np.zeros(len(keys), np.int64)
+        else:
+            links = _links([found[k] for k in keys], first if apart else 0, similarity)
+        return pa.table({"k1": pa.array([k[1] for k in keys], pa.int64()), "k2": pa.array([k[2] for k in keys], pa.int64()),
+                         "n_links": pa.array(links, pa.int64())})
+
+    counted = texts.mapInArrow(shingle, "class_id bigint, k1 bigint, k2 bigint, block int, blocks int, shingles binary") \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+        .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")) \
+        .groupBy("class_id", "low", "high").applyInArrow(count, "k1 bigint, k2 bigint, n_links bigint") \
+        .groupBy("k1", "k2").agg(F.sum("n_links").alias("n_links"))
+    return counted.union(members.where("texts = 2").select("k1", "k2", F.lit(1).cast("bigint")))
+
+
 def _ordered_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct()
 
@@ -119,13 +183,26 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     ``class_id`` is the smallest document id among all documents connected by
     links of at least ``similarity``; a document without any is its own class.
     ``n_copies`` counts rows with exactly the same text (itself included) and
-    ``n_links`` the different texts its text was verified to be linked to.
+    ``n_links`` the different texts its text is linked to.
 
     NULL texts count as empty ones, and all texts without words are copies of
     one another only where they are equal. Rows that share an id are taken as
     one document; a row whose id is NULL takes the class of its text.
     """
-    spark = docs.sparkSession
+    rows, nodes, classes = _classified(docs, doc_id, text, similarity, shingle_words, recall)
+    links = _link_counts(rows, nodes, classes, similarity, shingle_words)
+    found = nodes.join(classes, "node", "left").join(links, ["k1", "k2"], "left").select(
+        "k1", "k2", "n_copies", F.coalesce("class_id", "node").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    return _with_keys(rows).join(found, ["k1", "k2"]).select("doc_id", "class_id", "n_copies", "n_links")
+
+
+def _with_keys(rows: DataFrame) -> DataFrame:
+    return rows.select("doc_id", F.xxhash64("text").alias("k1"), F.xxhash64(F.lit(1), "text").alias("k2"))
+
+
+def _classified(docs: DataFrame, doc_id: str, text: str, similarity: float, shingle_words: int,
+                recall: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows, their different texts (``k1, k2, node, n_copies``), and the class of each node that has links."""
     rows = in_small_batches(docs).select(F.col(doc_id).cast("bigint").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     key = [F.xxhash64("text").alias("k1"), F.xxhash64(F.lit(1), "text").alias("k2")]
     bands, band_rows = bands_and_rows(similarity, recall)
@@ -152,11 +229,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         compared = compared.union(compare(rest)).checkpoint()
         classes = _classes(compared, similarity)
 
-    linked = compared.where(F.col("jaccard") >= similarity)
-    degrees = linked.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
-    found = nodes.drop("bands").join(classes, "node", "left").join(degrees, "node", "left").select(
-        "k1", "k2", "n_copies", F.coalesce("class_id", "node").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    return rows.select("doc_id", *key).join(found, ["k1", "k2"]).select("doc_id", "class_id", "n_copies", "n_links")
+    return rows, nodes.drop("bands"), classes
 
 
 def _classes(compared: DataFrame, similarity: float) -> DataFrame:
@@ -217,7 +290,9 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     Rows repeated under one id are reduced to one; rows without an id are kept.
     """
-    found = near_duplicates(docs, doc_id, text).where("doc_id IS NOT NULL").groupBy("doc_id").agg(
+    rows, nodes, classes = _classified(docs, doc_id, text, SIMILARITY, SHINGLE_WORDS, RECALL)
+    texts = nodes.join(classes, "node", "left").select("k1", "k2", F.coalesce("class_id", "node").alias("class_id"))
+    found = _with_keys(rows).join(texts, ["k1", "k2"]).where("doc_id IS NOT NULL").groupBy("doc_id").agg(
         F.min("class_id").alias("class_id"), F.count(F.lit(1)).alias("n")).checkpoint()
     first, same = found.where("doc_id = class_id"), F.col(doc_id) == F.col("kept_id")
     single = docs.join(first.where("n = 1").select(F.col("doc_id").alias("kept_id")), same, "left_semi")
