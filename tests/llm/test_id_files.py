@@ -1,6 +1,7 @@
 """Ids read back from files equal the tokenizer's own on whole texts, in order and without gaps."""
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -22,6 +23,19 @@ def test_word_by_word_equals_whole_text():
         assert np.frombuffer(ids, f"<u{encoder.width}").tolist() == whole.encode(text or "", add_special_tokens=False).ids + [1], text
 
 
+def test_random_texts_get_the_ids_of_whole_texts():
+    """Letters that normalisation turns into a letter and a mark stand before punctuation, blanks and digits."""
+    whole = Tokenizer.from_file(FILE)
+    whole.encode_special_tokens = True
+    with open(FILE, encoding="utf-8") as f:
+        encoder = WordEncoder(f.read(), 1)
+    odd = [chr(c) for c in (0x130, *range(0x958, 0x960), 0xFB2A, 0xFB2B, 0x1E9E, 0x3A3, 0x301, 0x307, 0x338, 0xAA, 0x1C5, 0x2160, 0x4E2D, 0x3000, 0xA0, 0x1F642)]
+    pool, rng = list("abcdeIST") * 3 + odd * 2 + list(".,;:!?'\"()=<>-_") + list("019 \n\t") * 2 + ["'s", "'ll", "<|endoftext|>"], random.Random(6)
+    texts = ["".join(rng.choices(pool, k=rng.randint(1, 14))) for _ in range(20000)] + ["ANKARA İLİ, TÜRKİYE."]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(ids, f"<u{encoder.width}").tolist() == whole.encode(text, add_special_tokens=False).ids + [1], ascii(text)
+
+
 def test_round_trip(spark, tmp_path):
     rows = [(i * 7 - 20, t, "x") for i, t in enumerate(TEXTS * 30)] + [(None, "no id", "x"), (8, "repeated", "x"), (8, "repeated", "x")]
     frame = spark.createDataFrame(rows, "doc_id long, text string, start string").repartition(5)

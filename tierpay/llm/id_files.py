@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import posixpath
 import struct
+import unicodedata
 import uuid
 from array import array
 from collections.abc import Iterator
@@ -86,6 +87,17 @@ class EliasFano:
         return (ones - np.arange(first, end) << self.low_bits) + low
 
 
+def stays_letters(word: str) -> bool:
+    """Whether a word of letters has only letters after normalisation, too: the capital I with a dot, for one, becomes a letter and a mark."""
+    return word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha()
+
+
+def _lowered(text: str) -> str:
+    """The text with A-Z lower-cased, or as it is if it may hold combining marks, which join capitals and small letters differently."""
+    data = text.encode()
+    return text if b"\xcc" in data or b"\xcd" in data else data.lower().decode()
+
+
 class WordEncoder:
     """Ids of whole texts from a tokenizer that lower-cases and whose tokens never span a blank or a line end.
 
@@ -109,7 +121,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Packed ids of each text, ``width`` bytes each, followed by the end id."""
-        split = [(t or "").encode().lower().decode().replace("\n", " ").split(" ") for t in texts]
+        split = [_lowered(t or "").replace("\n", " ").split(" ") for t in texts]
         known = self._known
         new = self._encoded(set().union(*split).difference(known))
         known.update(new)
@@ -122,7 +134,7 @@ class WordEncoder:
     def _encoded(self, words: set[str]) -> dict[str, bytes]:
         """Ids of each word and of its parts: marks after the last letter never share a token with the letters."""
         stems = {w: w.rstrip(punctuation) for w in words if not w.isalpha()}
-        marked = {w: (stem, w[len(stem):]) for w, stem in stems.items() if stem.isalpha()}
+        marked = {w: (stem, w[len(stem):]) for w, stem in stems.items() if stem.isalpha() and stays_letters(stem)}
         parts = {part for pair in marked.values() for part in pair}
         missing = (words - marked.keys()) | {p for p in parts if p not in self._known}
         out = self._letters([w for w in missing if w.isalpha()])
