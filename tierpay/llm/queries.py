@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierpay.llm import (archives, decontaminate, id_files, language, licences, near_duplicates, neighbours, shards,
-                         tokens, url_filter)
+                         tokens, url_filter, whitening)
 from tierpay.session import checkpoint_root
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -108,3 +108,11 @@ def document_id_files(spark: SparkSession, root: str) -> DataFrame:
     files = id_files.write_id_files(docs, path, tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT)
     return id_files.read_id_files(spark, files).select(
         "doc_id", "start", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("token_ids").alias("ids_crc32"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Place of each vector along the 16 main axes, from fixed-point entries with six binary digits, shifted to be positive."""
+    white = whitening.whiten(_table(spark, root, "embeddings"), scale=64, origin=1_000_000, axes=16)
+    return white.select("*", F.posexplode("whitened").alias("place", "value")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", F.expr("try_cast(deviation AS bigint)").alias("deviation"),
+        F.col("value").alias("whitened"), F.col("explained")[F.col("place")].alias("explained"), "identity_error")
