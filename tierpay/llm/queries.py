@@ -14,13 +14,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierpay.llm import (archives, decontaminate, id_files, language, licences, near_duplicates, neighbours, shards,
-                         tokens, url_filter, whitening)
+from tierpay.llm import (archives, decontaminate, id_files, language, licences, near_duplicates, neighbours, packing,
+                         shards, tokens, url_filter, whitening)
 from tierpay.session import checkpoint_root
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+END_IN_SEQUENCE = 0
 
 URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
              ("com", "/fr/", "allow"), ("com", "/de/", "block")]
@@ -110,6 +111,12 @@ def document_id_files(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "start", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("token_ids").alias("ids_crc32"))
 
 
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The training sequence of 2,048 tokens that holds each document, or each piece of a longer one."""
+    packed = packing.pack_documents(_table(spark, root, "documents"), tokenizer_file(WORD_TOKENIZER), END_IN_SEQUENCE)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
 def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Place of each vector along the 16 main axes, from fixed-point entries with six binary digits, shifted to be positive."""
     white = whitening.whiten(_table(spark, root, "embeddings"), scale=64, origin=1_000_000, axes=16)
