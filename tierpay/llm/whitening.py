@@ -127,16 +127,28 @@ def _packed(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), "<i8").reshape(len(column), -1)
 
 
-def _summed(points: DataFrame, part: Callable[[np.ndarray], np.ndarray], total: str) -> dict[int, object]:
-    """Sum over all batches of ``part``, a vector or matrix made of a batch, by its flat position; each task adds up its own first."""
+def _summed(points: DataFrame, part: Callable[[np.ndarray], np.ndarray], total: str) -> np.ndarray:
+    """Sum of the matrices that ``part`` makes of all batches; each task adds up its own and passes one row for each of the sum's."""
+    kind = pa.list_(pa.float64() if total == "double" else pa.decimal128(38, 0))
+
+    def rows(found: dict[int, np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array([v.tolist() for v in found.values()], kind)], ["place", "totals"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made = sum((part(_packed(b["x"])) for b in batches if b.num_rows), 0)
         if isinstance(made, np.ndarray):
-            kind = pa.float64() if total == "double" else pa.decimal128(38, 0)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(made.size)), pa.array(made.ravel().tolist(), kind)], ["place", "total"])
+            yield rows(dict(enumerate(made)))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for place, totals in zip(batch["place"].to_pylist(), batch["totals"].to_pylist()):
+                found[place] = found.get(place, 0) + np.array(totals if total == "double" else [int(t) for t in totals], float if total == "double" else object)
+        yield rows(found)
 
-    return {r["place"]: r["total"] for r in points.select("x").mapInArrow(run, f"place bigint, total {total}")
-            .groupBy("place").agg(F.sum("total").alias("total")).collect()}  # one row per entry of the vector or matrix
+    schema = f"place bigint, totals array<{total}>"
+    summed = points.select("x").mapInArrow(run, schema).repartition("place").mapInArrow(add, schema).collect()  # the rows of one matrix
+    return np.array([r["totals"] for r in sorted(summed)], float if total == "double" else object)
 
 
 def fixed_point(vectors: DataFrame, vec_id: str, vector: str, scale: int, origin: int) -> DataFrame:
@@ -165,12 +177,12 @@ def fit(points: DataFrame, scale: int, origin: int, axes: int) -> Whitening:
     count = once.count()
     if not count:
         return Whitening(scale, origin, 0, [], np.zeros(0), np.zeros((0, 0)), 0.0)
-    found = _summed(once, lambda x: x.astype(object).sum(0), "decimal(38,0)")
-    sums = [int(found[i]) for i in range(len(found))]
+    sums = [int(s) for s in _summed(once, lambda x: x.astype(object).sum(0, keepdims=True), "decimal(38,0)")[0]]
     near = np.array([s // count for s in sums])  # whole numbers nearest below the mean: products stay small and exact
-    found, size = _summed(once, lambda x: _exact_product(x - near), "decimal(38,0)"), len(sums)
+    size = len(sums)
+    exact = np.array([int(t) for t in _summed(once, lambda x: _exact_product(x - near), "decimal(38,0)").ravel()], object).reshape(size, size)
     off = np.array([s - count * int(c) for s, c in zip(sums, near)], object)
-    products = np.array([int(found[i]) for i in range(size * size)], object).reshape(size, size) * count - np.outer(off, off)
+    products = exact * count - np.outer(off, off)
     quotient, rest = products // count ** 2, products % count ** 2
     covariance = quotient.astype(np.longdouble) + (rest / count ** 2).astype(np.longdouble)
     variances, vectors = eigen(covariance)
@@ -184,8 +196,7 @@ def fit(points: DataFrame, scale: int, origin: int, axes: int) -> Whitening:
         return white.T @ white
 
     if kept:
-        seen = _summed(once, squares, "double")
-        model.error = max(abs(seen[i * kept + j] / count - (i == j)) for i in range(kept) for j in range(kept))
+        model.error = float(np.abs(_summed(once, squares, "double") / count - np.eye(kept)).max())
     return model
 
 
