@@ -140,3 +140,30 @@ def test_sync_stream_keeps_the_earliest_fetch_in_any_order(spark, sf0001, tmp_pa
     assert [tuple(r) for r in own.collect()] == [("CLK_A", 1.0, 2025, 1), ("CLK_D", 4.0, 2025, 1)]
     compare([tuple(r) for r in stored.where("report_id = 'CLK_C'").collect()], [tuple(r) for r in before.collect()])
     assert [r.record_id for r in read_table(spark, dst, "ingestion_rejects").collect()] == ["B"]
+
+
+def test_absurd_records_leave_the_other_results_right(spark, tmp_path):
+    # Made-up records: starts, durations and amounts far outside what any clock or account holds.
+    def entry(name, time, start):
+        return {"id": name, "time": time, "start": start, "user": {"email": "a@x"}, "task": None}
+
+    def deal(name, amount):
+        return {"id": name, "properties": {"dealname": "n", "amount": amount, "closedate": "2025-03-30T00:00:00Z", "dealstage": "closedwon",
+                                           "hubspot_owner_id": "o", "hs_analytics_source": "s", "deal_currency_code": "EUR"}}
+
+    good, absurd = "1735813800000", str(9 * 10**18)
+    batches = [[entry("A", "3600000", good), entry("B", "3600000", absurd), entry("C", absurd, "1746000000000"), entry("D", "9" * 30, good)],
+               [entry("E", "7200000", good), entry("F", absurd, "1746000000000"), entry("G", "1", "-" + absurd)]]
+    deals = [[deal("A", "100.5"), deal("B", "20000000000000"), deal("C", "1e300")], [deal("D", "20000000000000"), deal("E", "9" * 40)]]
+    rules = spark.createDataFrame([("email", None, "a@x", "C1")], ALL_SCHEMAS["lookup_rules"])
+    for i in (0, 1):
+        at = dt.datetime(2025, 6, 1 + i)
+        for name, rows in (("time_entry_pages", [(batches[i], at)]), ("deal_pages", [(deals[i], None, at)])):
+            src = str(tmp_path / f"{name}{i}")
+            spark.createDataFrame(rows, ALL_SCHEMAS[name]).coalesce(1).write.parquet(src)
+            staged(spark, [src], str(tmp_path / name))
+        time_entries.weekly_hours_stream(spark, str(tmp_path / "time_entry_pages"), rules, str(tmp_path / "dst"), str(tmp_path / "cp1"))
+        bookings.bookings_stream(spark, str(tmp_path / "deal_pages"), str(tmp_path / "dst"), str(tmp_path / "cp2"))
+    compare([tuple(r) for r in time_entries.read_weekly_hours(spark, str(tmp_path / "dst")).collect()],
+            [("C1", dt.date(2024, 12, 30), 2, 3.0), ("C1", dt.date(2025, 4, 28), 2, 5e12)])
+    compare([tuple(r) for r in bookings.read_bookings(spark, str(tmp_path / "dst")).collect()], [(2025, 1, 3, 40000000000100.5)])

@@ -2,7 +2,8 @@
 
 Each deal counts once, with the record of its latest fetch; a later page
 that moves a deal to another stage or period retracts it from the old period
-and adds it to the new one. State (the winning record per deal) and offsets
+and adds it to the new one. Amounts that are no numbers, or have more than 24
+digits before the point, leave their deal out. State (the winning record per deal) and offsets
 live in the checkpoint.
 """
 
@@ -33,24 +34,23 @@ def bookings_stream(spark: SparkSession, folder: str, dst: str, checkpoint: str,
     amount = F.col("r.properties.amount")
     close = iso_instant(F.col("r.properties.closedate"))
     day = ingest.utc_date_of_instant(close)
-    numeric = amount.isNull() | (amount == "") | number_value(amount).isNotNull()
-    micros = F.coalesce(number_value(amount).cast(T.DecimalType(30, 6)), F.lit(0).cast(T.DecimalType(30, 6)))
+    exact = number_value(amount).try_cast(T.DecimalType(30, 6))
+    numeric = amount.isNull() | (amount == "") | exact.isNotNull()
     recs = r.select(
         F.col("r.id").alias("deal_id"), F.unix_micros("fetched_at").alias("fetched_us"),
         ((F.col("r.properties.dealstage") == "closedwon") & close.isNotNull() & numeric).alias("counted"),
         F.year(day).cast(T.LongType()).alias("year"), F.quarter(day).cast(T.LongType()).alias("quarter"),
-        (micros * F.lit(1_000_000)).cast(T.LongType()).alias("amount_micros"),
+        F.coalesce(exact, F.lit(0).cast(T.DecimalType(30, 6))).alias("amount"),
     ).where(F.col("deal_id").isNotNull()).withColumn("counted", F.coalesce("counted", F.lit(False)))
     deltas = recs.groupBy("deal_id").applyInPandasWithState(
         st.latest_deal_deltas, st.DEAL_DELTA, st.DEAL_STATE, "append", GroupStateTimeout.NoTimeout)
     totals = deltas.groupBy("year", "quarter").agg(F.sum("d_deals").alias("deals"),
-                                                   F.sum("d_micros").alias("micros"))
+                                                   F.sum("d_amount").alias("booking"))
     path = f"{dst.rstrip('/')}/bookings.parquet"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.where(F.col("deals") > 0).select(
-            "year", "quarter", "deals",
-            (F.col("micros").cast(T.DecimalType(38, 0)) / F.lit(1_000_000)).cast(T.DoubleType()).alias("booking"),
+            "year", "quarter", "deals", F.col("booking").cast(T.DoubleType()).alias("booking"),
         ).write.mode("overwrite").parquet(path)
 
     return run_until_caught_up(totals.writeStream.outputMode("complete").foreachBatch(write_batch)
