@@ -7,7 +7,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tierpay.operators.payouts import COMPONENTS, bonus_run_diff
+from tests.seed import seed_rows, write_tables
+from tierpay.operators.payouts import COMPONENTS, bonus_run_diff, terms_in_force
 from tierpay.plans import queries
 from tierpay.sources.schemas import ALL_SCHEMAS
 from tierpay.sources.tables import read_table
@@ -91,3 +92,40 @@ def test_streams_read_tables_stored_as_folders(spark, sf0001, tmp_path):
     for stream in (queries.weekly_hours_stream, queries.bookings_stream):
         one, many = (sorted(map(str, stream(spark, root).collect())) for root in (sf0001, str(tmp_path)))
         assert one and one == many
+
+
+def test_terms_in_force_on_a_date(spark):
+    d = dt.date
+    history = [("open", "Sales", True, True, d(2024, 1, 1), None), ("open", "Hybrid", True, True, d(2025, 2, 1), None),
+               ("overlap", "Sales", True, True, d(2024, 1, 1), d(2025, 6, 30)), ("overlap", "Hybrid", False, None, d(2025, 3, 31), d(2025, 3, 31)),
+               ("gap", "Sales", True, True, d(2024, 1, 1), d(2025, 3, 30)), ("gap", "Sales", True, True, d(2025, 4, 1), None),
+               ("later", None, True, True, d(2025, 6, 30), None)]
+    frame = spark.createDataFrame(history + history[:1], ALL_SCHEMAS["consultant_history"])
+    got = {(r.consultant_id, r.quarter): (r.plan_type, r.eligible_for_comp, r.active)
+           for r in terms_in_force(frame, {(2025, 1): d(2025, 3, 31), (2025, 2): d(2025, 6, 30)}).collect()}
+    assert got == {("open", 1): ("Hybrid", True, True), ("open", 2): ("Hybrid", True, True), ("overlap", 1): ("Hybrid", False, None),
+                   ("overlap", 2): ("Sales", True, True), ("gap", 2): ("Sales", True, True), ("later", 2): (None, True, True)}
+    assert terms_in_force(frame, {}).count() == 0
+
+
+def test_adjustments_pay_by_the_terms_of_the_time(spark, tmp_path):
+    """CONS001 moved from Hybrid to Sales after the period; the stored run, made up for the test, paid by today's plans."""
+    rows = seed_rows()
+    now = {r.consultant_id: r.total_bonus for r in queries.quarterly_bonuses(spark, write_tables(spark, str(tmp_path / "now"), rows)).collect()}
+    as_hybrid = rows | {"consultant_master": [("CONS001", "Ana Ruiz", "Hybrid", True, True)]}
+    then = queries.quarterly_bonuses(spark, write_tables(spark, str(tmp_path / "then"), as_hybrid)).first().total_bonus
+    start, end = dt.date(2024, 1, 1), dt.date(2025, 6, 30)
+    history = [("CONS001", "Hybrid", True, True, start, end), ("CONS001", "Sales", True, True, dt.date(2025, 7, 1), None),
+               ("CONS002", "Delivery", True, False, start, None), ("CONS004", "Other", True, True, start, None), ("CONS005", "Sales", False, True, start, None)]
+
+    def paid(consultant, run, total):
+        values = {"consultant_id": consultant, "year": 2025, "quarter": 2, "calculation_date": RUNS[run], "total_bonus": total}
+        return tuple(values.get(f) for f in ALL_SCHEMAS["bonus_run_log"].fieldNames())
+
+    log = [paid("CONS001", 0, 1.0), paid("CONS001", 1, now["CONS001"]), paid("CONS002", 1, 100.0), paid("CONS002", 1, 50.5), paid("CONS003", 1, None),
+           paid("CONS005", 0, 9.0)]
+    root = write_tables(spark, str(tmp_path / "now"), {"consultant_history": history, "bonus_run_log": log})
+    got = {r.consultant_id: (r.plan_type, r.paid, r.due, r.adjustment) for r in queries.payout_adjustments(spark, root).collect()}
+    assert then != now["CONS001"]
+    assert got == {"CONS001": ("Hybrid", now["CONS001"], then, then - now["CONS001"]), "CONS002": ("Delivery", 150.5, 0.0, -150.5),
+                   "CONS003": (None, None, 0.0, None), "CONS004": ("Other", 0.0, None, None)}

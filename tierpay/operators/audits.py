@@ -17,6 +17,7 @@ from tierpay.functions.numbers import as_double, hours, sum_hours
 from tierpay.operators.company import active_periods, period_list, with_periods
 from tierpay.operators.individual import eligible_consultants
 from tierpay.rules import DELIVERY, HYBRID, PLANS
+from tierpay.sources.payloads import deal_records, time_entry_records
 
 PERIOD = ["year", "quarter"]
 UNKNOWN_CONSULTANT = "UNKNOWN"
@@ -210,3 +211,25 @@ def project_hours_by_period(report: DataFrame) -> DataFrame:
         F.coalesce(sum_hours(F.col("logged_hours")), F.lit(0)).alias("h"),
         F.count_distinct("consultant_id").alias("consultants"))
     return g.select("project_id", *PERIOD, "entries", as_double(F.col("h")).alias("hours"), "consultants")
+
+
+def lookup_rule_gaps(time_pages: DataFrame, deal_pages: DataFrame, collaborators: DataFrame, rules: DataFrame) -> DataFrame:
+    """Landed e-mails and CRM ids without an exactly equal lookup rule: ``rule_set, key, records, suggested_id``.
+
+    ``records`` counts the distinct time entries or won deals that name the key.
+    ``suggested_id`` is the consultant of the rules whose key differs only in
+    case or outer blanks, if these rules agree. Keys are reduced to one row
+    each before they meet the rules, so a key in most records costs no more
+    than a rare one.
+    """
+    entries = time_entry_records(time_pages).select(F.lit("email").alias("rule_set"), F.col("email").alias("key"), F.col("entry_id").alias("record"))
+    won = deal_records(deal_pages).where("dealstage = 'closedwon'").select(F.col("deal_id").alias("record"), F.col("hubspot_owner_id").alias("key"))
+    named = collaborators.select(F.col("id").alias("record"), F.explode(F.split("properties.deal_collaborators", ";")).alias("key")) \
+        .select("record", F.trim("key").alias("key")).where("key <> ''").join(won.select("record").distinct(), "record", "left_semi")
+    owners = won.select("record", "key").unionByName(named).select(F.lit("owner").alias("rule_set"), "key", "record")
+    keys = entries.unionByName(owners).where(F.col("key").isNotNull()).distinct().groupBy("rule_set", "key").agg(F.count("record").alias("records"))
+    plain = F.lower(F.trim("key"))
+    alike = rules.where(F.col("rule_set").isin("email", "owner")).groupBy("rule_set", plain.alias("plain")).agg(
+        F.when(F.min("value") == F.max("value"), F.min("value")).alias("suggested_id"))
+    return keys.join(rules.select("rule_set", "key"), ["rule_set", "key"], "left_anti").withColumn("plain", plain) \
+        .join(alike, ["rule_set", "plain"], "left").select("rule_set", "key", "records", "suggested_id")

@@ -119,3 +119,17 @@ SELECT project_id, year, quarter, COUNT(*) AS entries,
   CAST(COALESCE(ROUND(SUM({HOURS}), 6), 0) AS DOUBLE) AS hours, COUNT(DISTINCT consultant_id) AS consultants
 FROM consultant_report GROUP BY project_id, year, quarter
 """
+
+LOOKUP_RULE_GAPS_SQL = """
+WITH e AS (SELECT 'email' AS rule_set, x.user.email AS key, x.id AS record FROM (SELECT unnest(data) AS x FROM time_entry_pages)),
+  won AS (SELECT x.id AS id, x.properties.hubspot_owner_id AS owner FROM (SELECT unnest(results) AS x FROM deal_pages)
+          WHERE x.properties.dealstage = 'closedwon'),
+  c AS (SELECT id, trim(unnest(string_split(properties.deal_collaborators, ';'))) AS key FROM deal_collaborators
+        WHERE id IN (SELECT id FROM won)),
+  k AS (SELECT * FROM e UNION ALL SELECT 'owner', owner, id FROM won UNION ALL SELECT 'owner', key, id FROM c WHERE key <> '')
+SELECT rule_set, key, COUNT(DISTINCT record) AS records,
+  (SELECT CASE WHEN COUNT(DISTINCT value) = 1 THEN MIN(value) END FROM lookup_rules r
+   WHERE r.rule_set = k.rule_set AND lower(trim(r.key)) = lower(trim(k.key))) AS suggested_id
+FROM k WHERE key IS NOT NULL AND NOT EXISTS (SELECT 1 FROM lookup_rules r WHERE r.rule_set = k.rule_set AND r.key = k.key)
+GROUP BY rule_set, key
+"""

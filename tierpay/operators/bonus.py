@@ -143,7 +143,7 @@ def bonus_components(base: DataFrame, rules: BonusRules):
 def quarterly_bonuses(master: DataFrame, deals: DataFrame, report: DataFrame, projects: DataFrame,
                       surveys: DataFrame, periods: DataFrame, rules: BonusRules = DEFAULT_RULES,
                       as_of=None, period_list=None, period_targets: bool = False,
-                      extra_columns: tuple = ()) -> DataFrame:
+                      extra_columns: tuple = (), master_by_period: bool = False) -> DataFrame:
     """The 25-column bonus results for every eligible consultant × row of ``periods``.
 
     ``periods`` is the spine (``year, quarter`` and, with ``period_targets``,
@@ -153,13 +153,14 @@ def quarterly_bonuses(master: DataFrame, deals: DataFrame, report: DataFrame, pr
     the assignment multiplicity always reads every period, as the rules require.
     ``as_of`` becomes ``calculation_date`` (the current time when omitted).
     ``extra_columns`` keeps further company columns (such as ``company_target``) after the 25.
+    With ``master_by_period``, each row of ``master`` holds for its own ``year`` and ``quarter`` only.
     """
     spine = _period_list(periods)
     if period_list is None:
         period_list = spine
     company = company_metrics(periods, _in_periods(deals, period_list), _in_periods(surveys, period_list),
                               rules, period_targets=period_targets)
-    eligible = eligible_consultants(master)
+    eligible = eligible_consultants(master, *PERIOD) if master_by_period else with_periods(eligible_consultants(master), spine)
     tcv = individual_tcv_exact(_in_periods(deals, period_list)).select(*CONSULTANT_PERIOD, "tcv")
     util = project_utilization_exact(_in_periods(report, period_list), projects).select(
         *CONSULTANT_PERIOD,
@@ -169,7 +170,7 @@ def quarterly_bonuses(master: DataFrame, deals: DataFrame, report: DataFrame, pr
     timeline = timeline_counts(_in_periods(projects, period_list))
     # Company metrics have one row per period of the bounded calendar spine: broadcasting them is safe.
     base = (
-        with_periods(eligible, spine).join(F.broadcast(company), PERIOD)
+        eligible.join(F.broadcast(company), PERIOD)
         .join(tcv, CONSULTANT_PERIOD, "left")
         .join(util, CONSULTANT_PERIOD, "left")
         .join(timeline, CONSULTANT_PERIOD, "left")

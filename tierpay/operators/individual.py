@@ -16,13 +16,14 @@ PERIOD = ["year", "quarter"]
 CONSULTANT_PERIOD = ["consultant_id", "year", "quarter"]
 
 
-def eligible_consultants(master: DataFrame) -> DataFrame:
+def eligible_consultants(master: DataFrame, *further: str) -> DataFrame:
     """Master rows eligible for compensation and active; a NULL flag excludes.
 
-    Rows are kept as they are: an id listed twice yields two rows.
+    Rows are kept as they are: an id listed twice yields two rows. ``further``
+    names columns to keep besides id, name and plan.
     """
     keep = F.coalesce(F.col("eligible_for_comp"), F.lit(False)) & F.coalesce(F.col("active"), F.lit(False))
-    return master.where(keep).select("consultant_id", "consultant_name", "plan_type")
+    return master.where(keep).select("consultant_id", "consultant_name", "plan_type", *further)
 
 
 def individual_tcv_exact(deals: DataFrame) -> DataFrame:

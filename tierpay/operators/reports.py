@@ -291,3 +291,24 @@ def tcv_by_participation(deals: DataFrame) -> DataFrame:
         as_double(F.coalesce(F.col("collab"), dec(0))).alias("collaborator_tcv"),
         "owner_deals", "collaborator_deals",
     )
+
+
+def deal_delivery_value(deals: DataFrame, projects: DataFrame, report: DataFrame) -> DataFrame:
+    """Each deal's value against the work delivered on it: people assigned, contracted and logged hours, revenue per hour.
+
+    A deal counts once at its largest amount, and an assignment (project and
+    consultant) once per deal at its largest SOW. Logged hours are those of the
+    assigned pairs in all periods; a pair assigned to two deals counts for both.
+    Every table is reduced to its key before it is joined, so a project with
+    most of the hours is one row by then.
+    """
+    pair = ["project_id", "consultant_id"]
+    value = deals.groupBy("deal_id").agg(F.max("deal_amount").alias("deal_amount"))
+    assigned = projects.where(F.col("deal_id").isNotNull()).groupBy("deal_id", *pair).agg(F.max("assigned_sow_hours").alias("sow"))
+    logged = report.groupBy(*pair).agg(F.sum(hours(F.col("logged_hours"))).alias("logged"))
+    work = assigned.join(logged, pair, "left").groupBy("deal_id").agg(
+        F.count_distinct("consultant_id").alias("people"), sum_hours(F.col("sow")).alias("sow"), F.round(F.sum("logged"), 6).alias("logged"))
+    out = value.join(work, "deal_id", "left").select(
+        "deal_id", "deal_amount", F.coalesce("people", F.lit(0)).alias("people"),
+        F.coalesce(as_double(F.col("sow")), F.lit(0.0)).alias("sow_hours"), F.coalesce(as_double(F.col("logged")), F.lit(0.0)).alias("logged_hours"))
+    return out.withColumn("revenue_per_hour", F.when(F.col("logged_hours") > 0, F.col("deal_amount") / F.col("logged_hours")))

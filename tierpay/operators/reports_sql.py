@@ -146,3 +146,15 @@ SELECT consultant_id, year, quarter,
   COUNT(DISTINCT CASE WHEN participation_type = 'Collaborator' THEN deal_id END) AS collaborator_deals
 FROM deals_report GROUP BY consultant_id, year, quarter
 """
+
+DEAL_DELIVERY_VALUE_SQL = """
+WITH d AS (SELECT deal_id, MAX(deal_amount) AS deal_amount FROM deals_report GROUP BY deal_id),
+  a AS (SELECT deal_id, project_id, consultant_id, MAX(assigned_sow_hours) AS sow FROM consultant_projects_master
+        WHERE deal_id IS NOT NULL GROUP BY ALL),
+  h AS (SELECT project_id, consultant_id, SUM(CAST(logged_hours AS DECIMAL(26,12))) AS logged FROM consultant_report GROUP BY ALL),
+  w AS (SELECT deal_id, COUNT(DISTINCT consultant_id) AS people, SUM(sow) AS sow, CAST(ROUND(SUM(logged), 6) AS DOUBLE) AS logged
+        FROM a LEFT JOIN h USING (project_id, consultant_id) GROUP BY deal_id)
+SELECT deal_id, deal_amount, COALESCE(people, 0) AS people, COALESCE(sow, 0) AS sow_hours, COALESCE(logged, 0) AS logged_hours,
+  CASE WHEN logged > 0 THEN deal_amount / logged END AS revenue_per_hour
+FROM d LEFT JOIN w USING (deal_id)
+"""

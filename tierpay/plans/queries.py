@@ -255,6 +255,30 @@ def plan_change_impact(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return _payouts.plan_change_impact(t.consultant_master, bonuses)
 
 
+def payout_adjustments(spark: SparkSession, root: str) -> DataFrame:
+    """Back pay or overpayment per consultant and past period, by the plan in force at its end."""
+    t = tables(spark, root)
+
+    def bonuses(listed: DataFrame, periods: list[tuple[int, int]]) -> DataFrame:
+        return _bonus.quarterly_bonuses(
+            listed, t.deals_report, t.consultant_report, t.consultant_projects_master, t.customer_satisfaction,
+            _company.period_literal_frame(spark, periods), as_of=default_as_of(spark, root), master_by_period=True)
+
+    return _payouts.payout_adjustments(t.bonus_run_log, t.consultant_history, t.time_master, bonuses)
+
+
+def deal_delivery_value(spark: SparkSession, root: str) -> DataFrame:
+    """Won deals against the work delivered on them, with revenue per logged hour."""
+    t = tables(spark, root)
+    return _reports.deal_delivery_value(t.deals_report, t.consultant_projects_master, t.consultant_report)
+
+
+def lookup_rule_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Landed e-mails and CRM ids that no lookup rule matches, with a suggested consultant."""
+    t = tables(spark, root)
+    return _audits.lookup_rule_gaps(t.time_entry_pages, t.deal_pages, t.deal_collaborators, t.lookup_rules)
+
+
 def tcv_by_participation(spark: SparkSession, root: str) -> DataFrame:
     """Per consultant and period: credited value and distinct deals as owner and as collaborator."""
     return _reports.tcv_by_participation(tables(spark, root).deals_report)
@@ -399,7 +423,7 @@ def inactive_eligible_consultants(spark: SparkSession, root: str) -> DataFrame:
 
 
 def missing_timesheet_weeks(spark: SparkSession, root: str) -> DataFrame:
-    """Mondays of active periods (up to the latest reported week) with no time from an"""
+    """Mondays of active periods (up to the latest reported week) with no time from an eligible Hybrid or Delivery consultant."""
     t = tables(spark, root)
     return _audits.missing_timesheet_weeks(spark, t.consultant_master, t.consultant_report, t.time_master)
 

@@ -64,6 +64,12 @@ QUARTERLY_BONUS_RESULTS = _struct(
     ("calculation_date", _TS),
 )
 
+#: Terms of each consultant by date: both ends inclusive, a NULL ``valid_to`` is still in force.
+CONSULTANT_HISTORY = _struct(
+    ("consultant_id", _S), ("plan_type", _S), ("eligible_for_comp", _B), ("active", _B),
+    ("valid_from", _DT), ("valid_to", _DT),
+)
+
 # Landed payloads: one row per fetched JSON document.
 DEAL_PROPERTIES = _struct(
     ("dealname", _S), ("amount", _S), ("closedate", _S), ("dealstage", _S),
@@ -130,7 +136,8 @@ PAYLOADS = {
     "lookup_rules": LOOKUP_RULES,
 }
 
-ALL_SCHEMAS = {**TYPED_TABLES, **PAYLOADS, "ingestion_rejects": REJECTS, "bonus_run_log": BONUS_RUN_LOG}
+ALL_SCHEMAS = {**TYPED_TABLES, **PAYLOADS, "ingestion_rejects": REJECTS, "bonus_run_log": BONUS_RUN_LOG,
+               "consultant_history": CONSULTANT_HISTORY}
 
 # Tables partitioned by period when this library writes them.
 PERIOD_PARTITIONED = {
