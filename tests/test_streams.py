@@ -8,12 +8,15 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import normalized, same_value, sql_rows
+from tests.conftest import normalized, same_value, spark_rows, sql_rows
+from tests.seed import seed_rows, write_tables
 from tierpay.sources import store
 from tierpay.sources.schemas import ALL_SCHEMAS
 from tierpay.sources.tables import read_table
-from tierpay.streaming import bookings, time_entries
+from tierpay.plans import jobs
+from tierpay.streaming import bookings, recompute, time_entries
 from tierpay.streaming.streams_sql import BOOKINGS_STREAM_SQL as BOOKINGS_SQL
+from tierpay.streaming.streams_sql import CLOSED_WEEKS_STREAM_SQL as CLOSED_SQL
 from tierpay.streaming.streams_sql import WEEKLY_HOURS_STREAM_SQL as WEEKLY_SQL
 
 def land(spark, src_root, name, folder, parts):
@@ -167,3 +170,45 @@ def test_absurd_records_leave_the_other_results_right(spark, tmp_path):
     compare([tuple(r) for r in time_entries.read_weekly_hours(spark, str(tmp_path / "dst")).collect()],
             [("C1", dt.date(2024, 12, 30), 2, 3.0), ("C1", dt.date(2025, 4, 28), 2, 5e12)])
     compare([tuple(r) for r in bookings.read_bookings(spark, str(tmp_path / "dst")).collect()], [(2025, 1, 3, 40000000000100.5)])
+
+
+def test_closed_weeks_in_reverse_order_of_arrival(spark, sf0001, tmp_path):
+    files = land(spark, sf0001, "time_entry_pages", str(tmp_path / "src"), 3)
+    landing, dst, cp = str(tmp_path / "landing"), str(tmp_path / "dst"), str(tmp_path / "cp")
+    rules = read_table(spark, sf0001, "lookup_rules")
+    for part in reversed(files):
+        staged(spark, [part], landing)
+        time_entries.closed_weeks_stream(spark, landing, rules, dst, cp)
+    got = [tuple(r) for r in time_entries.read_closed_weeks(spark, dst).collect()]
+    assert {r[2] for r in got} == {True, False}
+    compare(got, sql_rows(sf0001, CLOSED_SQL))
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
+def test_late_entries_rerun_their_periods(spark, tmp_path, order):
+    """Made-up fetches: A is late for Q2 2025; B looks late for Q3 until its first copy turns up; C is late with its hours corrected."""
+    q2, q3 = "1746432000000", "1754294400000"  # 5 May and 4 August 2025
+
+    def entry(name, hours, start):
+        return {"id": name, "time": str(hours * 3_600_000), "start": start, "user": {"email": "bruno@x"}, "task": {"name": "[ONE]"}}
+
+    fetches = [(dt.datetime(2025, 8, 5), [entry("A", 100, q2), entry("B", 5, q3), entry("D", 1, q3)]),
+               (dt.datetime(2025, 9, 1), [entry("B", 5, q3), entry("C", 60, q2)]), (dt.datetime(2025, 9, 9), [entry("C", 1, q2), entry("A", 1, q2)])]
+    rules = [("email", None, "bruno@x", "CONS002"), ("task_project", 1, "[one]", "PROJ001")]
+    root = write_tables(spark, str(tmp_path / "src"), seed_rows() | {"lookup_rules": rules})
+    dst, as_of = str(tmp_path / "dst"), dt.datetime(2025, 10, 1)
+    store.replace_table(read_table(spark, root, "consultant_report"), dst, "consultant_report")
+    held = jobs.run_bonus_period(spark, root, dst, 2025, 3, dt.datetime(2025, 9, 30))
+    before = spark_rows(held)
+    for i in order:
+        src = str(tmp_path / f"fetch{i}")
+        spark.createDataFrame([(fetches[i][1], fetches[i][0])], ALL_SCHEMAS["time_entry_pages"]).coalesce(1).write.parquet(src)
+        staged(spark, [src], str(tmp_path / "landing"))
+        recompute.late_recompute_stream(spark, str(tmp_path / "landing"), root, dst, str(tmp_path / "cp"), as_of)
+    assert recompute.late_periods(spark, dst) == [(2025, 2)]
+    results = read_table(spark, dst, "quarterly_bonus_results")
+    assert spark_rows(results.where("quarter = 3")) == before
+    store.replace_table(read_table(spark, dst, "consultant_report").drop("start_time", "fetched_at"), root, "consultant_report")
+    want = jobs.run_bonus_period(spark, root, str(tmp_path / "want"), 2025, 2, as_of)
+    assert spark_rows(results.where("quarter = 2")) == spark_rows(want)
+    assert results.where("consultant_id = 'CONS002' AND quarter = 2").first().project_hours == 472 + 160

@@ -184,8 +184,8 @@ def valid_entry() -> Column:
     return F.coalesce(integer_value(t) >= 0, F.lit(False)) & epoch_value(s).isNotNull()
 
 
-def time_entry_rows(entries: DataFrame, rules: DataFrame) -> DataFrame:
-    """Typed ``consultant_report`` rows for accepted entries (one per input row)."""
+def time_entry_rows(entries: DataFrame, rules: DataFrame, start_time: bool = False) -> DataFrame:
+    """Typed ``consultant_report`` rows for accepted entries (one per input row), on request with their exact start."""
     start = epoch_value(F.col("start_ms"))
     day = utc_date_of_millis(start)
     mapped = map_ids(entries, F.col("email"), rules, "email", "consultant_id", UNKNOWN_CONSULTANT)
@@ -196,13 +196,14 @@ def time_entry_rows(entries: DataFrame, rules: DataFrame) -> DataFrame:
         cal["week_start_date"].alias("week_start_date"), cal["week_end_date"].alias("week_end_date"),
         (integer_value(F.col("time_ms")) / F.lit(MS_PER_HOUR)).alias("logged_hours"),
         cal["quarter"].alias("quarter"), cal["year"].alias("year"), cal["week_number"].alias("week_number"),
-    ).select(*CONSULTANT_REPORT.fieldNames())
+        F.timestamp_millis(start).alias("start_time"),
+    ).select(*CONSULTANT_REPORT.fieldNames(), *(["start_time"] if start_time else []))
 
 
-def normalize_time_entries(entries: DataFrame, rules: DataFrame):
+def normalize_time_entries(entries: DataFrame, rules: DataFrame, start_time: bool = False):
     """``(rows, rejects)`` for already-deduplicated entry records."""
     rejects = _reject(entries, "time_entry", "entry_id", entry_checks())
-    return time_entry_rows(entries.where(valid_entry()), rules), rejects
+    return time_entry_rows(entries.where(valid_entry()), rules, start_time), rejects
 
 
 def time_entries_in_window(pages: DataFrame, start_ms: int, end_ms: int) -> DataFrame:
@@ -219,6 +220,19 @@ def time_entries_in_window(pages: DataFrame, start_ms: int, end_ms: int) -> Data
     return latest_per_key(inside, "entry_id", order).union(latest_per_key(unreadable, "entry_id", order))
 
 
+def latest_time_entries(pages: DataFrame, email: str | None = None, start_ms: int | None = None, end_ms: int | None = None) -> DataFrame:
+    """The latest fetched record of each entry, of one user or started in a window if asked for (both ends inclusive).
+
+    Records are chosen before they are filtered: an entry that moved to another
+    user or time is found there only.
+    """
+    latest = latest_per_key(time_entry_records(pages).where(F.col("entry_id").isNotNull()), "entry_id", ["fetched_at", "time_ms", "start_ms"])
+    start = epoch_value(F.col("start_ms"))
+    for wanted, value in ((F.col("email") == F.lit(email), email), (start >= F.lit(start_ms), start_ms), (start <= F.lit(end_ms), end_ms)):
+        latest = latest if value is None else latest.where(wanted)
+    return latest
+
+
 # ---------------------------------------------------------------- surveys
 
 

@@ -584,6 +584,14 @@ def weekly_hours_stream(spark: SparkSession, root: str) -> DataFrame:
     return _time_entries.read_weekly_hours(spark, dst)
 
 
+def closed_weeks_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Run the stream that closes weekly timesheets until caught up; read closed weeks and late hours."""
+    dst, cp = _stream_paths(spark, root, "closed_weeks")
+    folder, pattern = table_landing(spark, root, "time_entry_pages")
+    _time_entries.closed_weeks_stream(spark, folder, tables(spark, root).lookup_rules, dst, cp, pattern=pattern)
+    return _time_entries.read_closed_weeks(spark, dst)
+
+
 def bookings_stream(spark: SparkSession, root: str) -> DataFrame:
     """Run the bookings stream over the landed deal pages until caught up; read its table."""
     dst, cp = _stream_paths(spark, root, "bookings")

@@ -9,6 +9,9 @@ construction instead:
 * ``replace_rows`` swaps single rows by rewriting only the periods that hold them.
 * ``replace_table`` overwrites the whole table.
 
+A table can gain columns: whatever a written frame has beyond the table's
+columns is added to it, and stays when later frames lack it (NULL there).
+
 Callers materialise the frame (``checkpoint``) before writing whenever it
 was computed from the table being written.
 """
@@ -17,24 +20,40 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tierpay.sources.schemas import ALL_SCHEMAS, PERIOD_PARTITIONED, REJECTS
-from tierpay.sources.tables import read_table, table_exists, table_path
+from tierpay.sources.tables import added_columns_path, read_table, table_exists, table_path, table_schema
+
+
+def add_columns(spark: SparkSession, root: str, name: str, fields: list[T.StructField]) -> None:
+    """Add columns to a stored table; those it has already stay as they are. Stored rows are NULL there."""
+    known = table_schema(spark, root, name)
+    new = [f for f in fields if f.name not in known.fieldNames()]
+    if new:
+        added = T.StructType([T.StructField(f.name, f.dataType) for f in known.fields[len(ALL_SCHEMAS[name].fields):] + new])
+        spark.createDataFrame([(None,) * len(added)], added).coalesce(1).write.mode("overwrite").parquet(added_columns_path(root, name))
 
 
-def _ordered(df: DataFrame, name: str) -> DataFrame:
-    return df.select(*ALL_SCHEMAS[name].fieldNames())
+def _ordered(df: DataFrame, root: str, name: str) -> DataFrame:
+    """The frame with the table's columns in their order, after the table has gained the frame's further ones."""
+    add_columns(df.sparkSession, root, name, [f for f in df.schema.fields if f.name not in ALL_SCHEMAS[name].fieldNames()])
+    declared, columns = ALL_SCHEMAS[name].fieldNames(), []
+    for field in table_schema(df.sparkSession, root, name).fields:
+        own = F.col(field.name) if field.name in df.columns or field.name in declared else F.lit(None)
+        columns.append(own if field.name in declared else own.cast(field.dataType).alias(field.name))
+    return df.select(*columns)
 
 
-def _writer(df: DataFrame, name: str):
-    w = _ordered(df, name).write
+def _writer(df: DataFrame, root: str, name: str):
+    w = _ordered(df, root, name).write
     return w.partitionBy("year", "quarter") if name in PERIOD_PARTITIONED else w
 
 
 def create_table(spark: SparkSession, root: str, name: str) -> None:
     """Create (or reset to empty) one typed table."""
     empty = spark.createDataFrame([], ALL_SCHEMAS[name])
-    _writer(empty, name).mode("overwrite").parquet(table_path(root, name))
+    _writer(empty, root, name).mode("overwrite").parquet(table_path(root, name))
 
 
 def create_tables(spark: SparkSession, root: str, names=None) -> None:
@@ -44,23 +63,23 @@ def create_tables(spark: SparkSession, root: str, names=None) -> None:
 
 
 def append_table(df: DataFrame, root: str, name: str) -> None:
-    """Append rows; the declared column order is enforced."""
-    _writer(df, name).mode("append").parquet(table_path(root, name))
+    """Append rows; columns are matched by name."""
+    _writer(df, root, name).mode("append").parquet(table_path(root, name))
 
 
 def replace_table(df: DataFrame, root: str, name: str) -> None:
     """Replace the whole table with ``df``."""
-    _writer(df, name).mode("overwrite").parquet(table_path(root, name))
+    _writer(df, root, name).mode("overwrite").parquet(table_path(root, name))
 
 
 def replace_period(df: DataFrame, root: str, name: str, year: int, quarter: int) -> None:
     """Replace one period of a period-partitioned table; an empty ``df`` clears it."""
-    rows = _ordered(df, name).where((F.col("year") == F.lit(year)) & (F.col("quarter") == F.lit(quarter)))
+    rows = _ordered(df, root, name).where((F.col("year") == F.lit(year)) & (F.col("quarter") == F.lit(quarter)))
     path = f"{table_path(root, name)}/year={int(year)}/quarter={int(quarter)}"
     rows.drop("year", "quarter").write.mode("overwrite").parquet(path)
 
 
-def _in_periods(periods) -> Column:
+def in_periods(periods) -> Column:
     cond = F.lit(False)
     for y, q in periods:
         cond = cond | ((F.col("year") == F.lit(y)) & (F.col("quarter") == F.lit(q)))
@@ -76,7 +95,7 @@ def replace_periods(df: DataFrame, root: str, name: str, periods) -> None:
     Periods not listed are untouched.
     """
     wanted = {(int(y), int(q)) for y, q in periods}
-    rows = _ordered(df, name).where(_in_periods(wanted)).checkpoint()
+    rows = _ordered(df, root, name).where(in_periods(wanted)).checkpoint()
     present = {(r[0], r[1]) for r in rows.select("year", "quarter").distinct().collect()}
     (rows.write.partitionBy("year", "quarter").mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").parquet(table_path(root, name)))
@@ -85,24 +104,28 @@ def replace_periods(df: DataFrame, root: str, name: str, periods) -> None:
         replace_period(spark.createDataFrame([], ALL_SCHEMAS[name]), root, name, y, q)
 
 
-def replace_rows(rows: DataFrame, keys: DataFrame, root: str, name: str) -> None:
+def replace_rows(rows: DataFrame, keys: DataFrame, root: str, name: str, periods=None) -> None:
     """Store ``rows`` in place of all stored rows that have one of ``keys``.
 
     ``keys`` has the table's key column only and covers the keys of ``rows``;
-    a key without a row is removed. Periods that hold none of the keys are
-    appended to, the others are rewritten. Repeating the call changes nothing.
+    a key without a row is removed. Only ``periods`` are searched for stored
+    rows, if given. Rows stored already are left alone; periods that hold other
+    rows with the keys are rewritten, and the rest is appended. Repeating the
+    call changes nothing.
     """
     spark, key = rows.sparkSession, keys.columns[0]
+    rows = _ordered(rows, root, name).checkpoint()
     stored = read_table(spark, root, name)
-    held = stored.join(keys, key, "left_semi").select("year", "quarter").distinct().collect()  # bounded by the calendar
-    if not held:
-        append_table(rows, root, name)
-        return
-    rewritten = _in_periods(held)
-    rows = _ordered(rows, name).checkpoint()
+    stored = stored if periods is None else stored.where(in_periods(periods))
+    found = stored.join(keys, key, "left_semi").checkpoint()
+    same = found.intersect(rows).select(key)
+    rows, found = rows.join(same, key, "left_anti").checkpoint(), found.join(same, key, "left_anti")
+    held = found.select("year", "quarter").distinct().collect()  # bounded by the calendar
+    rewritten = in_periods(held)
     append_table(rows.where(~rewritten), root, name)
-    kept = stored.where(rewritten).join(keys, key, "left_anti")
-    replace_periods(_ordered(kept, name).unionByName(rows.where(rewritten)), root, name, held)
+    if held:
+        kept = stored.where(rewritten).join(found.select(key), key, "left_anti")
+        replace_periods(_ordered(kept, root, name).unionByName(rows.where(rewritten)), root, name, held)
 
 
 def append_rejects(rejects: DataFrame, root: str, name: str = "ingestion_rejects") -> None:

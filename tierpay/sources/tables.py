@@ -4,7 +4,8 @@ A table lives at ``<root>/<name>.parquet``: a single Parquet file as
 delivered, or a directory written by this library (partitioned by
 ``year``/``quarter`` for fact tables). Every read applies the explicit schema
 and restores the declared column order, so positional contracts hold no
-matter how the files were laid out.
+matter how the files were laid out. Columns that a stored table gained later
+follow the declared ones; rows written before are NULL there.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tierpay.sources.schemas import ALL_SCHEMAS
 
@@ -32,9 +34,19 @@ def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     return path_exists(spark, table_path(root, name))
 
 
+def added_columns_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/_added_columns/{name}"
+
+
+def table_schema(spark: SparkSession, root: str, name: str) -> T.StructType:
+    """The table's declared columns and those it gained since (see ``store.add_columns``)."""
+    path, declared = added_columns_path(root, name), ALL_SCHEMAS[name]
+    return T.StructType(declared.fields + spark.read.parquet(path).schema.fields) if path_exists(spark, path) else declared
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table by name with its explicit schema, columns in declared order."""
-    schema = ALL_SCHEMAS[name]
+    schema = table_schema(spark, root, name)
     df = spark.read.schema(schema).parquet(table_path(root, name))
     return df.select(*schema.fieldNames())
 
