@@ -25,6 +25,17 @@ def test_held_out_accuracy_and_odd_texts(spark):
     assert {r.doc_id: r.lang_pred for r in got if r.doc_id >= 1000} == {1000: "und", 1001: "und", 1002: "und", 1003: "fr"}
 
 
+def test_strange_texts():
+    """Texts in unlearned languages and random letters stand out; held-out, short and mixed texts do not."""
+    rng = random.Random(3)
+    model = fit([text(rng, lang) for lang in SYLLABLES for _ in range(200)], [lang for lang in SYLLABLES for _ in range(200)])
+    strange = ["吾輩は猫である。名前はまだ無い。どこで生れたかとんと見当がつかぬ。", "Все счастливые семьи похожи друг на друга, каждая несчастливая семья",
+               " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(40)), None, "12"]
+    assert [model.predict(t)[3] for t in strange] == [True] * len(strange)
+    usual = [text(rng, lang, n) for lang in SYLLABLES for n in (1, 2, 3, 10, 60, 3000) for _ in range(20)]
+    assert not any(model.predict(t)[3] for t in usual + [f"{a} {b}" for a, b in zip(usual, reversed(usual))])
+
+
 def test_a_text_between_two_languages_is_ambiguous():
     rng = random.Random(2)
     model = fit([text(rng, lang) for lang in ("en", "de") for _ in range(100)], ["en"] * 100 + ["de"] * 100)

@@ -4,7 +4,9 @@ Every language has a codeword of bits. For each bit, a binary logistic
 regression over character n-grams predicts whether a text's language has it
 set. The text gets the language whose codeword is nearest to the predictions,
 each bit's loss weighted by how reliable its classifier is for that language;
-a near tie is flagged as ambiguous.
+a near tie is flagged as ambiguous. A text whose n-grams are far rarer in every
+language than those of nearly all texts the model learned from is flagged as
+strange: it is in another language, or no language at all.
 
 The classifiers are fitted on the driver from a bounded sample of labelled
 texts. Prediction streams over whole texts: the score of a text is the mean
@@ -32,6 +34,10 @@ CHUNK_CHARS = 1 << 18
 UNDETERMINED = "und"
 #: A lead over the runner-up of less than this share of the usual lead is a near tie.
 TIE_SHARE = 0.05
+#: A text is strange if its n-grams are less likely than usual by so many times the gap to the least usual 1 in 500 texts learned from.
+STRANGE_GAPS, LEAST_USUAL = 2.5, 0.002
+#: Short texts vary more: the limit falls by this much over the square root of the number of n-grams.
+SHORT_TEXT_SLACK = 12.0
 
 
 def _letter_table() -> np.ndarray:
@@ -76,7 +82,9 @@ def codewords(classes: int) -> np.ndarray:
 class LanguageModel:
     """Languages, their codewords, the weight of each n-gram bucket for each bit, and bit reliabilities.
 
-    ``near_tie`` is the lead below which a prediction is ambiguous.
+    ``near_tie`` is the lead below which a prediction is ambiguous. ``likelihoods``
+    are the log shares of the buckets over all languages, ``least_likely`` the
+    mean of them below which a text is strange.
     """
 
     languages: list[str]
@@ -85,20 +93,18 @@ class LanguageModel:
     bias: np.ndarray
     reliability: np.ndarray
     near_tie: float = 0.0
+    likelihoods: np.ndarray | None = None
+    least_likely: float = -np.inf
 
-    def margins(self, text: str | None) -> np.ndarray | None:
-        """The signed prediction of each bit, or None for a text without letters."""
+    def predict(self, text: str | None) -> tuple[str, float, bool, bool]:
+        """Language, score from 0 to 1, whether the runner-up is about as near, and whether the text is strange."""
         counts = ngram_counts(text)
         total = counts.sum()
-        return counts @ self.weights / total + self.bias if total else None
-
-    def predict(self, text: str | None) -> tuple[str, float, bool]:
-        """Language, score from 0 to 1, and whether the runner-up is about as near."""
-        margins = self.margins(text)
-        if margins is None or not self.languages:
-            return UNDETERMINED, 0.0, False
-        loss = self.losses(margins)
-        return self.languages[int(loss.argmin())], float(1 / np.exp(loss.min() - loss).sum()), bool(self.lead(loss) < self.near_tie)
+        if not total or not self.languages:
+            return UNDETERMINED, 0.0, False, True
+        loss = self.losses(counts @ self.weights / total + self.bias)
+        strange = self.likelihoods @ counts / total < self.least_likely - SHORT_TEXT_SLACK / np.sqrt(total)
+        return (self.languages[int(loss.argmin())], float(1 / np.exp(loss.min() - loss).sum()), bool(self.lead(loss) < self.near_tie), bool(strange))
 
     def losses(self, margins: np.ndarray) -> np.ndarray:
         """Distance of each codeword from the predicted bits, reliable bits counting more."""
@@ -116,12 +122,13 @@ def fit(texts: list[str], langs: list[str], steps: int = 120) -> LanguageModel:
     Without any text the model knows no language and answers ``und``; with one
     language it always answers that one.
     """
-    rows, labels = [], []
+    rows, labels, seen = [], [], {}
     for text, lang in zip(texts, langs):
         counts = ngram_counts(text)
         if counts.any():
             rows.append((counts / counts.sum()).astype(np.float32))
             labels.append(lang)
+            seen[lang] = seen.get(lang, 0.5) + counts
     languages = sorted(set(labels))
     codes = codewords(len(languages))[:len(languages)]
     if not rows:
@@ -146,6 +153,9 @@ def fit(texts: list[str], langs: list[str], steps: int = 120) -> LanguageModel:
     model = LanguageModel(languages, codes, (w * factor[:, None]).astype(float), b,
                           reliability / reliability.sum(1, keepdims=True) * codes.shape[1])
     model.near_tie = TIE_SHARE * float(np.median([model.lead(model.losses(m)) for m in x @ w + b])) if len(languages) > 1 else 0.0
+    model.likelihoods = np.log(np.mean([seen[lang] / seen[lang].sum() for lang in languages], 0))  # mixed texts are no strange ones
+    usual, least = np.quantile(np.stack(rows) @ model.likelihoods, [0.5, LEAST_USUAL])
+    model.least_likely = float(usual - STRANGE_GAPS * (usual - least))
     return model
 
 
@@ -171,19 +181,20 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str =
     return fit([r["text"] for r in sample], [r["lang"] for r in sample])
 
 
-def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred``, ``lang_score`` and ``lang_ambiguous`` for each whole text.
+def identify(docs: DataFrame, model: LanguageModel, text: str = "text", prefix: str = "lang") -> DataFrame:
+    """Add ``lang_pred``, ``lang_score``, ``lang_ambiguous`` and ``lang_strange`` for each whole text.
 
-    NULL texts and texts without a letter are ``und`` with score 0. Only the
-    text decides. New columns replace any of the same name.
+    NULL texts and texts without a letter are ``und`` with score 0, and strange.
+    Only the text decides. New columns replace any of the same name; another
+    ``prefix`` avoids that.
     """
     shared = Shared(docs.sparkSession, model)
+    found = ["pred", "score", "ambiguous", "strange"]
 
-    @F.pandas_udf("lang_pred string, lang_score double, lang_ambiguous boolean")
+    @F.pandas_udf("pred string, score double, ambiguous boolean, strange boolean")
     def guess(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.predict(t) for t in texts],
-                            columns=["lang_pred", "lang_score", "lang_ambiguous"])
+        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=found)
 
-    made = ["lang_pred", "lang_score", "lang_ambiguous"]
-    kept = [c for c in docs.columns if c not in made]
-    return in_small_batches(docs).select(*kept, guess(F.col(text)).alias("guess")).select(*kept, *(F.col(f"guess.{c}") for c in made))
+    kept = [c for c in docs.columns if c not in [f"{prefix}_{c}" for c in found]]
+    return in_small_batches(docs).select(*kept, guess(F.col(text)).alias(f"{prefix}_guess")) \
+        .select(*kept, *(F.col(f"{prefix}_guess.{c}").alias(f"{prefix}_{c}") for c in found))
