@@ -17,9 +17,13 @@ from tierpay.session import checkpoint_root
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a determinable language; a missing language label is filled in."""
-    found = language.identify(docs, language.train(docs)).where(F.col("lang_pred") != language.UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Drop documents in none of the labelled languages; a missing language label is filled in.
+
+    Such are NULL and empty texts, texts without a letter, and texts whose
+    letters are unlike those of every language that occurs as a label.
+    """
+    found = language.identify(docs, language.train(docs), prefix="_found").where(~F.col("_found_strange"))
+    return found.withColumn("lang", F.coalesce("lang", "_found_pred")).select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
