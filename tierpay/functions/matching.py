@@ -6,6 +6,10 @@ text, ignoring case") are also equi-joins: each distinct text is cut into its
 substrings of every keyword length, and those substrings join the keywords.
 That is exact, needs no broadcast of the rule set, and costs work in
 proportion to the text, not to the number of rules.
+
+One missing or very common key may carry a large share of all rows. Where the
+rules are too many to broadcast, adaptive execution splits such a key's rows;
+see ``joinable``.
 """
 
 from __future__ import annotations
@@ -24,9 +28,20 @@ def exact_lookup(rules: DataFrame, name: str) -> DataFrame:
         F.min_by("value", F.struct(F.coalesce(F.col("position"), F.lit(0)), F.col("value"))).alias("value"))
 
 
+def joinable(key: Column) -> Column:
+    """The text ``key`` of an aggregated table, as an equal value that is shuffled again when joined.
+
+    Adaptive execution splits the rows of a hot key only if both sides of a
+    join come straight from a shuffle. An aggregate that is joined on its own
+    key keeps its partitions, which rules that out; a computed key does not.
+    The extra shuffle moves one row per key.
+    """
+    return F.concat(key, F.lit(""))
+
+
 def map_ids(df: DataFrame, key: Column, rules: DataFrame, name: str, out: str, default: str | None) -> DataFrame:
     """Add ``out``: the rule value whose key equals ``key`` exactly, else ``default``."""
-    lookup = exact_lookup(rules, name).withColumnRenamed("key", "_k").withColumnRenamed("value", "_v")
+    lookup = exact_lookup(rules, name).select(joinable(F.col("key")).alias("_k"), F.col("value").alias("_v"))
     j = df.withColumn("_key", key).join(lookup, F.col("_key") == F.col("_k"), "left")
     value = F.coalesce(F.col("_v"), F.lit(default)) if default is not None else F.col("_v")
     return j.withColumn(out, value).drop("_key", "_k", "_v")
@@ -65,6 +80,6 @@ def map_by_keyword(df: DataFrame, text: Column, rules: DataFrame, name: str, out
     """
     with_t = df.withColumn("_t", F.lower(text))
     texts = with_t.select(F.col("_t").alias("t")).distinct()
-    matches = keyword_matches(texts, rules, name).withColumnRenamed("t", "_mt")
+    matches = keyword_matches(texts, rules, name).select(joinable(F.col("t")).alias("_mt"), "match")
     j = with_t.join(matches, F.col("_t") == F.col("_mt"), "left")
     return j.withColumn(out, F.coalesce(F.col("match"), F.lit(default))).drop("_t", "_mt", "match")
