@@ -3,6 +3,10 @@
 import base64
 import gzip
 import hashlib
+from collections import Counter
+from statistics import median
+
+from pyspark.sql import functions as F
 
 from tierpay.llm.archives import parse_records, read_headers, resolve_revisits, write_archives
 
@@ -38,3 +42,24 @@ def test_short_payloads_are_all_responses(spark, tmp_path):
 
 def test_no_pages(spark, tmp_path):
     assert run(spark, str(tmp_path / "w"), []) == []
+
+
+def test_a_payload_of_half_the_pages_is_spread_over_all_tasks(spark):
+    pages = spark.range(0, 20_000, 1, 8).selectExpr(
+        "IF(id % 10 = 0, NULL, id) AS page_id", "concat('http://a/', id) AS url",
+        "IF(id % 2 = 0, 'same', IF(id % 3 = 0, concat('pair ', id DIV 6), concat('lone ', id))) AS html")
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    old = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = resolve_revisits(pages).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(name, old)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    tasks = Counter(r.task for r in rows)
+    assert len(rows) == 20_000 and max(tasks.values()) < 2 * median(tasks.values())
+    same = base64.b32encode(hashlib.sha1(b"same").digest()).decode()
+    copies = [r for r in rows if r.payload_digest == same]
+    assert Counter((r.record_type, r.refers_to, r.html) for r in copies) == {
+        ("revisit", 19_998, None): 7_999, ("response", None, "same"): 2_001}

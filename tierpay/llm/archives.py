@@ -18,11 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierpay.functions.matching import joinable
+
 END = "\r\n\r\n"
 PAGE = "urn:page:"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + END
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 FILE_RECORDS = 20_000
+#: Payloads of more than one page in this many are resolved where the pages are read; there are fewer of them than this.
+COMMON_ONE_IN = 1_000
 
 HEADERS = "page_id bigint, url string, record_type string, payload_digest string, refers_to bigint, payload_bytes bigint"
 
@@ -38,15 +42,29 @@ def resolve_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
 
     Payloads of at least ``least_bytes`` are stored once; shorter ones are all
     responses. A NULL payload is an empty one. Rows that repeat the largest id
-    of a payload are all responses.
+    of a payload are all responses. ``html`` is NULL for revisits.
+
+    A payload that very many pages share would bring them all to one task.
+    Such payloads are few, so their originals go to the pages instead, and the
+    copies leave their text behind before any shuffle.
     """
     html = F.coalesce("html", F.lit(""))
     full = pages.select(F.col("page_id").cast("bigint"), "url", html.alias("html"), payload_digest(html).alias("payload_digest"))
     originals = full.where(F.octet_length("html") >= least_bytes).groupBy("payload_digest") \
-        .agg(F.max("page_id").alias("original"))
-    return full.join(originals, "payload_digest", "left") \
-        .withColumn("refers_to", F.when(F.col("page_id") < F.col("original"), F.col("original"))).drop("original") \
-        .withColumn("record_type", F.when(F.col("refers_to").isNull(), "response").otherwise("revisit"))
+        .agg(F.max("page_id").alias("original"), F.count(F.lit(1)).alias("pages")).checkpoint()
+    total = originals.agg(F.sum("pages")).first()[0] or 0
+    common = F.col("pages") * COMMON_ONE_IN > total
+    ahead = full.join(F.broadcast(originals.where(common).select("payload_digest", F.col("original").alias("common"), F.lit(True).alias("met"))),
+                      "payload_digest", "left")
+    # Pages that met their original already take a key of their own, which spreads them over all tasks.
+    key = F.when(F.col("met"), F.concat(F.lit("page "), F.xxhash64("page_id", "url").cast("string"))).otherwise(F.col("payload_digest"))
+    ahead = ahead.withColumn("html", F.when(F.col("page_id") < F.col("common"), F.lit(None)).otherwise(F.col("html"))).withColumn("key", key)
+    rest = originals.where(~common).select(F.col("payload_digest").alias("key"), "original")
+    original = F.coalesce("common", "original")
+    return ahead.join(rest, "key", "left").select(
+        "page_id", "url", "html", "payload_digest", F.when(F.col("page_id") < original, original).alias("refers_to")) \
+        .withColumn("record_type", F.when(F.col("refers_to").isNull(), "response").otherwise("revisit")) \
+        .withColumn("html", F.when(F.col("refers_to").isNull(), F.col("html")))
 
 
 def _line(name: str, value: F.Column) -> F.Column:
@@ -128,6 +146,7 @@ def read_headers(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
     records = files.mapInArrow(parse, HEADERS).checkpoint()
     originals = records.where("record_type = 'response'").groupBy("payload_digest") \
-        .agg(F.max("payload_bytes").alias("original_bytes"))
-    return records.join(originals, "payload_digest", "left") \
-        .withColumn("payload_bytes", F.coalesce("payload_bytes", "original_bytes")).drop("original_bytes")
+        .agg(F.max("payload_bytes").alias("original_bytes")) \
+        .select(joinable(F.col("payload_digest")).alias("digest"), "original_bytes")
+    return records.join(originals, F.col("payload_digest") == F.col("digest"), "left") \
+        .withColumn("payload_bytes", F.coalesce("payload_bytes", "original_bytes")).drop("digest", "original_bytes")
