@@ -28,7 +28,7 @@ from tierpay.plans import ingest as _ingest
 from tierpay.plans import jobs as _jobs
 from tierpay.session import checkpoint_root
 from tierpay.sources import payloads as _payloads
-from tierpay.sources.tables import tables
+from tierpay.sources.tables import read_table, tables
 from tierpay.streaming import bookings as _bookings
 from tierpay.streaming import time_entries as _time_entries
 from tierpay.streaming.landing import table_landing
@@ -76,17 +76,26 @@ def latest_active_period(spark: SparkSession, root: str) -> tuple[int, int]:
     return (int(row["year"]), int(row["quarter"])) if row else (1970, 1)
 
 
-def _results(spark: SparkSession, root: str) -> DataFrame:
-    """Bonus results the advisor analytics read: computed from the tables under ``root``."""
+def _results(spark: SparkSession, root: str, stored: bool = False) -> DataFrame:
+    """Bonus results the advisor analytics read.
+
+    They are computed from the tables under ``root``, or with ``stored`` read
+    as the last bonus runs left them, which is what people were paid.
+    """
+    if stored:
+        return read_table(spark, store_root(spark, root), "quarterly_bonus_results")
     return quarterly_bonuses(spark, root)
 
 
-def _one_period(spark: SparkSession, root: str, quarter=None, year=None) -> DataFrame:
+def _one_period(spark: SparkSession, root: str, quarter=None, year=None, stored: bool = False) -> DataFrame:
     """Bonus results of one active period, the newest unless both parts are given.
 
     Every eligible consultant has a row in every active period, so the newest
-    row of each lies in the newest period.
+    row of each lies in the newest period. Stored runs need not cover every
+    consultant in the newest period, so with ``stored`` all of them are returned.
     """
+    if stored:
+        return _results(spark, root, stored)
     if quarter is None or year is None:
         year, quarter = latest_active_period(spark, root)
     t = tables(spark, root)
@@ -188,54 +197,54 @@ def recompute_changed_periods(spark: SparkSession, root: str, since=None, as_of=
 # ---------------------------------------------------------------- advisor
 
 
-def latest_bonus(spark: SparkSession, root: str, ids=None, quarter=None, year=None) -> DataFrame:
+def latest_bonus(spark: SparkSession, root: str, ids=None, quarter=None, year=None, stored: bool = False) -> DataFrame:
     """Newest result row per consultant, or the row of one period when both parts are given."""
-    return _advisor.latest_bonus(_one_period(spark, root, quarter, year), ids, quarter, year)
+    return _advisor.latest_bonus(_one_period(spark, root, quarter, year, stored), ids, quarter, year)
 
 
-def bonus_breakdown(spark: SparkSession, root: str, ids=None, quarter=None, year=None) -> DataFrame:
+def bonus_breakdown(spark: SparkSession, root: str, ids=None, quarter=None, year=None, stored: bool = False) -> DataFrame:
     """The eight components of each consultant's latest row, long form, in three groups."""
-    return _advisor.bonus_breakdown(_one_period(spark, root, quarter, year), ids, quarter, year)
+    return _advisor.bonus_breakdown(_one_period(spark, root, quarter, year, stored), ids, quarter, year)
 
 
-def improvement_recommendations(spark: SparkSession, root: str, ids=None, plan_type=None) -> DataFrame:
+def improvement_recommendations(spark: SparkSession, root: str, ids=None, plan_type=None, stored: bool = False) -> DataFrame:
     """One tip per consultant whose newest row falls short of the plan's top primary tier."""
-    return _advisor.improvement_recommendations(_one_period(spark, root), ids, plan_type)
+    return _advisor.improvement_recommendations(_one_period(spark, root, stored=stored), ids, plan_type)
 
 
-def plan_dashboard(spark: SparkSession, root: str) -> DataFrame:
+def plan_dashboard(spark: SparkSession, root: str, stored: bool = False) -> DataFrame:
     """Per period and plan: consultants paid and mean, highest and lowest bonus and rates."""
-    return _advisor.plan_dashboard(_results(spark, root))
+    return _advisor.plan_dashboard(_results(spark, root, stored))
 
 
-def compare_to_plan(spark: SparkSession, root: str) -> DataFrame:
+def compare_to_plan(spark: SparkSession, root: str, stored: bool = False) -> DataFrame:
     """Each result row beside the means of its peers (same period and plan, itself included)."""
-    return _advisor.compare_to_plan(_results(spark, root))
+    return _advisor.compare_to_plan(_results(spark, root, stored))
 
 
-def bonus_history_trend(spark: SparkSession, root: str) -> DataFrame:
+def bonus_history_trend(spark: SparkSession, root: str, stored: bool = False) -> DataFrame:
     """Total bonus per consultant and period with the change from the previous period."""
-    return _advisor.bonus_history_trend(_results(spark, root))
+    return _advisor.bonus_history_trend(_results(spark, root, stored))
 
 
-def payout_cost_by_period(spark: SparkSession, root: str) -> DataFrame:
+def payout_cost_by_period(spark: SparkSession, root: str, stored: bool = False) -> DataFrame:
     """Bonus cost per period and plan for accruals, by component family."""
-    return _advisor.payout_cost_by_period(_results(spark, root))
+    return _advisor.payout_cost_by_period(_results(spark, root, stored))
 
 
-def next_tier_gap(spark: SparkSession, root: str) -> DataFrame:
+def next_tier_gap(spark: SparkSession, root: str, stored: bool = False) -> DataFrame:
     """How much more TCV (Sales) or project hours (Hybrid, Delivery) reach the next tier."""
-    return _advisor.next_tier_gap(_results(spark, root))
+    return _advisor.next_tier_gap(_results(spark, root, stored))
 
 
-def payout_forecast(spark: SparkSession, root: str) -> DataFrame:
+def payout_forecast(spark: SparkSession, root: str, stored: bool = False) -> DataFrame:
     """Next quarter's total bonus per consultant from all its past periods."""
-    return _advisor.payout_forecast(_results(spark, root))
+    return _advisor.payout_forecast(_results(spark, root, stored))
 
 
-def bonus_tier_distribution(spark: SparkSession, root: str) -> DataFrame:
+def bonus_tier_distribution(spark: SparkSession, root: str, stored: bool = False) -> DataFrame:
     """Per period, plan and tiered component: how many result rows were paid each amount."""
-    return _advisor.bonus_tier_distribution(_results(spark, root))
+    return _advisor.bonus_tier_distribution(_results(spark, root, stored))
 
 
 def bonus_run_diff(spark: SparkSession, root: str, older=None, newer=None) -> DataFrame:
@@ -284,9 +293,9 @@ def tcv_by_participation(spark: SparkSession, root: str) -> DataFrame:
     return _reports.tcv_by_participation(tables(spark, root).deals_report)
 
 
-def payout_report(spark: SparkSession, root: str) -> DataFrame:
+def payout_report(spark: SparkSession, root: str, stored: bool = False) -> DataFrame:
     """Rounded payout sheet per result row, by period, plan and total descending."""
-    return _reports.payout_report(_results(spark, root))
+    return _reports.payout_report(_results(spark, root, stored))
 
 
 # ---------------------------------------------------------------- reports
@@ -431,7 +440,8 @@ def missing_timesheet_weeks(spark: SparkSession, root: str) -> DataFrame:
 def projects_at_risk(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Unfinished assignments past their planned end or over their SOW hours as of a date."""
     t = tables(spark, root)
-    as_of = (default_as_of(spark, root) - _dt.timedelta(days=1)).date() if as_of is None else as_of
+    as_of = default_as_of(spark, root) - _dt.timedelta(days=1) if as_of is None else as_of
+    as_of = as_of.date() if isinstance(as_of, _dt.datetime) else as_of
     return _audits.projects_at_risk(t.consultant_projects_master, t.consultant_report, as_of)
 
 
