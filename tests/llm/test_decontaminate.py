@@ -62,3 +62,11 @@ def test_no_items_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert [tuple(r) for r in find_leaks(docs, none).select("n_words", is_contaminated()).collect()] == [(2, False)]
     assert find_leaks(docs.limit(0), docs.withColumnRenamed("doc_id", "item_id")).count() == 0
+
+
+def test_long_texts_of_one_word(spark):
+    rows = [(1, "the " * 100_000), (2, "the " * 12), (3, f"{'x ' * 50}{'the ' * 13}"), (4, "the end " * 50_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = find_leaks(docs, spark.createDataFrame([(7, rows[0][1]), (8, rows[3][1])], "item_id long, text string"))
+    assert {r.doc_id: (r.n_words, r.hit, r["items"]) for r in found.select("*", hit_words().alias("hit")).collect()} == {
+        1: (100_000, 100_000, ["7"]), 2: (12, 0, []), 3: (63, 13, ["7"]), 4: (100_000, 100_000, ["8"])}

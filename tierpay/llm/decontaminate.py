@@ -95,7 +95,11 @@ class ItemAutomaton:
         return (following, length + 1) if following is not None else (0, 0)
 
     def _window_state(self, state: int, size: int) -> int:
-        """The state that holds the last ``size`` words of a run."""
+        """The state that holds the last ``size`` words of a run.
+
+        Walks go on from there. Only windows count, and a run that kept growing
+        would make this climb longer with every word of a repetitive text.
+        """
         while self.length[self.link[state]] >= size:
             state = self.link[state]
         return state
@@ -106,7 +110,8 @@ class ItemAutomaton:
         for at, word in enumerate(words):
             state, length = self._step(state, length, word)
             if length >= size:
-                yield at, self._window_state(state, size)
+                state, length = self._window_state(state, size), size
+                yield at, state
 
     def matches(self, words: np.ndarray) -> tuple[list[tuple[int, int]], set[str]]:
         """Disjoint hit stretches ``(first word, end word)`` of a document, and the items found."""
@@ -125,8 +130,9 @@ class ItemAutomaton:
                 state, length = self._step(state, length, word)
                 hit = 0
                 if length >= self.window:
-                    hit = self.window
-                    seen.add(self._window_state(state, hit))
+                    hit = length = self.window
+                    state = self._window_state(state, hit)
+                    seen.add(state)
                 if self.whole:
                     hit = max(hit, self._whole_items(state, length, items))
                 if hit:
