@@ -17,7 +17,7 @@ def cluster_without_store(spark, monkeypatch):
     spark.conf.set(queries.STORE_SETTING, store)
 
 
-@pytest.mark.parametrize("name", ["bookings_stream", "rebuild_bonus_history", "closed_weeks_stream", "recompute_changed_periods", "run_bonus_period", "sync_surveys"])
+@pytest.mark.parametrize("name", ["bookings_stream", "rebuild_bonus_history", "closed_weeks_stream", "recompute_changed_periods", "run_bonus_period", "sync_surveys", "weekly_hours_stream"])
 def test_stores_in_the_checkpoint_folder(cluster_without_store, sf0001, name):
     with pytest.warns(UserWarning, match="spark.tierpay.store"):
         stored = getattr(queries, name)(cluster_without_store, sf0001)
