@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from tierpay.plans import ingest
+from tierpay.sources.schemas import ALL_SCHEMAS
 from tierpay.sources.tables import tables
+from tierpay.streaming import time_entries
 
 FEEDS = {
     "deals": lambda t: ingest.latest_deals(t.deal_pages),
@@ -29,3 +33,13 @@ def test_spread_keeps_every_document(spark):
     dealt = spread(pages).withColumn("task", F.spark_partition_id())
     assert dealt.select("id").distinct().count() == dealt.count() == 400
     assert dealt.groupBy("task").count().agg(F.max("count")).first()[0] < 200
+
+
+def test_a_stream_unpacks_one_landed_file_in_many_tasks(spark, tmp_path):
+    # Made-up fetches of one time entry each.
+    data = [([{"id": str(n), "time": "1", "start": "1735813800000", "user": None, "task": None}], dt.datetime(2025, 6, 1)) for n in range(400)]
+    spark.createDataFrame(data, ALL_SCHEMAS["time_entry_pages"]).coalesce(1).write.parquet(str(tmp_path / "landed"))
+    entries = time_entries._entries(spark.read.schema(ALL_SCHEMAS["time_entry_pages"]).parquet(str(tmp_path / "landed")))
+    tasks = entries.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in tasks) == 400
+    assert max(r["count"] for r in tasks) < 200
