@@ -184,6 +184,15 @@ def test_closed_weeks_in_reverse_order_of_arrival(spark, sf0001, tmp_path):
     compare(got, sql_rows(sf0001, CLOSED_SQL))
 
 
+def test_starts_are_parsed_before_copies_are_compared(spark):
+    schema = "entry_id string, time_ms string, start_ms string, email string, task_name string, fetched_us bigint"
+    kept = time_entries._kept_copies(spark.createDataFrame([], schema))
+    steps = kept._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    aggregates = [step for step in steps if "collect_set" in step]
+    assert aggregates and not any("RLIKE" in step for step in aggregates)
+    assert any("RLIKE" in step for step in steps)
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
 def test_late_entries_rerun_their_periods(spark, tmp_path, order):
     """Made-up fetches: A is late for Q2 2025; B looks late for Q3 until its first copy turns up; C is late with its hours corrected."""
