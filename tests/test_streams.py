@@ -193,6 +193,27 @@ def test_starts_are_parsed_before_copies_are_compared(spark):
     assert any("RLIKE" in step for step in steps)
 
 
+def test_a_batch_is_stored_with_adaptive_plans_and_its_new_rows_calculated_once(spark, sf0001, tmp_path, monkeypatch):
+    """A stream's own session is not adaptive; new rows are written as they are calculated, without a copy in between."""
+    # Made-up entries: one to keep, one that is refused for two reasons.
+    data = [{"id": n, "time": t, "start": at, "user": None, "task": None} for n, t, at in (("A", "3600000", "1735813800000"), ("B", "-1", "?"))]
+    spark.createDataFrame([(data, dt.datetime(2025, 6, 1))], ALL_SCHEMAS["time_entry_pages"]).coalesce(1).write.parquet(str(tmp_path / "landing"))
+    dst, appended, append = str(tmp_path / "dst"), [], store.append_table
+
+    def noted_append(df, root, name):
+        plan = df._jdf.queryExecution()
+        appended.append((df.sparkSession.conf.get("spark.sql.adaptive.enabled"), "Join" in plan.optimizedPlan().toString()))
+        append(df, root, name)
+
+    monkeypatch.setattr(store, "append_table", noted_append)
+    store.replace_table(read_table(spark, sf0001, "consultant_report").limit(3), dst, "consultant_report")
+    time_entries.sync_time_entries_stream(spark, str(tmp_path / "landing"), read_table(spark, sf0001, "lookup_rules"), dst, str(tmp_path / "cp"))
+    assert appended == [("true", True)]
+    assert read_table(spark, dst, "consultant_report").where("report_id = 'CLK_A'").count() == 1
+    rejects = read_table(spark, dst, "ingestion_rejects").orderBy("reason").collect()
+    assert [(r.record_id, r.reason) for r in rejects] == [("B", "bad_start"), ("B", "running_timer")]
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
 def test_late_entries_rerun_their_periods(spark, tmp_path, order):
     """Made-up fetches: A is late for Q2 2025; B looks late for Q3 until its first copy turns up; C is late with its hours corrected."""
